@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
+from touchline.functions.labels import interval_micros
 from touchline.operators.touch import ATTRIBUTED_SQL
 
 LAG_ORDER = ["days_d", "lead_id", "visit_date"]
@@ -108,11 +109,7 @@ def lead_lag_decile_bounds(deciles: DataFrame) -> DataFrame:
 
 
 def _days(interval: Column) -> Column:
-    micros = (F.extract(F.lit("DAY"), interval).cast("bigint") * _MICROS_PER_DAY
-              + F.extract(F.lit("HOUR"), interval).cast("bigint") * 3_600_000_000
-              + F.extract(F.lit("MINUTE"), interval).cast("bigint") * 60_000_000
-              + (F.extract(F.lit("SECOND"), interval) * 1_000_000).cast("bigint"))
-    return micros.cast("double") / float(_MICROS_PER_DAY)
+    return interval_micros(interval).cast("double") / float(_MICROS_PER_DAY)
 
 
 def lead_lag_p90(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -139,7 +136,7 @@ def lead_lag_p90_approx(attributed: DataFrame, rules: Rules = DEFAULT_RULES,
     n/``accuracy`` and the value returned occurs in the data.
     """
     rows = lag_rows(attributed, rules).select(
-        F.timestamp_diff("MICROSECOND", F.col("visit_date"), F.col("created_at")).alias("lag_us"))
+        interval_micros(F.col("days_d")).alias("lag_us"))
     return rows.agg(
         F.count(F.lit(1)).alias("n_leads"),
         (F.percentile_approx("lag_us", 0.9, accuracy).cast("double")
