@@ -54,7 +54,6 @@ def iso_year(day: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), day).cast("bigint")
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -65,14 +64,3 @@ def interval_micros(interval: Column) -> Column:
             + F.extract(F.lit("MINUTE"), interval).cast("bigint") * 60_000_000
             + (F.extract(F.lit("SECOND"), interval) * 1_000_000).cast("bigint"))
 
-
-def ntz_micros(ts: Column) -> Column:
-    """A zone-less timestamp as microseconds since 1970-01-01, with no time-zone step."""
-    return interval_micros(ts - F.expr(_EPOCH_NTZ))
-
-
-def ntz_from_micros(us: Column) -> Column:
-    """Microseconds since 1970-01-01 as a zone-less timestamp, with no time-zone step."""
-    days = F.floor(us / F.lit(_MICROS_PER_DAY)).cast("int")
-    rest = (us - days.cast("bigint") * _MICROS_PER_DAY).cast("decimal(18,0)") / F.lit(1_000_000)
-    return F.expr(_EPOCH_NTZ) + F.make_dt_interval(days, F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))

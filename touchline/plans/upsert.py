@@ -1,26 +1,28 @@
-"""Incremental refresh of the stored daily campaign mart from batches of new rows.
+"""Incremental attribution and campaign mart, refreshed from batches of new rows.
 
-A full rebuild rereads every visit for every load. The refresh keeps four
-small stores next to the mart and touches only what a batch can change:
+A full rebuild rereads every visit for every load. The incremental stores
+touch only what a batch can change:
 
 * ``touch``: each visitor's last paid click. A new batch can only replace it
   with a later (or better-tied) click, so the new best click of an affected
   visitor is the best of its stored click and the batch's clicks; visits are
   never reread.
-* ``leads`` and ``spend``: append-only logs of all lead and spend rows,
-  because the attached lead depends on the click time and a key's spend on
-  all its rows.
+* ``leads`` (and, for the mart, ``spend``): append-only logs, because the
+  attached lead depends on the click time, which can still move, and a key's
+  spend on all its rows.
 * ``attribution``: one row per visitor, as the attribution report.
+* ``mart``: the daily campaign mart (``MartRefresh`` only).
 
-For batch ``n``: affected visitors are those with new paid clicks or new
+For batch ``n``, affected visitors are those with new paid clicks or new
 leads; their attribution is recomputed from their stored click and their
 leads. Affected campaign keys are the old and new keys of those visitors
 plus the keys of new spend rows; those mart rows are recomputed from the
-attribution and spend stores, and keys with neither traffic nor spend
-disappear. Every store writes version ``n`` and the mart is written last, so
-a batch whose mart version is committed is complete and a rerun of it is a
-no-op; a rerun of an interrupted batch recomputes from version ``n-1`` and
-gives the same rows.
+stores, and keys left with neither traffic nor spend disappear.
+
+Every store writes version ``n``; the last store written marks the batch as
+done, so re-applying a finished batch is a no-op, and re-applying an
+interrupted one recomputes from the versions before ``n`` and yields the same
+rows (each step is a pure function of the previous versions and the batch).
 """
 
 from __future__ import annotations
@@ -32,9 +34,7 @@ from pyspark.sql import types as T
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators import mart
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
-from touchline.operators.touch import (
-    ATTRIBUTION_COLUMNS, TOUCH_COLUMNS, attach_lead, last_paid_touch, last_touch,
-)
+from touchline.operators.touch import ATTRIBUTION_COLUMNS, attach_lead, last_paid_touch, last_touch
 from touchline.sources.tables import ADS_SCHEMA, LEADS_SCHEMA, Tables
 from touchline.sources.versioned import AppendLog, VersionedTable
 
@@ -67,8 +67,13 @@ DAILY_SCHEMA = T.StructType([
 ])
 
 
-class MartRefresh:
-    """The stored mart and its side stores under ``root``."""
+def _previous(table: VersionedTable, batch: int) -> DataFrame:
+    version = table.latest_before(batch)
+    return table.read(version) if version is not None else table.spark.createDataFrame([], table.schema)
+
+
+class AttributionStore:
+    """Stored last paid clicks, leads and attribution rows under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         root = root.rstrip("/")
@@ -76,55 +81,79 @@ class MartRefresh:
         self.rules = rules
         self.touch = VersionedTable(spark, f"{root}/touch", TOUCH_SCHEMA, ["visitor_id"])
         self.attribution = VersionedTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
-        self.daily = VersionedTable(spark, f"{root}/mart", DAILY_SCHEMA, MART_KEY)
         self.leads = AppendLog(spark, f"{root}/leads", LEADS_SCHEMA)
-        self.spend = AppendLog(spark, f"{root}/spend", SPEND_SCHEMA)
 
-    def _previous(self, table: VersionedTable, batch: int) -> DataFrame:
-        version = table.latest_before(batch)
-        return table.read(version) if version is not None else self.spark.createDataFrame([], table.schema)
+    def apply(self, batch: int, sessions: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge one batch of visits and leads.
+
+        Returns the attribution rows of the affected visitors before and after
+        the batch, for callers that maintain aggregates of attribution.
+        """
+        self.leads.append(batch, leads.select(*LEADS_SCHEMA.fieldNames()))
+        new_clicks = last_paid_touch(sessions, self.rules)
+        affected = (new_clicks.select("visitor_id")
+                    .unionByName(leads.where(F.col("visitor_id").isNotNull()).select("visitor_id"))
+                    .distinct())
+
+        if batch not in self.touch.committed():
+            old_touch = _previous(self.touch, batch)
+            kept = old_touch.join(affected, self.touch.key_match(old_touch, affected), "left_semi")
+            candidates = kept.unionByName(new_clicks).select(
+                "visitor_id", "visit_date", F.col("utm_source").alias("source"),
+                F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
+            self.touch.write(batch, self.touch.merged(old_touch, affected, last_touch(candidates)))
+
+        if batch not in self.attribution.committed():
+            touch_now = self.touch.read(batch)
+            best = touch_now.join(affected, self.touch.key_match(touch_now, affected), "left_semi")
+            logged = self.leads.read(batch)
+            visitor_leads = logged.join(affected, logged["visitor_id"] == affected["visitor_id"], "left_semi")
+            old_attr = _previous(self.attribution, batch)
+            self.attribution.write(
+                batch, self.attribution.merged(old_attr, affected, attach_lead(best, visitor_leads)))
+
+        before = _previous(self.attribution, batch)
+        after = self.attribution.read(batch)
+        return (before.join(affected, self.attribution.key_match(before, affected), "left_semi"),
+                after.join(affected, self.attribution.key_match(after, affected), "left_semi"))
+
+    def current(self) -> DataFrame:
+        """The stored attribution table, unordered."""
+        return self.attribution.read()
+
+
+class MartRefresh:
+    """The stored daily campaign mart and its side stores under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
+        root = root.rstrip("/")
+        self.spark = spark
+        self.rules = rules
+        self.attribution = AttributionStore(spark, f"{root}/attribution", rules)
+        self.spend = AppendLog(spark, f"{root}/spend", SPEND_SCHEMA)
+        self.daily = VersionedTable(spark, f"{root}/mart", DAILY_SCHEMA, MART_KEY)
 
     def apply(self, batch: int, rows: Tables) -> bool:
         """Merge one batch of new rows; returns False when the batch was already applied."""
         if batch in self.daily.committed():
             return False
-        self.leads.append(batch, rows.leads.select(*LEADS_SCHEMA.fieldNames()))
-        self.spend.append(batch, stacked_spend(rows.ads))
-
-        old_touch = self._previous(self.touch, batch)
-        old_attr = self._previous(self.attribution, batch)
-        old_daily = self._previous(self.daily, batch)
-
-        new_clicks = last_paid_touch(rows.sessions, self.rules)
-        affected = (new_clicks.select("visitor_id")
-                    .unionByName(rows.leads.where(F.col("visitor_id").isNotNull()).select("visitor_id"))
-                    .distinct())
-        kept_clicks = old_touch.join(affected, self.touch.key_match(old_touch, affected), "left_semi")
-        candidates = kept_clicks.unionByName(new_clicks).select(
-            "visitor_id", "visit_date", F.col("utm_source").alias("source"),
-            F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
-        best = last_touch(candidates)
-        self.touch.write(batch, self.touch.merged(old_touch, affected, best))
-
-        visitor_leads = self.leads.read(batch)
-        new_attr = attach_lead(best, visitor_leads.join(
-            affected, visitor_leads["visitor_id"] == affected["visitor_id"], "left_semi"))
-        self.attribution.write(batch, self.attribution.merged(old_attr, affected, new_attr))
-
-        attr = self.attribution.read(batch)
-        moved_from = old_attr.join(affected, self.attribution.key_match(old_attr, affected), "left_semi")
-        keyed = (moved_from.select(F.to_date("visit_date").alias("day"), *CAMPAIGN_KEY)
-                 .unionByName(new_attr.select(F.to_date("visit_date").alias("day"), *CAMPAIGN_KEY))
-                 .unionByName(stacked_spend(rows.ads).select(
-                     F.col("campaign_date").alias("day"), *CAMPAIGN_KEY))
-                 .distinct())
-        attr_keyed = attr.withColumn("day", F.to_date("visit_date"))
-        traffic = attr_keyed.join(keyed, self.daily.key_match(attr_keyed, keyed), "left_semi").drop("day")
-        spend_rows = self.spend.read(batch).withColumnRenamed("campaign_date", "day")
-        spend_rows = spend_rows.join(keyed, self.daily.key_match(spend_rows, keyed), "left_semi")
-        ads = {"stored": spend_rows.withColumnRenamed("day", "campaign_date").drop("platform")}
-        recomputed = mart.campaign_daily(traffic.select(*ATTRIBUTION_COLUMNS), ads, self.rules)
-        self.daily.write(batch, self.daily.merged(old_daily, keyed, recomputed))
+        new_spend = stacked_spend(rows.ads)
+        self.spend.append(batch, new_spend)
+        moved_from, moved_to = self.attribution.apply(batch, rows.sessions, rows.leads)
+
+        def keys(df: DataFrame, day: str) -> DataFrame:
+            return df.select(F.to_date(day).alias("day"), *CAMPAIGN_KEY)
+
+        changed = (keys(moved_from, "visit_date").unionByName(keys(moved_to, "visit_date"))
+                   .unionByName(keys(new_spend, "campaign_date")).distinct())
+        attr = self.attribution.attribution.read(batch).withColumn("day", F.to_date("visit_date"))
+        traffic = attr.join(changed, self.daily.key_match(attr, changed), "left_semi")
+        spend_rows = self.spend.read(batch).withColumn("day", F.col("campaign_date"))
+        spend_rows = spend_rows.join(changed, self.daily.key_match(spend_rows, changed), "left_semi")
+        recomputed = mart.campaign_daily(traffic.select(*ATTRIBUTION_COLUMNS),
+                                         {"stored": spend_rows.drop("day", "platform")}, self.rules)
+        old_daily = _previous(self.daily, batch)
+        self.daily.write(batch, self.daily.merged(old_daily, changed, recomputed))
         return True
 
     def current(self) -> DataFrame:

@@ -2,209 +2,74 @@
 
 Visits and leads arrive in any order and with any delay, so no watermark can
 close a visitor: a click made weeks later still moves the visitor's last paid
-click, and a late lead can still be the first one after it. The job keeps one
-small state per visitor in Spark's state store (fault tolerant through the
-checkpoint):
-
-* the best paid click so far (latest time; ties to the smallest source,
-  medium, campaign, NULL last), which only ever improves, so one row suffices;
-* the visitor's leads, because which lead is attached depends on the click
-  time, which can still move.
-
-Every micro-batch updates only the visitors that received rows and emits
-their new attribution row; the sink merges those rows into the stored
-attribution table by ``visitor_id``. Paid-medium filtering and column
-pruning happen before the state step, and visits without a visitor id are
-one visitor, as in the batch report.
+click, and a late lead can still be the first one after it. Both streams are
+read as one stream of events; each micro-batch is handed to the incremental
+``AttributionStore`` (see ``touchline.plans.upsert``), which keeps every
+visitor's best paid click and all leads, recomputes only the visitors that
+received rows, and commits a new version of the attribution table under the
+micro-batch id. The stream checkpoint records which input files each batch
+read; a batch replayed after a crash finds its version already committed (or
+recomputes the same rows), so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.labels import ntz_from_micros, ntz_micros
-from touchline.operators.touch import ATTRIBUTION_COLUMNS, is_paid
+from touchline.operators.touch import is_paid
+from touchline.plans.upsert import AttributionStore
 from touchline.sources.tables import LEADS_SCHEMA, SESSIONS_SCHEMA
-from touchline.sources.versioned import VersionedTable
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("visitor_id", T.StringType()),
-    T.StructField("is_click", T.BooleanType()),
-    T.StructField("t_us", T.LongType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("medium", T.StringType()),
-    T.StructField("campaign", T.StringType()),
-    T.StructField("lead_id", T.StringType()),
-    T.StructField("amount", T.LongType()),
-    T.StructField("closing_reason", T.StringType()),
-    T.StructField("status_id", T.IntegerType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("has_click", T.BooleanType()),
-    T.StructField("click_us", T.LongType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("medium", T.StringType()),
-    T.StructField("campaign", T.StringType()),
-    T.StructField("lead_ids", T.ArrayType(T.StringType())),
-    T.StructField("lead_us", T.ArrayType(T.LongType())),
-    T.StructField("amounts", T.ArrayType(T.LongType())),
-    T.StructField("reasons", T.ArrayType(T.StringType())),
-    T.StructField("statuses", T.ArrayType(T.IntegerType())),
-])
-
-UPDATE_SCHEMA = T.StructType([
-    T.StructField("visitor_id", T.StringType()),
-    T.StructField("visit_us", T.LongType()),
-    T.StructField("utm_source", T.StringType()),
-    T.StructField("utm_medium", T.StringType()),
-    T.StructField("utm_campaign", T.StringType()),
-    T.StructField("lead_id", T.StringType()),
-    T.StructField("created_us", T.LongType()),
-    T.StructField("amount", T.LongType()),
-    T.StructField("closing_reason", T.StringType()),
-    T.StructField("status_id", T.IntegerType()),
-])
-
-ATTRIBUTION_SCHEMA = T.StructType([
-    T.StructField("visitor_id", T.StringType()),
-    T.StructField("visit_date", T.TimestampNTZType()),
-    T.StructField("utm_source", T.StringType()),
-    T.StructField("utm_medium", T.StringType()),
-    T.StructField("utm_campaign", T.StringType()),
-    T.StructField("lead_id", T.StringType()),
-    T.StructField("created_at", T.TimestampNTZType()),
-    T.StructField("amount", T.LongType()),
-    T.StructField("closing_reason", T.StringType()),
-    T.StructField("status_id", T.IntegerType()),
-])
+
+_VISIT_COLUMNS = ["visitor_id", "visit_date", "source", "medium", "campaign"]
+_LEAD_COLUMNS = LEADS_SCHEMA.fieldNames()
 
 
 def attribution_events(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Paid clicks and leads (with a visitor id) in one event shape."""
-    clicks = sessions.where(is_paid(F.col("medium"), rules)).select(
-        "visitor_id", F.lit(True).alias("is_click"), ntz_micros(F.col("visit_date")).alias("t_us"),
-        "source", "medium", "campaign",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields[6:]])
-    lead_events = leads.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", F.lit(False).alias("is_click"), ntz_micros(F.col("created_at")).alias("t_us"),
-        *[F.lit(None).cast("string").alias(c) for c in ("source", "medium", "campaign")],
-        "lead_id", "amount", "closing_reason", "status_id")
-    return clicks.unionByName(lead_events)
-
-
-def _none(value):
-    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
-
-
-def _last_key(click):
-    t, source, medium, campaign = click
-    return (t is not None, -(t or 0), source is None, source or "", medium is None, medium or "",
-            campaign is None, campaign or "")
-
-
-def _lead_key(lead):
-    lead_id, t, amount, reason, status = lead
-    return (t is None, t or 0, lead_id is None, lead_id or "", status is None, status or 0,
-            amount is None, amount or 0, reason is None, reason or "")
-
-
-def _update_visitor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one visitor's new events into its state and emit its attribution row."""
-    if state.exists:
-        (has_click, click_us, source, medium, campaign,
-         lead_ids, lead_us, amounts, reasons, statuses) = state.get
-        best = (click_us, source, medium, campaign) if has_click else None
-        leads = list(zip(lead_ids or [], lead_us or [], amounts or [], reasons or [], statuses or []))
-    else:
-        best, leads = None, []
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            t = _none(row.t_us)
-            t = None if t is None else int(t)
-            if row.is_click:
-                click = (t, _none(row.source), _none(row.medium), _none(row.campaign))
-                if best is None or _last_key(click) < _last_key(best):
-                    best = click
-            else:
-                amount, status = _none(row.amount), _none(row.status_id)
-                leads.append((_none(row.lead_id), t, None if amount is None else int(amount),
-                              _none(row.closing_reason), None if status is None else int(status)))
-    state.update((
-        best is not None, *(best if best is not None else (None, None, None, None)),
-        [x[0] for x in leads], [x[1] for x in leads], [x[2] for x in leads],
-        [x[3] for x in leads], [x[4] for x in leads],
-    ))
-    if best is None:
-        return
-    click_us = best[0]
-    after = [x for x in leads if click_us is not None and x[1] is not None and x[1] >= click_us]
-    chosen = min(after, key=_lead_key) if after else (None, None, None, None, None)
-    yield pd.DataFrame([{
-        "visitor_id": key[0], "visit_us": click_us, "utm_source": best[1], "utm_medium": best[2],
-        "utm_campaign": best[3], "lead_id": chosen[0], "created_us": chosen[1], "amount": chosen[2],
-        "closing_reason": chosen[3], "status_id": chosen[4],
-    }]).astype({"visit_us": "Int64", "created_us": "Int64", "amount": "Int64", "status_id": "Int32"})
-
-
-def attribution_updates(events: DataFrame) -> DataFrame:
-    """Per micro-batch, the new attribution row of every visitor that received events.
-
-    The state function is shipped to the Python workers by value, so executors
-    need pandas and pyarrow but not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    updates = events.groupBy("visitor_id").applyInPandasWithState(
-        _update_visitor, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return updates.select(
-        "visitor_id", ntz_from_micros(F.col("visit_us")).alias("visit_date"),
-        "utm_source", "utm_medium", "utm_campaign", "lead_id",
-        ntz_from_micros(F.col("created_us")).alias("created_at"),
-        "amount", "closing_reason", "status_id")
+    """Paid clicks and leads with a visitor id as one frame, tagged by ``_is_click``."""
+    clicks = (sessions.where(is_paid(F.col("medium"), rules)).select(*_VISIT_COLUMNS)
+              .withColumn("_is_click", F.lit(True)))
+    lead_rows = (leads.where(F.col("visitor_id").isNotNull()).select(*_LEAD_COLUMNS)
+                 .withColumn("_is_click", F.lit(False)))
+    return clicks.unionByName(lead_rows, allowMissingColumns=True)
 
 
-def attribution_table(spark: SparkSession, table_root: str) -> VersionedTable:
-    return VersionedTable(spark, table_root, ATTRIBUTION_SCHEMA, ["visitor_id"])
+def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The visits and the leads of an event frame, in their input shapes."""
+    visits = events.where(F.col("_is_click")).select(
+        *[F.col(f.name).cast(f.dataType) if f.name in _VISIT_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in SESSIONS_SCHEMA.fields])
+    lead_rows = events.where(~F.col("_is_click")).select(*_LEAD_COLUMNS)
+    return visits, lead_rows
 
 
-def _merge_batch(table: VersionedTable):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
-            return
-        base = table.read()
-        rows = updates.select(*ATTRIBUTION_COLUMNS)
-        table.write(batch_id, table.merged(base, rows.select("visitor_id"), rows))
-    return merge
+def attribution_store(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> AttributionStore:
+    return AttributionStore(spark, root, rules)
 
 
 def start_attribution_stream(spark: SparkSession, sessions_dir: str, leads_dir: str,
-                             table_root: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
+                             store_root: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream from Parquet folders of visits and leads.
 
-    Progress and per-visitor state live in ``checkpoint``; restarting with the
-    same checkpoint resumes without loss or double counting. With
-    ``available_now`` the query processes what is present and stops.
+    The attribution table is ``attribution_store(spark, store_root).current()``.
+    With ``available_now`` the query processes what is present and stops.
     """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sessions = reader.schema(SESSIONS_SCHEMA).parquet(sessions_dir)
     leads = reader.schema(LEADS_SCHEMA).parquet(leads_dir)
-    updates = attribution_updates(attribution_events(sessions, leads, rules))
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(attribution_table(spark, table_root))))
+    store = attribution_store(spark, store_root, rules)
+
+    def merge(events: DataFrame, batch_id: int) -> None:
+        visits, lead_rows = split_events(events)
+        store.apply(batch_id, visits, lead_rows)
+
+    writer = (attribution_events(sessions, leads, rules).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(merge))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
