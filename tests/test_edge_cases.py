@@ -162,3 +162,27 @@ def test_repeated_rows_do_not_change_attribution(spark):
     t = edge_tables(spark, sessions=SESSIONS + SESSIONS, leads=LEADS + LEADS, ya_ads=YA_ADS)
     rows = [(r.visitor_id, r.lead_id) for r in touch.last_paid_click_report(t.sessions, t.leads).collect()]
     assert rows == [("v1", "L1"), ("v4", "L5"), ("v3", "L3"), ("v5", "L6"), ("v2", None)]
+
+
+def test_mismatching_mart_is_not_published(spark, sf0001, monkeypatch):
+    import uuid
+
+    from touchline.plans import jobs
+    from touchline.session import checkpoint_dir
+    from touchline.sources.versioned import VersionedTable
+
+    real = mart.campaign_daily
+
+    def losing_one_key(attributed, ads, rules):
+        daily = real(attributed, ads, rules)
+        first = daily.orderBy("day", "utm_source", "utm_medium", "utm_campaign").limit(1)
+        return daily.exceptAll(first)
+
+    monkeypatch.setattr(jobs.mart, "campaign_daily", losing_one_key)
+    root = f"{checkpoint_dir(spark)}/mart-test-{uuid.uuid4().hex}"
+    with pytest.raises(mart.MartMismatchError):
+        jobs.publish_campaign_daily_mart(spark, sf0001, root)
+    assert VersionedTable(spark, root, None, []).committed() == {}
+    monkeypatch.setattr(jobs.mart, "campaign_daily", real)
+    row = jobs.publish_campaign_daily_mart(spark, sf0001, root).collect()[0]
+    assert row.all_match and list(VersionedTable(spark, root, None, []).committed()) == [0]

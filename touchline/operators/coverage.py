@@ -8,13 +8,12 @@ revenue outside the model can be sized.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.touch import (
-    ATTRIBUTED_SQL, LAST_PAID_TOUCH_SQL, LEAD_COLUMNS, TOUCH_COLUMNS, lead_candidates,
-    last_paid_touch,
+    ATTRIBUTED_SQL, LAST_PAID_TOUCH_SQL, lead_candidates, lead_choice_key, last_paid_touch,
 )
 
 LEAD_ROW_COLUMNS = ["lead_id", "visitor_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -57,29 +56,33 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, rules: Rules = DEF
     Reasons: ``no_visitor`` (no visitor id), ``no_paid_visit`` (the visitor
     has no paid visit), ``click_after_lead`` (created before the visitor's
     last paid click) and ``not_first_after_click`` (another lead was attached).
+
+    Leads with a visitor id are joined once to the visitors' last paid clicks;
+    the attached lead of each visitor is a window minimum on the join's own
+    partitioning, and duplicates (the reason follows from the row) are dropped
+    on that partitioning too. Leads
+    without a visitor id never meet a click, so they skip the join and are
+    deduplicated on all their columns, which spreads them over every task.
     """
-    attributed = attach_for_visitors(sessions, leads, rules)
-    distinct_leads = leads.select(*LEAD_ROW_COLUMNS).distinct()
-    a = attributed.select(
-        F.col("visitor_id").alias("_a_visitor"), F.col("visit_date").alias("_a_click"),
-        *[F.col(c).alias(f"_a_{c}") for c in LEAD_COLUMNS])
-    joined = distinct_leads.join(a, distinct_leads["visitor_id"] == a["_a_visitor"], "left")
-    is_attached = F.lit(True)
-    for c in LEAD_COLUMNS:
-        is_attached = is_attached & F.col(c).eqNullSafe(F.col(f"_a_{c}"))
-    is_attached = is_attached & F.col("_a_lead_id").isNotNull()
-    reason = (F.when(F.col("visitor_id").isNull(), "no_visitor")
-              .when(F.col("_a_visitor").isNull(), "no_paid_visit")
-              .when(F.col("created_at") < F.col("_a_click"), "click_after_lead")
+    lead_rows = leads.select(*LEAD_ROW_COLUMNS)
+    touches = last_paid_touch(sessions, rules).where(F.col("visitor_id").isNotNull()).select(
+        F.col("visitor_id").alias("_t_visitor"), F.col("visit_date").alias("_click"))
+    known = lead_rows.where(F.col("visitor_id").isNotNull())
+    joined = known.join(touches, known["visitor_id"] == touches["_t_visitor"], "left")
+    after = F.col("created_at") >= F.col("_click")
+    per_visitor = Window.partitionBy("visitor_id")
+    key = lead_choice_key()
+    attached = F.min(F.when(after, key)).over(per_visitor)
+    reason = (F.when(F.col("_t_visitor").isNull(), "no_paid_visit")
+              .when(F.col("created_at") < F.col("_click"), "click_after_lead")
               .otherwise("not_first_after_click"))
-    return joined.where(~is_attached).select(*LEAD_ROW_COLUMNS, reason.alias("reason"))
-
-
-def attach_for_visitors(sessions: DataFrame, leads: DataFrame, rules: Rules) -> DataFrame:
-    """Attribution rows of visitors with an id (the NULL-id visitor never owns a lead)."""
-    touch = last_paid_touch(sessions, rules).where(F.col("visitor_id").isNotNull())
-    cands = lead_candidates(touch, leads)
-    return cands.select(*TOUCH_COLUMNS, *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS])
+    classified = (joined.withColumn("_attached", attached)
+                  .where(F.col("_attached").isNull() | (F.col("_attached") != key))
+                  .select(*LEAD_ROW_COLUMNS, reason.alias("reason"))
+                  .distinct())
+    orphans = (lead_rows.where(F.col("visitor_id").isNull()).dropDuplicates(LEAD_ROW_COLUMNS)
+               .withColumn("reason", F.lit("no_visitor")))
+    return classified.unionByName(orphans)
 
 
 # Reference SQL: one-row profile of attribution outcomes.

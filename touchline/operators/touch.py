@@ -70,6 +70,18 @@ def _lead_order(col: str) -> list[Column]:
     return [F.col(col).isNull(), F.col(col)]
 
 
+def lead_choice_key() -> Column:
+    """Struct whose minimum is the lead to attach; it also carries the lead's columns.
+
+    Order: earliest ``created_at``, then smallest ``lead_id``, ``status_id``,
+    ``amount``, ``closing_reason``, NULL after every value.
+    """
+    sort_key = [c for name in ["created_at", "lead_id", "status_id", "amount", "closing_reason"]
+                for c in _lead_order(name)]
+    return F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(sort_key)],
+                    *[F.col(name) for name in LEAD_COLUMNS])
+
+
 def lead_candidates(touch: DataFrame, leads: DataFrame) -> DataFrame:
     """Touch rows with their chosen lead and counts of leads around the click.
 
@@ -84,11 +96,11 @@ def lead_candidates(touch: DataFrame, leads: DataFrame) -> DataFrame:
     )
     joined = touch.join(lead_rows, touch["visitor_id"] == lead_rows["_lead_visitor"], "left")
     at_or_after = F.col("created_at") >= F.col("visit_date")
-    sort_key = [c for name in ["created_at", "lead_id", "status_id", "amount", "closing_reason"]
-                for c in _lead_order(name)]
-    chosen = F.struct(*[c.alias(f"_k{i}") for i, c in enumerate(sort_key)],
-                      *[F.col(name) for name in LEAD_COLUMNS])
-    return joined.groupBy(*TOUCH_COLUMNS).agg(
+    chosen = lead_choice_key()
+    # Grouping on the visitor alone lets the aggregate reuse the join's sort
+    # order; the touch columns are constant within a visitor.
+    return joined.groupBy("visitor_id").agg(
+        *[F.first(c).alias(c) for c in TOUCH_COLUMNS[1:]],
         F.min(F.when(at_or_after, chosen)).alias("_lead"),
         F.count_if(at_or_after).alias("leads_after_click"),
         F.count_if(F.col("created_at") < F.col("visit_date")).alias("leads_before_click"),

@@ -17,6 +17,9 @@ from touchline.operators import coverage, funnel, lag, mart, spend, touch, traff
 from touchline.session import work_dir
 from touchline.sources import tables
 from touchline.sources.export import read_csv, write_csv
+from touchline.sources.versioned import VersionedTable
+
+MART_KEY_COLUMNS = ["visit_date", "utm_source", "utm_medium", "utm_campaign"]
 
 
 def publish_parquet(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
@@ -120,18 +123,39 @@ def channel_payback_totals(spark: SparkSession, tables_dir: str, rules: Rules =
     return mart.channel_payback_totals(mart.channel_payback(_daily(spark, tables_dir, rules), rules))
 
 
-def mart_reconciliation(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Totals check of the mart; raises ``MartMismatchError`` when they disagree."""
+def publish_campaign_daily_mart(spark: SparkSession, tables_dir: str, mart_root: str,
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build the mart, reconcile it, and publish it only when every total agrees.
+
+    Attribution and the mart are staged first, so the check reads exactly the
+    rows that would be published. On agreement the staged mart becomes the
+    next committed version of the table under ``mart_root``; otherwise
+    ``MartMismatchError`` is raised and nothing is published. Returns the
+    one-row reconciliation.
+    """
     t = tables.load_tables(spark, tables_dir)
-    attributed = touch.last_paid_click(t.sessions, t.leads, rules)
+    staging = work_dir(spark, "campaign_daily_mart_staging")
+    computed = touch.last_paid_click(t.sessions, t.leads, rules)
+    computed.write.mode("errorifexists").parquet(f"{staging}/attribution")
+    attributed = spark.read.schema(computed.schema).parquet(f"{staging}/attribution")
     daily = mart.campaign_daily(attributed, t.ads, rules)
-    check = mart.mart_reconciliation(daily, attributed, t.ads)
+    daily.write.mode("errorifexists").parquet(f"{staging}/mart")
+    staged = spark.read.schema(daily.schema).parquet(f"{staging}/mart")
+    check = mart.mart_reconciliation(staged, attributed, t.ads)
     row = check.collect()[0]
     if not row["all_match"]:
         raise mart.MartMismatchError(f"campaign mart does not reconcile: {row.asDict()}")
+    published = VersionedTable(spark, mart_root, mart.campaign_daily_mart(staged).schema, MART_KEY_COLUMNS)
+    latest = published.latest_version()
+    published.write(0 if latest is None else latest + 1, mart.campaign_daily_mart(staged))
     return spark.createDataFrame([row], check.schema)
 
 
+def mart_reconciliation(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Reconcile and publish the mart into a fresh table folder; returns the check row."""
+    return publish_campaign_daily_mart(spark, tables_dir, work_dir(spark, "campaign_daily_mart"), rules)
+
+
 # ----- spend ---------------------------------------------------------------
 
 def _ads(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
