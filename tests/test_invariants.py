@@ -82,3 +82,16 @@ def test_approximations_within_bounds(spark, tables_dir):
     target = -(-9 * n // 10)
     ranks = [i + 1 for i, v in enumerate(days) if abs(v - p90a.p90_days) < 1e-9]
     assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("share", [0.0005, 0.003])
+def test_hot_visitor_split_gives_the_same_rows(spark, tables_dir, share):
+    from touchline.operators.coverage import unattributed_leads
+    from touchline.operators.skew import hot_keys
+
+    t = load_tables(spark, tables_dir)
+    assert hot_keys(t.leads, "visitor_id", share)
+    for build in (lambda s: touch.last_paid_click(t.sessions, t.leads, hot_share=s),
+                  lambda s: unattributed_leads(t.sessions, t.leads, hot_share=s)):
+        plain, split = build(0.5), build(share)
+        assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0

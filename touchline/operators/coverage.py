@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
+from touchline.operators.skew import HOT_KEY_SHARE, hot_keys, is_hot
 from touchline.operators.touch import (
     ATTRIBUTED_SQL, LAST_PAID_TOUCH_SQL, lead_candidates, lead_choice_key, last_paid_touch,
 )
@@ -50,7 +51,8 @@ def attribution_coverage(sessions: DataFrame, leads: DataFrame, rules: Rules = D
     )
 
 
-def unattributed_leads(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def unattributed_leads(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES,
+                       hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Distinct lead rows that are not the lead attached to their visitor, with ``reason``.
 
     Reasons: ``no_visitor`` (no visitor id), ``no_paid_visit`` (the visitor
@@ -59,30 +61,51 @@ def unattributed_leads(sessions: DataFrame, leads: DataFrame, rules: Rules = DEF
 
     Leads with a visitor id are joined once to the visitors' last paid clicks;
     the attached lead of each visitor is a window minimum on the join's own
-    partitioning, and duplicates (the reason follows from the row) are dropped
-    on that partitioning too. Leads
-    without a visitor id never meet a click, so they skip the join and are
-    deduplicated on all their columns, which spreads them over every task.
+    partitioning, and duplicates (the reason follows from the row) are
+    dropped on that partitioning too. Visitors holding more than
+    ``hot_share`` of the leads are joined by broadcast instead and their
+    attached lead is aggregated map-side first. Leads without a visitor id
+    never meet a click: they skip the join and are deduplicated on all their
+    columns, which spreads them over every task.
     """
     lead_rows = leads.select(*LEAD_ROW_COLUMNS)
     touches = last_paid_touch(sessions, rules).where(F.col("visitor_id").isNotNull()).select(
         F.col("visitor_id").alias("_t_visitor"), F.col("visit_date").alias("_click"))
     known = lead_rows.where(F.col("visitor_id").isNotNull())
-    joined = known.join(touches, known["visitor_id"] == touches["_t_visitor"], "left")
-    after = F.col("created_at") >= F.col("_click")
-    per_visitor = Window.partitionBy("visitor_id")
-    key = lead_choice_key()
-    attached = F.min(F.when(after, key)).over(per_visitor)
+    hot = hot_keys(known, "visitor_id", hot_share)
+
+    cold_leads = known.where(~is_hot(F.col("visitor_id"), hot))
+    cold_touch = touches.where(~is_hot(F.col("_t_visitor"), hot))
+    cold = cold_leads.join(cold_touch, cold_leads["visitor_id"] == cold_touch["_t_visitor"], "left")
+    cold = _classify(cold.withColumn(
+        "_attached", F.min(F.when(_after(), lead_choice_key())).over(Window.partitionBy("visitor_id"))))
+
+    orphans = (lead_rows.where(F.col("visitor_id").isNull()).dropDuplicates(LEAD_ROW_COLUMNS)
+               .withColumn("reason", F.lit("no_visitor")))
+    if not hot:
+        return cold.unionByName(orphans)
+    hot_leads = known.where(is_hot(F.col("visitor_id"), hot))
+    hot_touch = F.broadcast(touches.where(is_hot(F.col("_t_visitor"), hot)))
+    hot_joined = hot_leads.join(hot_touch, hot_leads["visitor_id"] == hot_touch["_t_visitor"], "left")
+    attached = hot_joined.groupBy(F.col("visitor_id").alias("_a_visitor")).agg(
+        F.min(F.when(_after(), lead_choice_key())).alias("_attached"))
+    hot_part = _classify(hot_joined.join(
+        F.broadcast(attached), hot_joined["visitor_id"] == attached["_a_visitor"], "left"))
+    return cold.unionByName(hot_part).unionByName(orphans)
+
+
+def _after():
+    return F.col("created_at") >= F.col("_click")
+
+
+def _classify(joined: DataFrame) -> DataFrame:
+    """Lead rows (with ``_t_visitor``, ``_click`` and ``_attached``) that were not attached."""
     reason = (F.when(F.col("_t_visitor").isNull(), "no_paid_visit")
               .when(F.col("created_at") < F.col("_click"), "click_after_lead")
               .otherwise("not_first_after_click"))
-    classified = (joined.withColumn("_attached", attached)
-                  .where(F.col("_attached").isNull() | (F.col("_attached") != key))
-                  .select(*LEAD_ROW_COLUMNS, reason.alias("reason"))
-                  .distinct())
-    orphans = (lead_rows.where(F.col("visitor_id").isNull()).dropDuplicates(LEAD_ROW_COLUMNS)
-               .withColumn("reason", F.lit("no_visitor")))
-    return classified.unionByName(orphans)
+    return (joined.where(F.col("_attached").isNull() | (F.col("_attached") != lead_choice_key()))
+            .select(*LEAD_ROW_COLUMNS, reason.alias("reason"))
+            .distinct())
 
 
 # Reference SQL: one-row profile of attribution outcomes.

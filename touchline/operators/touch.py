@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
+from touchline.operators.skew import HOT_KEY_SHARE, hot_keys, is_hot
 
 TOUCH_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign"]
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -82,7 +83,7 @@ def lead_choice_key() -> Column:
                     *[F.col(name) for name in LEAD_COLUMNS])
 
 
-def lead_candidates(touch: DataFrame, leads: DataFrame) -> DataFrame:
+def lead_candidates(touch: DataFrame, leads: DataFrame, hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Touch rows with their chosen lead and counts of leads around the click.
 
     Adds ``_lead`` (struct of the chosen lead: earliest ``created_at`` at or
@@ -90,36 +91,55 @@ def lead_candidates(touch: DataFrame, leads: DataFrame) -> DataFrame:
     ``closing_reason``, NULL last), ``leads_after_click`` and
     ``leads_before_click`` (lead rows, repeats included, of the same non-NULL
     visitor id at/after and before the click).
+
+    Visitors holding more than ``hot_share`` of all leads (at most
+    1/``hot_share`` of them) join their touch row by broadcast and are
+    partially aggregated before the shuffle; all other visitors use the
+    shuffle join, aggregated on the join's own partitioning.
     """
     lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
         F.col("visitor_id").alias("_lead_visitor"), *LEAD_COLUMNS
     )
-    joined = touch.join(lead_rows, touch["visitor_id"] == lead_rows["_lead_visitor"], "left")
+    hot = hot_keys(lead_rows, "_lead_visitor", hot_share)
+    cold_touch = touch.where(~is_hot(F.col("visitor_id"), hot))
+    cold_leads = lead_rows.where(~is_hot(F.col("_lead_visitor"), hot))
+    cold = _candidates(cold_touch.join(
+        cold_leads, cold_touch["visitor_id"] == cold_leads["_lead_visitor"], "left"))
+    if not hot:
+        return cold
+    hot_touch = touch.where(is_hot(F.col("visitor_id"), hot))
+    hot_leads = lead_rows.where(is_hot(F.col("_lead_visitor"), hot))
+    hot_part = _candidates(hot_leads.join(
+        F.broadcast(hot_touch), hot_touch["visitor_id"] == hot_leads["_lead_visitor"], "inner"))
+    return cold.unionByName(hot_part)
+
+
+def _candidates(joined: DataFrame) -> DataFrame:
     at_or_after = F.col("created_at") >= F.col("visit_date")
-    chosen = lead_choice_key()
     # Grouping on the visitor alone lets the aggregate reuse the join's sort
     # order; the touch columns are constant within a visitor.
     return joined.groupBy("visitor_id").agg(
         *[F.first(c).alias(c) for c in TOUCH_COLUMNS[1:]],
-        F.min(F.when(at_or_after, chosen)).alias("_lead"),
+        F.min(F.when(at_or_after, lead_choice_key())).alias("_lead"),
         F.count_if(at_or_after).alias("leads_after_click"),
         F.count_if(F.col("created_at") < F.col("visit_date")).alias("leads_before_click"),
     )
 
 
-def attach_lead(touch: DataFrame, leads: DataFrame) -> DataFrame:
+def attach_lead(touch: DataFrame, leads: DataFrame, hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Touch rows with the columns of their chosen lead (NULL when none qualifies)."""
-    cands = lead_candidates(touch, leads)
+    cands = lead_candidates(touch, leads, hot_share)
     return cands.select(*TOUCH_COLUMNS, *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS])
 
 
-def last_paid_click(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def last_paid_click(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES,
+                    hot_share: float = HOT_KEY_SHARE) -> DataFrame:
     """Visitor-level attribution: last paid click plus at most one lead, unordered.
 
     A paid click made after a lead discards that lead: only leads created at
     or after the visitor's last paid click can be attached.
     """
-    return attach_lead(last_paid_touch(sessions, rules), leads)
+    return attach_lead(last_paid_touch(sessions, rules), leads, hot_share)
 
 
 def last_paid_click_order() -> list[Column]:
