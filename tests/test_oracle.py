@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.operators import coverage, funnel, lag, mart, spend, touch, traffic
+from touchline.operators import audit, coverage, funnel, lag, mart, spend, touch, traffic
 from touchline.plans import jobs
 
 from .conftest import assert_same, oracle_rows, rows_of
@@ -43,6 +43,8 @@ CASES = {
     "lead_lag_p90": (jobs.lead_lag_p90, lag.LEAD_LAG_P90_SQL, False),
     "attribution_coverage": (jobs.attribution_coverage, coverage.ATTRIBUTION_COVERAGE_SQL, False),
     "unattributed_leads": (jobs.unattributed_leads, coverage.UNATTRIBUTED_LEADS_SQL, False),
+    "unmatched_spend": (jobs.unmatched_spend, audit.UNMATCHED_SPEND_SQL, False),
+    "tag_variants": (jobs.tag_variants, audit.TAG_VARIANTS_SQL, False),
 }
 
 

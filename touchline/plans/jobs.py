@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators import coverage, funnel, lag, mart, spend, touch, traffic
+from touchline.operators import audit, coverage, funnel, lag, mart, spend, touch, traffic
 from touchline.session import work_dir
 from touchline.sources import tables
 from touchline.sources.export import read_csv, write_csv
@@ -283,3 +283,14 @@ def attribution_coverage(spark: SparkSession, tables_dir: str, rules: Rules = DE
 def unattributed_leads(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = tables.load_tables(spark, tables_dir)
     return coverage.unattributed_leads(t.sessions, t.leads, rules)
+
+
+# ----- audits --------------------------------------------------------------
+
+def unmatched_spend(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return audit.unmatched_spend(touch.last_paid_click(t.sessions, t.leads, rules), t.ads)
+
+
+def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.tag_variants(tables.read_sessions(spark, tables_dir))
