@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session, the test tables and a DuckDB oracle."""
+"""Shared fixtures: a local Spark session, the test tables and DuckDB reference queries."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def rows_of(df) -> list[tuple]:
     return [tuple(norm(v) for v in row) for row in df.collect()]
 
 
-def oracle_rows(tables_dir: str, sql: str) -> list[tuple]:
+def reference_rows(tables_dir: str, sql: str) -> list[tuple]:
     return [tuple(norm(v) for v in row) for row in duck(tables_dir).execute(sql).fetchall()]
 
 

@@ -7,7 +7,7 @@ import pytest
 from touchline.operators import audit, coverage, funnel, lag, mart, spend, touch, traffic
 from touchline.plans import jobs
 
-from .conftest import assert_same, oracle_rows, rows_of
+from .conftest import assert_same, reference_rows, rows_of
 
 # (job, reference SQL, whether the report order is part of the result)
 CASES = {
@@ -53,4 +53,4 @@ CASES = {
 def test_matches_reference_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     job, sql, ordered = CASES[name]
-    assert_same(rows_of(job(spark, tables_dir)), oracle_rows(tables_dir, sql), ordered=ordered)
+    assert_same(rows_of(job(spark, tables_dir)), reference_rows(tables_dir, sql), ordered=ordered)
