@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.operators import lag, mart, touch, traffic
+from touchline.operators import lag, mart, rank, touch, traffic
 from touchline.plans import jobs
 from touchline.sources.tables import load_tables
 
@@ -62,7 +62,7 @@ def test_repartitioning_input_changes_nothing(spark, tables_dir):
 def test_global_rank_matches_one_task_ranking(spark, tables_dir, width):
     t = load_tables(spark, tables_dir)
     rows = lag.lag_rows(touch.last_paid_click(t.sessions, t.leads))
-    ranked = lag.global_rank(rows, lag.LAG_ORDER, partitions=width)
+    ranked = rank.global_rank(rows, lag.LAG_ORDER, partitions=width)
     got = [r.lead_id for r in ranked.orderBy("_rank").collect()]
     want = [r.lead_id for r in rows.orderBy(*lag.lag_order()).collect()]
     assert got == want

@@ -60,7 +60,8 @@ def _unpartitioned_windows(df) -> list[str]:
     return found
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS + ["lead_lag_deciles", "lead_lag_p90", "lead_lag_decile_bounds"])
+@pytest.mark.parametrize("name", BATCH_JOBS + ["lead_lag_deciles", "lead_lag_p90", "lead_lag_decile_bounds",
+                                             "lead_lag_by_channel"])
 def test_no_window_gathers_rows_into_one_task(spark, sf001, name):
     # The only unpartitioned windows allowed run over per-partition row counts.
     for args in _unpartitioned_windows(getattr(jobs, name)(spark, sf001)):

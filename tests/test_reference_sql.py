@@ -41,6 +41,7 @@ CASES = {
     "lead_lag_deciles": (jobs.lead_lag_deciles, lag.LEAD_LAG_DECILES_SQL, True),
     "lead_lag_decile_bounds": (jobs.lead_lag_decile_bounds, lag.LEAD_LAG_DECILE_BOUNDS_SQL, True),
     "lead_lag_p90": (jobs.lead_lag_p90, lag.LEAD_LAG_P90_SQL, False),
+    "lead_lag_by_channel": (jobs.lead_lag_by_channel, lag.LEAD_LAG_BY_CHANNEL_SQL, True),
     "attribution_coverage": (jobs.attribution_coverage, coverage.ATTRIBUTION_COVERAGE_SQL, False),
     "unattributed_leads": (jobs.unattributed_leads, coverage.UNATTRIBUTED_LEADS_SQL, False),
     "unmatched_spend": (jobs.unmatched_spend, audit.UNMATCHED_SPEND_SQL, False),

@@ -1,90 +1,43 @@
 """Time from last paid click to won lead: tiles, tile bounds and the 90th percentile.
 
-Tiles need each row's position in one global order. A plain ``ntile`` over an
-unpartitioned window moves every row into a single task, so ``global_rank``
-computes positions in a distributed way instead:
-
-1. range-partition the rows on the sort key (Spark samples the key to pick
-   balanced boundaries) and tag each row with its partition, then checkpoint
-   so both uses below see exactly the same partitioning;
-2. count rows per partition; the running total over that table (one row per
-   partition, so its size is bounded by the partition count, not the data)
-   gives each partition's offset and is broadcast back;
-3. a row's rank is its partition's offset plus its ``row_number`` inside the
-   partition, ordered by the same key.
+Tiles need each row's position in one global order, or in one order per
+channel; ``touchline.operators.rank`` computes those positions without
+gathering all rows, or a whole channel, into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.labels import interval_micros
+from touchline.operators.rank import global_rank, grouped_rank, tile_of
 from touchline.operators.touch import ATTRIBUTED_SQL
 
 LAG_ORDER = ["days_d", "lead_id", "visit_date"]
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def lag_rows(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def lag_rows(attributed: DataFrame, rules: Rules = DEFAULT_RULES,
+             by: tuple[str, ...] = ()) -> DataFrame:
     """Won attributed leads with ``days_d`` = lead creation minus click, grouped.
 
-    One row per distinct (visit_date, created_at, lead_id, days_d); ``amount``
-    sums the amounts with NULL counted as 0. The won filter applies after the
-    lead is chosen, so a visitor whose chosen lead is not won contributes none.
+    One row per distinct (``by``..., visit_date, created_at, lead_id,
+    days_d); ``amount`` sums the amounts with NULL counted as 0. The won
+    filter applies after the lead is chosen, so a visitor whose chosen lead
+    is not won contributes none.
     """
     won = attributed.where(F.col("status_id") == rules.won_status)
-    grouped = won.groupBy("visit_date", "created_at", "lead_id").agg(
+    grouped = won.groupBy(*by, "visit_date", "created_at", "lead_id").agg(
         F.sum(F.coalesce(F.col("amount"), F.lit(0))).cast("bigint").alias("amount"))
     return grouped.select(
-        "visit_date", "created_at", "lead_id",
+        *by, "visit_date", "created_at", "lead_id",
         (F.col("created_at") - F.col("visit_date")).alias("days_d"),
         "amount",
     )
 
 
-def global_rank(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
-    """``df`` with ``_rank`` (1-based position in ``order``, ascending) and ``_n`` (row count).
-
-    Rows equal on every ``order`` column get distinct consecutive ranks.
-    """
-    spark = df.sparkSession
-    from touchline.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(width, *[F.col(c).asc_nulls_last() for c in order])
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    by_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(by_part), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(everything).alias("_n"),
-    )
-    inside = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    local = ranged.withColumn("_local", F.row_number().over(inside))
-    ranked = local.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn("_rank", F.col("_offset") + F.col("_local")).drop(
-        "_part", "_local", "_offset")
-
-
-def tile_of(rank: Column, n: Column, tiles: int) -> Column:
-    """The ``ntile(tiles)`` bucket of 1-based ``rank`` among ``n`` rows.
-
-    With q = n div tiles and r = n mod tiles, the first r tiles hold q+1
-    rows and the rest q rows, so sizes differ by at most one, larger first.
-    """
-    q = F.floor(n / tiles).cast("bigint")
-    r = (n % tiles).cast("bigint")
-    big = r * (q + 1)
-    return F.when(rank <= big, F.floor((rank - 1) / (q + 1)) + 1).otherwise(
-        r + F.floor((rank - 1 - big) / q) + 1).cast("bigint")
-
-
 def lead_lag_deciles(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Lag rows with ``group_ntile`` (1..tiles), unordered; order by ``LAG_ORDER`` to report."""
     ranked = global_rank(lag_rows(attributed, rules), LAG_ORDER)
@@ -108,6 +61,36 @@ def lead_lag_decile_bounds(deciles: DataFrame) -> DataFrame:
     )
 
 
+CHANNEL = ("utm_source", "utm_medium")
+
+
+def lead_lag_by_channel(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Lag tiles per channel: the lag rows of each source and medium split into tiles.
+
+    A channel is the raw source and medium of the last paid click (NULL is a
+    channel of its own). Within each channel the lag rows are ordered by
+    ``LAG_ORDER`` and split into ``rules.lag_tiles`` near-equal tiles, larger
+    first; a channel with fewer rows than tiles gets one tile per row. One
+    row per channel and tile: ``leads``, ``min_days_d``, ``max_days_d`` and
+    the summed ``amount``, unordered. The tiles of one channel are ranked
+    across many tasks, so a channel holding most of the leads is not gathered
+    into one.
+    """
+    ranked = grouped_rank(lag_rows(attributed, rules, CHANNEL), list(CHANNEL), LAG_ORDER)
+    tiles = ranked.select(*CHANNEL, "days_d", "amount",
+                          tile_of(F.col("_rank"), F.col("_n"), rules.lag_tiles).alias("group_ntile"))
+    return tiles.groupBy(*CHANNEL, "group_ntile").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.min("days_d").alias("min_days_d"),
+        F.max("days_d").alias("max_days_d"),
+        F.sum("amount").cast("bigint").alias("amount"),
+    )
+
+
+def lead_lag_by_channel_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in (*CHANNEL, "group_ntile")]
+
+
 def _days(interval: Column) -> Column:
     return interval_micros(interval).cast("double") / float(_MICROS_PER_DAY)
 
@@ -118,12 +101,12 @@ def lead_lag_p90(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     ``p90_days_d`` is the smallest lag with at least 90% of lag rows at or
     below it, i.e. the lag at rank ceil(0.9·n); NULL when there are no rows.
     """
-    rows = lag_rows(attributed, rules)
-    ranked = global_rank(rows, LAG_ORDER)
-    pick = ranked.where(F.col("_rank") == F.ceil(F.col("_n") * F.lit(0.9))).select(
-        F.col("days_d").alias("p90_days_d"))
-    count = rows.agg(F.count(F.lit(1)).alias("n_leads"))
-    out = count.join(pick, F.lit(True), "left")
+    ranked = global_rank(lag_rows(attributed, rules), LAG_ORDER)
+    # One aggregate over the ranked rows gives the count and the picked lag;
+    # with no rows it still returns one row (0, NULL).
+    at_p90 = F.col("_rank") == F.ceil(F.col("_n") * F.lit(0.9))
+    out = ranked.agg(F.count(F.lit(1)).alias("n_leads"),
+                     F.max(F.when(at_p90, F.col("days_d"))).alias("p90_days_d"))
     return out.select("n_leads", "p90_days_d", _days(F.col("p90_days_d")).alias("p90_days"))
 
 
@@ -179,3 +162,24 @@ SELECT (SELECT count(*) FROM lag) AS n_leads, p.days_d AS p90_days_d,
        epoch(p.days_d) / 86400.0 AS p90_days
 FROM (SELECT 1) one LEFT JOIN pick p ON true
 """
+
+# Reference SQL: lag tiles per source and medium of the last paid click.
+LEAD_LAG_BY_CHANNEL_SQL = f"""
+WITH attributed AS ({ATTRIBUTED_SQL}),
+lag AS (
+  SELECT utm_source, utm_medium, visit_date, created_at, lead_id, created_at - visit_date AS days_d,
+         CAST(sum(coalesce(amount, 0)) AS BIGINT) AS amount
+  FROM attributed WHERE status_id = 142
+  GROUP BY utm_source, utm_medium, visit_date, created_at, lead_id
+),
+tiles AS (
+  SELECT utm_source, utm_medium, days_d, amount,
+         CAST(ntile(10) OVER (PARTITION BY utm_source, utm_medium
+                              ORDER BY days_d, lead_id, visit_date) AS BIGINT) AS group_ntile
+  FROM lag
+)
+SELECT utm_source, utm_medium, group_ntile, count(*) AS leads, min(days_d) AS min_days_d,
+       max(days_d) AS max_days_d, CAST(sum(amount) AS BIGINT) AS amount
+FROM tiles GROUP BY utm_source, utm_medium, group_ntile
+ORDER BY utm_source ASC NULLS LAST, utm_medium ASC NULLS LAST, group_ntile
+"""

@@ -265,6 +265,12 @@ def lead_lag_decile_bounds(spark: SparkSession, tables_dir: str, rules: Rules =
     return lag.lead_lag_decile_bounds(deciles).orderBy("group_ntile")
 
 
+def lead_lag_by_channel(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Lag tiles per source and medium of the last paid click, ordered by channel and tile."""
+    tiles = lag.lead_lag_by_channel(_attributed(spark, tables_dir, rules), rules)
+    return tiles.orderBy(*lag.lead_lag_by_channel_order())
+
+
 def lead_lag_p90(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return lag.lead_lag_p90(_attributed(spark, tables_dir, rules), rules)
 
