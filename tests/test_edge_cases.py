@@ -186,3 +186,36 @@ def test_mismatching_mart_is_not_published(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs.mart, "campaign_daily", real)
     row = jobs.publish_campaign_daily_mart(spark, sf0001, root).collect()[0]
     assert row.all_match and list(VersionedTable(spark, root, None, []).committed()) == [0]
+
+
+def test_purchase_reason_variants_fold_spacing_case_and_composition(spark):
+    import unicodedata
+    from dataclasses import replace
+
+    from touchline.config import DEFAULT_RULES
+    from touchline.operators.audit import purchase_reason_variants
+    from touchline.sources.tables import LEADS_SCHEMA
+
+    # Made-up lead rows: one reason written composed, decomposed, padded, upper-cased
+    # and with a doubled inner space, next to an unrelated reason and a NULL one.
+    composed = "Выбрал курс й"
+    decomposed = unicodedata.normalize("NFD", composed)
+    assert decomposed != composed
+    when = dt.datetime(2024, 1, 1)
+    rows = [
+        ("1", "v", when, 10, composed, 142),
+        ("2", "v", when, 5, decomposed, 143),
+        ("3", "v", when, None, "  " + composed.upper() + " ", 143),
+        ("4", "v", when, 7, composed.replace(" ", "  ", 1), None),
+        ("5", "v", when, 1, "Дорого", 143),
+        ("6", "v", when, 1, None, 143),
+    ]
+    leads = spark.createDataFrame(rows, LEADS_SCHEMA)
+    got = {(r.reason, r.status_id): (r.leads, r.amount, r.exact_match, r.counted_as_purchase)
+           for r in purchase_reason_variants(leads, replace(DEFAULT_RULES, purchase_reason=composed)).collect()}
+    assert got == {
+        (composed, 142): (1, 10, True, True),
+        (decomposed, 143): (1, 5, False, False),
+        ("  " + composed.upper() + " ", 143): (1, None, False, False),
+        (composed.replace(" ", "  ", 1), None): (1, 7, False, False),
+    }

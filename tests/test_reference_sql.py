@@ -46,6 +46,7 @@ CASES = {
     "unattributed_leads": (jobs.unattributed_leads, coverage.UNATTRIBUTED_LEADS_SQL, False),
     "unmatched_spend": (jobs.unmatched_spend, audit.UNMATCHED_SPEND_SQL, False),
     "tag_variants": (jobs.tag_variants, audit.TAG_VARIANTS_SQL, False),
+    "purchase_reason_variants": (jobs.purchase_reason_variants, audit.PURCHASE_REASON_VARIANTS_SQL, False),
 }
 
 

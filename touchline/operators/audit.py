@@ -5,16 +5,19 @@ spend rows whose campaign key no attributed visitor carries usually mean a
 campaign whose tags never reach the tracker (or are typed differently).
 ``tag_variants`` lists hand-typed source and medium values that collide once
 case and surrounding spaces are ignored, the usual cause of one channel being
-split into several.
+split into several. ``purchase_reason_variants`` sizes the leads whose
+hand-typed closing reason means the purchase reason but is spelled otherwise,
+which the exact-text purchase test never counts as a purchase by reason.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
 from touchline.operators.touch import ATTRIBUTED_SQL
 
@@ -57,6 +60,38 @@ def tag_variants(sessions: DataFrame, columns: tuple[str, ...] = ("source", "med
             .where(F.col("_spellings") >= 2).drop("_spellings"))
 
 
+# Case-insensitive comparison under the Unicode root collation: composed and
+# decomposed letters compare equal.
+REASON_COLLATION = "UNICODE_CI"
+
+
+def folded_reason(reason: Column) -> Column:
+    """``reason`` with runs of white space collapsed, trimmed, under ``REASON_COLLATION``."""
+    return F.collate(F.trim(F.regexp_replace(reason, r"\s+", " ")), REASON_COLLATION)
+
+
+def purchase_reason_variants(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Lead rows per raw spelling and status of every closing reason that folds to the purchase reason.
+
+    A reason folds to the purchase reason when, after white space is
+    collapsed and trimmed, it equals it ignoring case and Unicode composition
+    (``folded_reason``). One row per (``reason``, ``status_id``): ``leads``
+    (rows, repeats included), ``amount`` (summed), ``exact_match`` (the raw
+    text is the purchase reason) and ``counted_as_purchase`` (the mart's
+    purchase test, exact reason or won status, counts these rows). Rows are
+    counted per raw spelling and status first, so the collation only runs on
+    distinct values.
+    """
+    counts = leads.where(F.col("closing_reason").isNotNull()).groupBy("closing_reason", "status_id").agg(
+        F.count(F.lit(1)).alias("leads"), F.sum("amount").alias("amount"))
+    means_purchase = folded_reason(F.col("closing_reason")) == folded_reason(F.lit(rules.purchase_reason))
+    exact = F.col("closing_reason") == rules.purchase_reason
+    won = F.coalesce(F.col("status_id") == rules.won_status, F.lit(False))
+    return counts.where(means_purchase).select(
+        F.col("closing_reason").alias("reason"), "status_id", "leads", "amount",
+        exact.alias("exact_match"), (exact | won).alias("counted_as_purchase"))
+
+
 # Reference SQL: spend on campaign keys that no attributed visitor carries.
 UNMATCHED_SPEND_SQL = f"""
 WITH attributed AS ({ATTRIBUTED_SQL}),
@@ -89,3 +124,16 @@ WITH v AS (
 SELECT field, tag, value, visits FROM v
 WHERE (field, tag) IN (SELECT field, tag FROM v GROUP BY field, tag HAVING count(*) >= 2)
 """
+
+# Reference SQL: spellings and statuses of closing reasons that fold to the purchase reason
+# (NFC composition and lower case stand in for the case-insensitive Unicode collation).
+PURCHASE_REASON_VARIANTS_SQL = """
+SELECT closing_reason AS reason, status_id, count(*) AS leads, CAST(sum(amount) AS BIGINT) AS amount,
+       closing_reason = 'Успешно реализовано' AS exact_match,
+       coalesce(closing_reason = 'Успешно реализовано' OR status_id = 142, false) AS counted_as_purchase
+FROM leads
+WHERE closing_reason IS NOT NULL
+  AND lower(nfc_normalize(trim(regexp_replace(closing_reason, '\\s+', ' ', 'g'))))
+      = lower(nfc_normalize('Успешно реализовано'))
+GROUP BY closing_reason, status_id
+"""

@@ -300,3 +300,7 @@ def unmatched_spend(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT
 
 def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.tag_variants(tables.read_sessions(spark, tables_dir))
+
+
+def purchase_reason_variants(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return audit.purchase_reason_variants(tables.read_leads(spark, tables_dir), rules)
