@@ -11,6 +11,9 @@ touch only what a batch can change:
   attached lead depends on the click time, which can still move, and a key's
   spend on all its rows.
 * ``attribution``: one row per visitor, as the attribution report.
+* ``affected``: the visitors of each batch (new paid clicks or new leads),
+  written once so that every step of the batch reads them instead of
+  recomputing the batch's last clicks.
 * ``mart``: the daily campaign mart (``MartRefresh`` only).
 
 For batch ``n``, affected visitors are those with new paid clicks or new
@@ -56,6 +59,8 @@ ATTRIBUTION_SCHEMA = T.StructType(TOUCH_SCHEMA.fields + [
     T.StructField("status_id", T.IntegerType()),
 ])
 
+VISITOR_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType())])
+
 SPEND_SCHEMA = T.StructType([T.StructField("platform", T.StringType())] + ADS_SCHEMA.fields[:5])
 
 DAILY_SCHEMA = T.StructType([
@@ -82,6 +87,7 @@ class AttributionStore:
         self.touch = VersionedTable(spark, f"{root}/touch", TOUCH_SCHEMA, ["visitor_id"])
         self.attribution = VersionedTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
         self.leads = AppendLog(spark, f"{root}/leads", LEADS_SCHEMA)
+        self.affected = AppendLog(spark, f"{root}/affected", VISITOR_SCHEMA)
 
     def apply(self, batch: int, sessions: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Merge one batch of visits and leads.
@@ -91,9 +97,10 @@ class AttributionStore:
         """
         self.leads.append(batch, leads.select(*LEADS_SCHEMA.fieldNames()))
         new_clicks = last_paid_touch(sessions, self.rules)
-        affected = (new_clicks.select("visitor_id")
-                    .unionByName(leads.where(F.col("visitor_id").isNotNull()).select("visitor_id"))
-                    .distinct())
+        self.affected.append(batch, new_clicks.select("visitor_id")
+                             .unionByName(leads.where(F.col("visitor_id").isNotNull()).select("visitor_id"))
+                             .distinct())
+        affected = self.affected.part(batch)
 
         if batch not in self.touch.committed():
             old_touch = _previous(self.touch, batch)

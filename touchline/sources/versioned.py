@@ -108,6 +108,10 @@ class AppendLog:
         if part not in self.parts():
             self.table.write(part, rows)
 
+    def part(self, part: int) -> DataFrame:
+        """The rows of part ``part`` alone (it must be committed)."""
+        return self.table.read(part)
+
     def read(self, upto: int) -> DataFrame:
         """All rows of parts numbered ``upto`` or lower."""
         paths = [p for n, p in sorted(self.parts().items()) if n <= upto]
