@@ -3,11 +3,15 @@
 The attribution table is computed once, written, and read back: every
 attribution-based report then starts from the stored table instead of
 recomputing the last-click window and the lead join, and a lost executor
-only loses work since that write.
+only loses work since that write. The reports are independent Spark jobs,
+most of them too small to occupy every executor, so they are submitted from
+a few threads at once and share the cluster.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,11 +53,17 @@ def dashboard_reports(spark: SparkSession, t: tables.Tables, attributed: DataFra
     }
 
 
+def _write_report(spark: SparkSession, report: DataFrame, path: str) -> int:
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
+                      rules: Rules = DEFAULT_RULES, parallel_jobs: int = 4) -> DataFrame:
     """Write every dashboard report under ``out_dir`` (a new folder) and list them.
 
-    Returns one row per report: its name, the folder written and its row count.
+    Up to ``parallel_jobs`` reports are written at the same time. Returns one
+    row per report: its name, the folder written and its row count.
     """
     out = (out_dir or work_dir(spark, "dashboard_refresh")).rstrip("/")
     t = tables.load_tables(spark, tables_dir)
@@ -61,10 +71,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     stored_at = f"{out}/_attribution"
     computed.write.mode("errorifexists").parquet(stored_at)
     attributed = spark.read.schema(computed.schema).parquet(stored_at)
-    summary = []
-    for name, report in dashboard_reports(spark, t, attributed, rules).items():
-        path = f"{out}/{name}"
-        report.write.mode("errorifexists").parquet(path)
-        rows = spark.read.parquet(path).count()
-        summary.append((name, path, rows))
+    reports = dashboard_reports(spark, t, attributed, rules)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = {name: pool.submit(_write_report, spark, report, f"{out}/{name}")
+                   for name, report in reports.items()}
+        summary = [(name, f"{out}/{name}", job.result()) for name, job in written.items()]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA).orderBy(F.col("report"))
