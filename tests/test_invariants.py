@@ -95,3 +95,22 @@ def test_hot_visitor_split_gives_the_same_rows(spark, tables_dir, share):
                   lambda s: unattributed_leads(t.sessions, t.leads, hot_share=s)):
         plain, split = build(0.5), build(share)
         assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_hot_share_follows_the_shuffle_width(spark, tables_dir):
+    from touchline.operators.skew import HOT_KEY_SHARE, hot_keys, session_hot_share
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert session_hot_share(spark) == HOT_KEY_SHARE
+        spark.conf.set("spark.sql.shuffle.partitions", "2000")
+        assert session_hot_share(spark) == 4 / 2000
+        t = load_tables(spark, tables_dir)
+        assert hot_keys(t.leads, "visitor_id") == hot_keys(t.leads, "visitor_id", 4 / 2000)
+        wide = touch.last_paid_click(t.sessions, t.leads)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        plain = touch.last_paid_click(t.sessions, t.leads, hot_share=0.5)
+        assert plain.exceptAll(wide).count() == 0 and wide.exceptAll(plain).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

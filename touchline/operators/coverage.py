@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators.skew import HOT_KEY_SHARE, hot_keys, is_hot
+from touchline.operators.skew import hot_keys, is_hot
 from touchline.operators.touch import (
     ATTRIBUTED_SQL, LAST_PAID_TOUCH_SQL, lead_candidates, lead_choice_key, last_paid_touch,
 )
@@ -52,7 +52,7 @@ def attribution_coverage(sessions: DataFrame, leads: DataFrame, rules: Rules = D
 
 
 def unattributed_leads(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES,
-                       hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                       hot_share: float | None = None) -> DataFrame:
     """Distinct lead rows that are not the lead attached to their visitor, with ``reason``.
 
     Reasons: ``no_visitor`` (no visitor id), ``no_paid_visit`` (the visitor

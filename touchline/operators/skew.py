@@ -8,19 +8,37 @@ of the one-row-per-key side form a table whose size is bounded by a constant
 and can be broadcast. Hot rows are then joined map-side, where they also get
 partially aggregated before any shuffle, while all other keys take the
 ordinary shuffle join.
+
+All rows of a key meet in one shuffle partition, so whether a key is hot
+depends on the partition count: ``session_hot_share`` calls a key hot once it
+holds ``HOT_KEY_PARTITIONS`` partitions' worth of rows (never less than
+``HOT_KEY_SHARE`` of all rows). With 20,000 shuffle partitions that is 0.02%
+of the rows, and there are then at most 5,000 hot keys to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Keys holding more than this share of rows take the broadcast path.
+# Keys holding more than this share of rows always take the broadcast path.
 HOT_KEY_SHARE = 0.01
+# Keys holding more rows than this many average shuffle partitions are hot too.
+HOT_KEY_PARTITIONS = 4
+
+
+def session_hot_share(spark: SparkSession) -> float:
+    """The share of rows above which a key is hot under this session's shuffle width."""
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(HOT_KEY_SHARE, HOT_KEY_PARTITIONS / partitions)
+
 
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+    """Non-NULL values of ``key`` holding more than ``share`` of ``df``'s rows (at most 1/share).
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Non-NULL values of ``key`` holding more than ``share`` of ``df``'s rows (at most 1/share)."""
+    ``share`` defaults to ``session_hot_share``.
+    """
+    share = share if share is not None else session_hot_share(df.sparkSession)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     # The total is a one-row frame, so this cross join pairs each count with one row.
     total = counts.agg(F.sum("_rows").alias("_total"))

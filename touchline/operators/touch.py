@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators.skew import HOT_KEY_SHARE, hot_keys, is_hot
+from touchline.operators.skew import hot_keys, is_hot
 
 TOUCH_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign"]
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -83,7 +83,7 @@ def lead_choice_key() -> Column:
                     *[F.col(name) for name in LEAD_COLUMNS])
 
 
-def lead_candidates(touch: DataFrame, leads: DataFrame, hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+def lead_candidates(touch: DataFrame, leads: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Touch rows with their chosen lead and counts of leads around the click.
 
     Adds ``_lead`` (struct of the chosen lead: earliest ``created_at`` at or
@@ -93,7 +93,8 @@ def lead_candidates(touch: DataFrame, leads: DataFrame, hot_share: float = HOT_K
     visitor id at/after and before the click).
 
     Visitors holding more than ``hot_share`` of all leads (at most
-    1/``hot_share`` of them) join their touch row by broadcast and are
+    1/``hot_share`` of them; by default the session's share, see
+    ``touchline.operators.skew``) join their touch row by broadcast and are
     partially aggregated before the shuffle; all other visitors use the
     shuffle join, aggregated on the join's own partitioning.
     """
@@ -126,14 +127,14 @@ def _candidates(joined: DataFrame) -> DataFrame:
     )
 
 
-def attach_lead(touch: DataFrame, leads: DataFrame, hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+def attach_lead(touch: DataFrame, leads: DataFrame, hot_share: float | None = None) -> DataFrame:
     """Touch rows with the columns of their chosen lead (NULL when none qualifies)."""
     cands = lead_candidates(touch, leads, hot_share)
     return cands.select(*TOUCH_COLUMNS, *[F.col(f"_lead.{c}").alias(c) for c in LEAD_COLUMNS])
 
 
 def last_paid_click(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES,
-                    hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+                    hot_share: float | None = None) -> DataFrame:
     """Visitor-level attribution: last paid click plus at most one lead, unordered.
 
     A paid click made after a lead discards that lead: only leads created at
