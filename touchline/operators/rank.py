@@ -11,8 +11,8 @@ the job. The ranks here need neither:
 2. number the rows of each partition in that order. The lower 33 bits of
    ``monotonically_increasing_id`` are the row's position inside its
    partition, so this is a narrow step with no further shuffle. The result is
-   checkpointed so that every later use sees the same partitions and
-   positions;
+   written as Parquet to the shared work folder, which cuts the lineage and
+   lets every later use see the same partitions and positions;
 3. aggregate one row per (partition, group) piece: its first position and
    its size. Each partition holds one contiguous key range, so there are at
    most partitions + groups - 1 pieces. A window over this small table gives
@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_dir
+from touchline.session import work_dir
 
 # Row position bits of monotonically_increasing_id (the partition id sits above them).
 POSITION_BITS = 33
@@ -39,16 +39,21 @@ BROADCAST_PIECE_LIMIT = 200_000
 
 
 def _numbered(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
-    """``df`` range-partitioned and sorted on ``keys`` with ``_part`` and 1-based ``_pos``."""
+    """``df`` range-partitioned and sorted on ``keys`` with ``_part`` and 1-based ``_pos``.
+
+    The numbered rows are written as Parquet to a fresh folder of the shared
+    work folder and read back, so every later use sees the same positions.
+    """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(c).asc_nulls_last() for c in keys]
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-    return (df.repartitionByRange(width, *sort)
-            .sortWithinPartitions(*sort)
-            .select("*", F.spark_partition_id().alias("_part"), (position + 1).alias("_pos"))
-            .checkpoint(eager=True))
+    numbered = (df.repartitionByRange(width, *sort)
+                .sortWithinPartitions(*sort)
+                .select("*", F.spark_partition_id().alias("_part"), (position + 1).alias("_pos")))
+    path = work_dir(spark, "ranked")
+    numbered.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
 
 
 def grouped_rank(df: DataFrame, group: list[str], order: list[str],
