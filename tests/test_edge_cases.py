@@ -219,3 +219,14 @@ def test_purchase_reason_variants_fold_spacing_case_and_composition(spark):
         ("  " + composed.upper() + " ", 143): (1, None, False, False),
         (composed.replace(" ", "  ", 1), None): (1, 7, False, False),
     }
+
+
+def test_campaign_unit_costs_leave_undefined_ratios_null(t):
+    period = mart.campaign_period_mart(mart.campaign_daily(_attributed(t), t.ads))
+    rows = {(r.utm_source, r.utm_medium, r.utm_campaign): r for r in mart.campaign_unit_costs(period).collect()}
+    no_leads = rows[("vk", "social", "b")]
+    assert (no_leads.visitors_count, no_leads.total_cost, no_leads.cpu, no_leads.cpl, no_leads.cppu,
+            no_leads.roi) == (1, 0, 0.0, None, None, None)
+    spend_only = rows[("vk", "cpc", "a")]
+    assert (spend_only.visitors_count, spend_only.total_cost, spend_only.revenue, spend_only.cpu,
+            spend_only.roi) == (None, 70, 0, None, -1.0)

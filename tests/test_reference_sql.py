@@ -17,6 +17,7 @@ CASES = {
     "csv_round_trip": (jobs.csv_round_trip, mart.CAMPAIGN_DAILY_MART_SQL, False),
     "campaign_period_mart": (jobs.campaign_period_mart, mart.CAMPAIGN_PERIOD_MART_SQL, True),
     "channel_payback": (jobs.channel_payback, mart.CHANNEL_PAYBACK_SQL, True),
+    "campaign_unit_costs": (jobs.campaign_unit_costs, mart.CAMPAIGN_UNIT_COSTS_SQL, True),
     "channel_payback_roi": (jobs.channel_payback_roi, mart.CHANNEL_PAYBACK_ROI_SQL, True),
     "channel_payback_totals": (jobs.channel_payback_totals, mart.CHANNEL_PAYBACK_TOTALS_SQL, False),
     "mart_reconciliation": (jobs.mart_reconciliation, mart.MART_RECONCILIATION_SQL, False),

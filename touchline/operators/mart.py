@@ -140,6 +140,30 @@ def campaign_period_order() -> list[Column]:
     return [F.col("revenue").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in CAMPAIGN_KEY]]
 
 
+def campaign_unit_costs(period: DataFrame) -> DataFrame:
+    """Whole-period unit costs per campaign, from ``campaign_period_mart`` rows.
+
+    ``total_cost`` and ``revenue`` count a missing value as 0. ``cpu`` (cost
+    per visitor), ``cpl`` (per lead), ``cppu`` (per purchase) and ``roi``
+    ((revenue - cost) / cost) are NULL when their divisor is 0 or NULL: a
+    campaign without leads has no cost per lead. Unordered.
+    """
+    cost = F.coalesce(F.col("total_cost"), F.lit(0)).cast("bigint")
+    revenue = F.coalesce(F.col("revenue"), F.lit(0)).cast("bigint")
+    return period.select(
+        *CAMPAIGN_KEY, "visitors_count", "leads_count", "purchases_count",
+        cost.alias("total_cost"), revenue.alias("revenue"),
+        fraction(cost, F.col("visitors_count")).alias("cpu"),
+        fraction(cost, F.col("leads_count")).alias("cpl"),
+        fraction(cost, F.col("purchases_count")).alias("cppu"),
+        fraction(revenue - cost, cost).alias("roi"),
+    )
+
+
+def campaign_unit_costs_order() -> list[Column]:
+    return [F.col("total_cost").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in CAMPAIGN_KEY]]
+
+
 def mart_reconciliation(daily: DataFrame, attributed: DataFrame,
                         ads: dict[str, DataFrame]) -> DataFrame:
     """One row comparing the mart's totals with attribution and spend totals.
@@ -270,3 +294,24 @@ SELECT mart_visitors, attributed_visitors, mart_cost, spend_cost, mart_revenue,
         AND mart_revenue IS NOT DISTINCT FROM attributed_revenue) AS all_match
 FROM m, a, s
 """
+
+# Reference SQL: whole-period unit costs per campaign, by spend.
+CAMPAIGN_UNIT_COSTS_SQL = _MART_CORE_SQL + """,
+period AS (
+  SELECT utm_source, utm_medium, utm_campaign,
+         CAST(sum(visitors_count) AS BIGINT) AS visitors_count,
+         CAST(sum(leads_count) AS BIGINT) AS leads_count,
+         CAST(sum(purchases_count) AS BIGINT) AS purchases_count,
+         CAST(coalesce(sum(total_cost), 0) AS BIGINT) AS total_cost,
+         CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+  FROM mart GROUP BY utm_source, utm_medium, utm_campaign
+)
+SELECT *,
+       CASE WHEN visitors_count <> 0 THEN total_cost / visitors_count END AS cpu,
+       CASE WHEN leads_count <> 0 THEN total_cost / leads_count END AS cpl,
+       CASE WHEN purchases_count <> 0 THEN total_cost / purchases_count END AS cppu,
+       CASE WHEN total_cost <> 0 THEN (revenue - total_cost) / total_cost END AS roi
+FROM period
+ORDER BY total_cost DESC, utm_source ASC NULLS LAST, utm_medium ASC NULLS LAST,
+         utm_campaign ASC NULLS LAST
+"""

@@ -109,6 +109,12 @@ def campaign_period_mart(spark: SparkSession, tables_dir: str, rules: Rules = DE
     return period.orderBy(*mart.campaign_period_order())
 
 
+def campaign_unit_costs(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Cost per visitor, lead and purchase and return on spend per campaign, by spend."""
+    period = mart.campaign_period_mart(_daily(spark, tables_dir, rules))
+    return mart.campaign_unit_costs(period).orderBy(*mart.campaign_unit_costs_order())
+
+
 def channel_payback(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     payback = mart.channel_payback(_daily(spark, tables_dir, rules), rules)
     return payback.orderBy(*mart.channel_payback_order()).drop("day")
