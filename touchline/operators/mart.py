@@ -169,8 +169,10 @@ def mart_reconciliation(daily: DataFrame, attributed: DataFrame,
     """One row comparing the mart's totals with attribution and spend totals.
 
     ``all_match`` is true when visitors, spend and revenue agree, NULL equal
-    to NULL. Each side is a one-row aggregate, so the final cross join pairs
-    single rows only.
+    to NULL. Visitor totals compare with NULL read as 0: the mart's sum is
+    NULL when it has no traffic rows (empty input, or spend only), which is
+    the same as no attributed visitors. Each side is a one-row aggregate, so
+    the final cross join pairs single rows only.
     """
     mart = daily.agg(F.sum("visitors_count").alias("mart_visitors"),
                      F.sum("total_cost").alias("mart_cost"),
@@ -179,7 +181,11 @@ def mart_reconciliation(daily: DataFrame, attributed: DataFrame,
                           F.sum("amount").alias("attributed_revenue"))
     spend = stacked_spend(ads).agg(F.sum("daily_spent").alias("spend_cost"))
     row = mart.crossJoin(attr).crossJoin(spend)
-    match = (F.col("mart_visitors").eqNullSafe(F.col("attributed_visitors"))
+
+    def visitors(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0))
+
+    match = ((visitors("mart_visitors") == visitors("attributed_visitors"))
              & F.col("mart_cost").eqNullSafe(F.col("spend_cost"))
              & F.col("mart_revenue").eqNullSafe(F.col("attributed_revenue")))
     return row.select("mart_visitors", "attributed_visitors", "mart_cost", "spend_cost",
@@ -289,7 +295,7 @@ a AS (SELECT CAST(count(visitor_id) AS BIGINT) AS attributed_visitors,
 s AS (SELECT CAST(sum(daily_spent) AS BIGINT) AS spend_cost
       FROM (SELECT daily_spent FROM vk_ads UNION ALL SELECT daily_spent FROM ya_ads))
 SELECT mart_visitors, attributed_visitors, mart_cost, spend_cost, mart_revenue, attributed_revenue,
-       (mart_visitors IS NOT DISTINCT FROM attributed_visitors
+       (coalesce(mart_visitors, 0) = coalesce(attributed_visitors, 0)
         AND mart_cost IS NOT DISTINCT FROM spend_cost
         AND mart_revenue IS NOT DISTINCT FROM attributed_revenue) AS all_match
 FROM m, a, s
