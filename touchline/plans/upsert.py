@@ -3,10 +3,11 @@
 A full rebuild rereads every visit for every load. The incremental stores
 touch only what a batch can change:
 
-* ``touch``: each visitor's last paid click. A new batch can only replace it
-  with a later (or better-tied) click, so the new best click of an affected
-  visitor is the best of its stored click and the batch's clicks; visits are
-  never reread.
+* each visitor's last paid click is kept in the attribution rows. A new
+  batch can only replace it with a later (or better-tied) click, so the new
+  best click of an affected visitor is the best of its stored click and the
+  batch's clicks; visits are never reread, and no separate click table is
+  rewritten per batch.
 * ``leads`` (and, for the mart, ``spend``): append-only logs, because the
   attached lead depends on the click time, which can still move, and a key's
   spend on all its rows.
@@ -77,14 +78,19 @@ def _previous(table: VersionedTable, batch: int) -> DataFrame:
     return table.read(version) if version is not None else table.spark.createDataFrame([], table.schema)
 
 
+def _as_visits(clicks: DataFrame) -> DataFrame:
+    """Click rows (``utm_*`` names) in the visit shape ``last_touch`` ranks."""
+    return clicks.select("visitor_id", "visit_date", F.col("utm_source").alias("source"),
+                         F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
+
+
 class AttributionStore:
-    """Stored last paid clicks, leads and attribution rows under ``root``."""
+    """Stored leads, batch visitors and attribution rows (with each last paid click) under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         root = root.rstrip("/")
         self.spark = spark
         self.rules = rules
-        self.touch = VersionedTable(spark, f"{root}/touch", TOUCH_SCHEMA, ["visitor_id"])
         self.attribution = VersionedTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
         self.leads = AppendLog(spark, f"{root}/leads", LEADS_SCHEMA)
         self.affected = AppendLog(spark, f"{root}/affected", VISITOR_SCHEMA)
@@ -102,22 +108,15 @@ class AttributionStore:
                              .distinct())
         affected = self.affected.part(batch)
 
-        if batch not in self.touch.committed():
-            old_touch = _previous(self.touch, batch)
-            kept = old_touch.join(affected, self.touch.key_match(old_touch, affected), "left_semi")
-            candidates = kept.unionByName(new_clicks).select(
-                "visitor_id", "visit_date", F.col("utm_source").alias("source"),
-                F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
-            self.touch.write(batch, self.touch.merged(old_touch, affected, last_touch(candidates)))
-
         if batch not in self.attribution.committed():
-            touch_now = self.touch.read(batch)
-            best = touch_now.join(affected, self.touch.key_match(touch_now, affected), "left_semi")
+            old_attr = _previous(self.attribution, batch)
+            key = self.attribution.key_match
+            stored_clicks = old_attr.join(affected, key(old_attr, affected), "left_semi")
+            candidates = _as_visits(stored_clicks).unionByName(_as_visits(new_clicks))
             logged = self.leads.read(batch)
             visitor_leads = logged.join(affected, logged["visitor_id"] == affected["visitor_id"], "left_semi")
-            old_attr = _previous(self.attribution, batch)
             self.attribution.write(
-                batch, self.attribution.merged(old_attr, affected, attach_lead(best, visitor_leads)))
+                batch, self.attribution.merged(old_attr, affected, attach_lead(last_touch(candidates), visitor_leads)))
 
         before = _previous(self.attribution, batch)
         after = self.attribution.read(batch)
