@@ -66,3 +66,13 @@ def test_no_window_gathers_rows_into_one_task(spark, sf001, name):
     # The only unpartitioned windows allowed run over per-partition row counts.
     for args in _unpartitioned_windows(getattr(jobs, name)(spark, sf001)):
         assert "_size" in args, args
+
+
+@pytest.mark.parametrize("name", ["lead_lag_deciles", "lead_lag_by_channel", "lead_lag_p90"])
+def test_ranked_rows_are_not_shuffled_again_by_partition(spark, sf001, name):
+    # The numbered rows are stored once; ranking them joins the small piece table
+    # back instead of re-partitioning the rows on their partition id.
+    formatted = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    explained = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().explainString(formatted)
+    assert "hashpartitioning(_part" not in explained
+    assert "BroadcastHashJoin" in explained
