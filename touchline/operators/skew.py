@@ -43,6 +43,8 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     # The total is a one-row frame, so this cross join pairs each count with one row.
     total = counts.agg(F.sum("_rows").alias("_total"))
     hot = counts.crossJoin(total).where(F.col("_rows") > F.col("_total") * share)
+    # Each hot key holds more than share of the rows, so fewer than 1/share keys
+    # qualify: the limit never drops one, it only states the bound of the collect.
     return [r[key] for r in hot.select(key).limit(int(1 / share) + 1).collect()]
 
 
