@@ -8,20 +8,19 @@ touch only what a batch can change:
   best click of an affected visitor is the best of its stored click and the
   batch's clicks; visits are never reread, and no separate click table is
   rewritten per batch.
-* ``leads`` (and, for the mart, ``spend``): append-only logs, because the
-  attached lead depends on the click time, which can still move, and a key's
-  spend on all its rows.
+* ``leads``: an append-only log, because the attached lead depends on the
+  click time, which can still move.
 * ``attribution``: one row per visitor, as the attribution report.
 * ``affected``: the visitors of each batch (new paid clicks or new leads),
   written once so that every step of the batch reads them instead of
   recomputing the batch's last clicks.
-* ``mart``: the daily campaign mart (``MartRefresh`` only).
+* ``mart``: running totals per mart key (``MartRefresh`` only); see ``MartRefresh``.
 
 For batch ``n``, affected visitors are those with new paid clicks or new
 leads; their attribution is recomputed from their stored click and their
-leads. Affected campaign keys are the old and new keys of those visitors
-plus the keys of new spend rows; those mart rows are recomputed from the
-stores, and keys left with neither traffic nor spend disappear.
+leads. The mart totals then lose the affected visitors' old attribution rows,
+gain their new ones and the batch's spend rows; keys left with neither
+traffic nor spend disappear.
 
 Every store writes version ``n``; the last store written marks the batch as
 done, so re-applying a finished batch is a no-op, and re-applying an
@@ -31,15 +30,15 @@ rows (each step is a pure function of the previous versions and the batch).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators import mart
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
-from touchline.operators.touch import ATTRIBUTION_COLUMNS, attach_lead, last_paid_touch, last_touch
-from touchline.sources.tables import ADS_SCHEMA, LEADS_SCHEMA, Tables
+from touchline.operators.touch import attach_lead, last_paid_touch, last_touch
+from touchline.sources.tables import LEADS_SCHEMA, Tables
 from touchline.sources.versioned import AppendLog, VersionedTable
 
 MART_KEY = ["day", *CAMPAIGN_KEY]
@@ -62,14 +61,16 @@ ATTRIBUTION_SCHEMA = T.StructType(TOUCH_SCHEMA.fields + [
 
 VISITOR_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType())])
 
-SPEND_SCHEMA = T.StructType([T.StructField("platform", T.StringType())] + ADS_SCHEMA.fields[:5])
+# Running totals per mart key; the published measures follow from them.
+TOTALS = ["traffic_rows", "visitors", "leads", "purchases", "revenue_sum", "revenue_rows",
+          "spend_rows", "spend_sum", "spend_values"]
 
-DAILY_SCHEMA = T.StructType([
+TOTALS_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("utm_source", T.StringType()),
     T.StructField("utm_medium", T.StringType()),
     T.StructField("utm_campaign", T.StringType()),
-    *[T.StructField(m, T.LongType()) for m in mart.MEASURES],
+    *[T.StructField(c, T.LongType()) for c in TOTALS],
 ])
 
 
@@ -128,40 +129,87 @@ class AttributionStore:
         return self.attribution.read()
 
 
+def _traffic_totals(rows: DataFrame, sign: int, rules: Rules) -> DataFrame:
+    """Attribution rows as signed contributions to the running totals of their key."""
+    has_lead = F.col("lead_id").isNotNull()
+    purchase = has_lead & F.coalesce(mart.is_purchase(rules), F.lit(False))
+
+    def signed_if(cond) -> Column:
+        return F.when(cond, F.lit(sign)).otherwise(F.lit(0)).cast("bigint")
+
+    return rows.select(
+        F.to_date("visit_date").alias("day"), *CAMPAIGN_KEY,
+        F.lit(sign).cast("bigint").alias("traffic_rows"),
+        signed_if(F.col("visitor_id").isNotNull()).alias("visitors"),
+        signed_if(has_lead).alias("leads"),
+        signed_if(purchase).alias("purchases"),
+        (F.coalesce(F.col("amount"), F.lit(0)) * sign).cast("bigint").alias("revenue_sum"),
+        signed_if(F.col("amount").isNotNull()).alias("revenue_rows"),
+        *[F.lit(0).cast("bigint").alias(c) for c in ("spend_rows", "spend_sum", "spend_values")],
+    )
+
+
+def _spend_totals(spend: DataFrame) -> DataFrame:
+    """New spend rows as contributions to the running totals of their key."""
+    return spend.select(
+        F.col("campaign_date").alias("day"), *CAMPAIGN_KEY,
+        *[F.lit(0).cast("bigint").alias(c) for c in TOTALS[:6]],
+        F.lit(1).cast("bigint").alias("spend_rows"),
+        F.coalesce(F.col("daily_spent"), F.lit(0)).cast("bigint").alias("spend_sum"),
+        F.when(F.col("daily_spent").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+        .alias("spend_values"),
+    )
+
+
+def daily_from_totals(totals: DataFrame) -> DataFrame:
+    """The mart's measures per key (``day`` a DATE), with the NULLs of ``mart.campaign_daily``.
+
+    Counts are NULL on keys without traffic, revenue is NULL without any
+    amount and spend is NULL without any spend value.
+    """
+    has_traffic = F.col("traffic_rows") > 0
+    return totals.select(
+        "day", *CAMPAIGN_KEY,
+        F.when(has_traffic, F.col("visitors")).alias("visitors_count"),
+        F.when(F.col("spend_values") > 0, F.col("spend_sum")).alias("total_cost"),
+        F.when(has_traffic, F.col("leads")).alias("leads_count"),
+        F.when(has_traffic, F.col("purchases")).alias("purchases_count"),
+        F.when(F.col("revenue_rows") > 0, F.col("revenue_sum")).alias("revenue"),
+    )
+
+
 class MartRefresh:
-    """The stored daily campaign mart and its side stores under ``root``."""
+    """The stored daily campaign mart, kept as running totals, and the attribution store under ``root``.
+
+    Every mart measure is a count or a sum, so a batch changes a key's totals
+    by what its affected visitors add (their attribution rows after the batch)
+    and remove (their rows before it), plus its new spend rows. The new totals
+    are one aggregation over the previous totals stacked with those signed
+    rows: the batch never rereads the attribution table for the mart, and the
+    work grows with the batch and the number of keys. Keys left with neither
+    traffic nor spend rows drop out.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         root = root.rstrip("/")
         self.spark = spark
         self.rules = rules
         self.attribution = AttributionStore(spark, f"{root}/attribution", rules)
-        self.spend = AppendLog(spark, f"{root}/spend", SPEND_SCHEMA)
-        self.daily = VersionedTable(spark, f"{root}/mart", DAILY_SCHEMA, MART_KEY)
+        self.totals = VersionedTable(spark, f"{root}/mart", TOTALS_SCHEMA, MART_KEY)
 
     def apply(self, batch: int, rows: Tables) -> bool:
         """Merge one batch of new rows; returns False when the batch was already applied."""
-        if batch in self.daily.committed():
+        if batch in self.totals.committed():
             return False
-        new_spend = stacked_spend(rows.ads)
-        self.spend.append(batch, new_spend)
         moved_from, moved_to = self.attribution.apply(batch, rows.sessions, rows.leads)
-
-        def keys(df: DataFrame, day: str) -> DataFrame:
-            return df.select(F.to_date(day).alias("day"), *CAMPAIGN_KEY)
-
-        changed = (keys(moved_from, "visit_date").unionByName(keys(moved_to, "visit_date"))
-                   .unionByName(keys(new_spend, "campaign_date")).distinct())
-        attr = self.attribution.attribution.read(batch).withColumn("day", F.to_date("visit_date"))
-        traffic = attr.join(changed, self.daily.key_match(attr, changed), "left_semi")
-        spend_rows = self.spend.read(batch).withColumn("day", F.col("campaign_date"))
-        spend_rows = spend_rows.join(changed, self.daily.key_match(spend_rows, changed), "left_semi")
-        recomputed = mart.campaign_daily(traffic.select(*ATTRIBUTION_COLUMNS),
-                                         {"stored": spend_rows.drop("day", "platform")}, self.rules)
-        old_daily = _previous(self.daily, batch)
-        self.daily.write(batch, self.daily.merged(old_daily, changed, recomputed))
+        stacked = (_previous(self.totals, batch)
+                   .unionByName(_traffic_totals(moved_from, -1, self.rules))
+                   .unionByName(_traffic_totals(moved_to, 1, self.rules))
+                   .unionByName(_spend_totals(stacked_spend(rows.ads))))
+        totals = stacked.groupBy("day", *CAMPAIGN_KEY).agg(*[F.sum(c).alias(c) for c in TOTALS])
+        self.totals.write(batch, totals.where((F.col("traffic_rows") > 0) | (F.col("spend_rows") > 0)))
         return True
 
     def current(self) -> DataFrame:
         """The stored mart in its published shape, unordered."""
-        return mart.campaign_daily_mart(self.daily.read())
+        return mart.campaign_daily_mart(daily_from_totals(self.totals.read()))
