@@ -14,7 +14,7 @@ from touchline.streaming.attribution import attribution_store, start_attribution
 from touchline.streaming.traffic import start_traffic_stream, traffic_counts, traffic_table
 
 from .conftest import assert_same, rows_of
-from .edge_rows import edge_tables, ts
+from .edge_rows import d, edge_tables, ts
 
 
 def _fresh(spark, name: str) -> str:
@@ -99,3 +99,31 @@ def test_attribution_store_rerun_is_a_no_op(spark):
     store.apply(0, t.sessions, t.leads)
     assert store.attribution.committed() == versions
     assert_same(rows_of(store.current()), rows_of(touch.last_paid_click(t.sessions, t.leads)))
+
+
+def test_key_that_loses_its_traffic_keeps_its_spend(spark):
+    # Made-up visitor v9: a won lead follows its first click, whose key has spend;
+    # a later click moves v9 to a key without spend and drops that lead.
+    first = edge_tables(
+        spark,
+        sessions=[("v9", ts("2023-06-03", "09:00"), None, "yandex", "cpc", "x")],
+        leads=[("L9", "v9", ts("2023-06-03", "10:00"), 700, "Успешная продажа", 142)],
+        vk_ads=[], ya_ads=[(d("2023-06-03"), "yandex", "cpc", "x", 50, 1)])
+    second = edge_tables(
+        spark, sessions=[("v9", ts("2023-06-04", "09:00"), None, "vk", "cpc", "y")],
+        leads=[], vk_ads=[], ya_ads=[])
+    refresh = MartRefresh(spark, _fresh(spark, "mart"))
+    refresh.apply(1, first)
+    assert [tuple(r) for r in refresh.current().collect()] == [
+        ("2023-06-03", "yandex", "cpc", "x", 1, 50, 1, 1, 700)]
+    refresh.apply(2, second)
+    got = sorted(tuple(r) for r in refresh.current().collect())
+    assert got == [("2023-06-03", "yandex", "cpc", "x", None, 50, None, None, None),
+                   ("2023-06-04", "vk", "cpc", "y", 1, None, 0, 0, None)]
+    everything = edge_tables(
+        spark, sessions=[("v9", ts("2023-06-03", "09:00"), None, "yandex", "cpc", "x"),
+                         ("v9", ts("2023-06-04", "09:00"), None, "vk", "cpc", "y")],
+        leads=[("L9", "v9", ts("2023-06-03", "10:00"), 700, "Успешная продажа", 142)],
+        vk_ads=[], ya_ads=[(d("2023-06-03"), "yandex", "cpc", "x", 50, 1)])
+    assert_same(rows_of(refresh.current()), rows_of(mart.campaign_daily_mart(mart.campaign_daily(
+        touch.last_paid_click(everything.sessions, everything.leads), everything.ads))))
