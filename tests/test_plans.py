@@ -76,3 +76,52 @@ def test_ranked_rows_are_not_shuffled_again_by_partition(spark, sf001, name):
     explained = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().explainString(formatted)
     assert "hashpartitioning(_part" not in explained
     assert "BroadcastHashJoin" in explained
+
+
+_PASS_THROUGH = ("Project", "Filter", "BroadcastExchange", "Exchange", "InputAdapter", "WholeStageCodegen",
+                 "ShuffleQueryStage", "BroadcastQueryStage", "AQEShuffleRead", "ColumnarToRow", "Sort")
+
+
+def _children(node) -> list:
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _physical(df):
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
+def _yields_one_row(node) -> bool:
+    """True when ``node`` is, below row-preserving steps, an aggregate without grouping keys."""
+    name = node.nodeName()
+    if name.endswith("Aggregate"):
+        return node.groupingExpressions().isEmpty()
+    if name.startswith(_PASS_THROUGH) or name.startswith("WholeStageCodegen"):
+        kids = _children(node)
+        return len(kids) == 1 and _yields_one_row(kids[0])
+    return False
+
+
+def _nested_loop_joins(node) -> list:
+    found = [node] if node.nodeName() in ("BroadcastNestedLoopJoin", "CartesianProduct") else []
+    for child in _children(node):
+        found += _nested_loop_joins(child)
+    return found
+
+
+@pytest.mark.parametrize("name", sorted(set(BATCH_JOBS) | {
+    "campaign_daily_mart", "mart_reconciliation", "lead_lag_deciles", "lead_lag_by_channel",
+    "lead_lag_p90", "campaign_unit_costs", "unmatched_spend", "tag_variants"}))
+def test_nested_loop_joins_pair_one_row_frames_only(spark, sf001, name):
+    for join in _nested_loop_joins(_physical(getattr(jobs, name)(spark, sf001))):
+        assert all(_yields_one_row(side) for side in _children(join)), join.toString()
+
+
+def test_the_plan_walker_sees_cross_joins(spark, sf001):
+    joins = _nested_loop_joins(_physical(jobs.funnel_conversion(spark, sf001)))
+    assert joins and all(_yields_one_row(s) for j in joins for s in _children(j))
+    visits = jobs.scan_sessions(spark, sf001).select("visitor_id")
+    pairs = visits.crossJoin(jobs.scan_leads(spark, sf001).select("lead_id"))
+    joins = _nested_loop_joins(_physical(pairs))
+    assert joins and not all(_yields_one_row(s) for j in joins for s in _children(j))
