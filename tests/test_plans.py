@@ -13,7 +13,7 @@ BATCH_JOBS = [
     "campaign_unit_costs", "spend_by_platform", "spend_daily", "visit_total", "visitor_distinct_total",
     "visitor_distinct_total_approx", "channel_traffic", "channel_traffic_weekly", "source_channel_map",
     "attributed_visitors_daily", "source_last_touch_daily", "paid_vs_organic_daily", "ads_organic_daily",
-    "ads_organic_correlation", "lead_total", "funnel_conversion", "lead_lag_p90_approx",
+    "ads_organic_correlation", "lead_total", "funnel_conversion", "channel_funnel", "lead_lag_p90_approx",
     "attribution_coverage", "unattributed_leads", "purchase_reason_variants",
 ]
 

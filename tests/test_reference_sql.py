@@ -39,6 +39,7 @@ CASES = {
     "ads_organic_correlation": (jobs.ads_organic_correlation, traffic.ADS_ORGANIC_CORRELATION_SQL, False),
     "lead_total": (jobs.lead_total, funnel.LEAD_TOTAL_SQL, False),
     "funnel_conversion": (jobs.funnel_conversion, funnel.FUNNEL_CONVERSION_SQL, False),
+    "channel_funnel": (jobs.channel_funnel, funnel.CHANNEL_FUNNEL_SQL, True),
     "lead_lag_deciles": (jobs.lead_lag_deciles, lag.LEAD_LAG_DECILES_SQL, True),
     "lead_lag_decile_bounds": (jobs.lead_lag_decile_bounds, lag.LEAD_LAG_DECILE_BOUNDS_SQL, True),
     "lead_lag_p90": (jobs.lead_lag_p90, lag.LEAD_LAG_P90_SQL, False),

@@ -1,12 +1,13 @@
-"""Funnel tiles: lead totals and conversion percentages (no attribution)."""
+"""Funnel tiles: lead totals and conversion percentages, overall and per channel of the last paid click."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.numbers import rounded_percent
+from touchline.operators.touch import ATTRIBUTED_SQL
 
 
 def lead_total(leads: DataFrame) -> DataFrame:
@@ -34,6 +35,32 @@ def funnel_conversion(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFA
     )
 
 
+def channel_funnel(attributed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The funnel per channel of the last paid click, from attribution rows.
+
+    One row per raw source and medium of the last paid click: ``visitors``
+    (attributed visitors with an id), ``leads`` (those with an attached
+    lead), ``clients`` (whose attached lead is won), ``cr_lead`` = 100 x
+    leads / visitors and ``cr_client`` = 100 x clients / leads, rounded half
+    away from zero to two places and NULL when the divisor is 0. One
+    aggregation with map-side partial counts; unordered.
+    """
+    counts = attributed.groupBy("utm_source", "utm_medium").agg(
+        F.count("visitor_id").alias("visitors"),
+        F.count("lead_id").alias("leads"),
+        F.count_if(F.col("status_id") == rules.won_status).alias("clients"))
+    return counts.select(
+        "utm_source", "utm_medium", "visitors", "leads", "clients",
+        rounded_percent(F.col("leads"), F.col("visitors")).alias("cr_lead"),
+        rounded_percent(F.col("clients"), F.col("leads")).alias("cr_client"),
+    )
+
+
+def channel_funnel_order() -> list[Column]:
+    return [F.col("visitors").desc_nulls_last(), F.col("utm_source").asc_nulls_last(),
+            F.col("utm_medium").asc_nulls_last()]
+
+
 # Reference SQL: number of distinct lead ids.
 LEAD_TOTAL_SQL = "SELECT count(DISTINCT lead_id) AS count_leads FROM leads"
 
@@ -49,3 +76,18 @@ SELECT count_lead, count_clients,
             THEN CAST((CAST(count_clients AS HUGEINT) * 20000 + count_lead) // (2 * count_lead) AS DOUBLE) / 100 END AS cr_l
 FROM l, s
 """
+
+# Reference SQL: funnel per source and medium of the last paid click.
+CHANNEL_FUNNEL_SQL = f"""
+WITH attributed AS ({ATTRIBUTED_SQL}),
+c AS (SELECT utm_source, utm_medium, count(visitor_id) AS visitors, count(lead_id) AS leads,
+             count(*) FILTER (WHERE status_id = 142) AS clients
+      FROM attributed GROUP BY utm_source, utm_medium)
+SELECT utm_source, utm_medium, visitors, leads, clients,
+       CASE WHEN visitors > 0
+            THEN CAST((CAST(leads AS HUGEINT) * 20000 + visitors) // (2 * visitors) AS DOUBLE) / 100 END AS cr_lead,
+       CASE WHEN leads > 0
+            THEN CAST((CAST(clients AS HUGEINT) * 20000 + leads) // (2 * leads) AS DOUBLE) / 100 END AS cr_client
+FROM c
+ORDER BY visitors DESC, utm_source ASC NULLS LAST, utm_medium ASC NULLS LAST
+"""

@@ -249,6 +249,11 @@ def lead_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.lead_total(tables.read_leads(spark, tables_dir))
 
 
+def channel_funnel(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Visit-to-lead and lead-to-client conversion per channel of the last paid click, by visitors."""
+    return funnel.channel_funnel(_attributed(spark, tables_dir, rules), rules).orderBy(*funnel.channel_funnel_order())
+
+
 def funnel_conversion(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = tables.load_tables(spark, tables_dir)
     return funnel.funnel_conversion(t.sessions, t.leads, rules)
