@@ -125,3 +125,10 @@ def test_the_plan_walker_sees_cross_joins(spark, sf001):
     pairs = visits.crossJoin(jobs.scan_leads(spark, sf001).select("lead_id"))
     joins = _nested_loop_joins(_physical(pairs))
     assert joins and not all(_yields_one_row(s) for j in joins for s in _children(j))
+
+
+def test_reason_audit_reads_only_the_columns_it_uses(spark, sf001):
+    plan = plan_of(jobs.purchase_reason_variants(spark, sf001))
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert scans == ["amount:bigint,closing_reason:string,status_id:int"]
+    assert "IsNotNull(closing_reason)" in plan
