@@ -47,17 +47,30 @@ def build_session(master: str | None = None, shuffle_partitions: int = 200,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one under the warehouse is set if none is."""
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
+    """The session's checkpoint folder; one under the SQL warehouse is registered if none is set.
+
+    Executors must all see the folder. On a cluster a warehouse on a local disk
+    is not shared, so falling back to it there raises ``ValueError``.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
+    if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/_touchline_checkpoints"
-        spark.conf.set(_CHECKPOINT_KEY, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        scheme = warehouse.partition(":/")[0] if ":/" in warehouse else _default_scheme(spark)
+        if scheme == "file" and not context.master.startswith("local["):
+            raise ValueError(
+                f"set {_CHECKPOINT_KEY} to a folder that all executors share: "
+                f"the SQL warehouse {warehouse} is on a local disk")
+        folder = f"{warehouse}/_touchline_checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def _default_scheme(spark: SparkSession) -> str:
+    """Scheme of paths written without one (Hadoop's default file system)."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return conf.get("fs.defaultFS", "file:///").partition(":")[0]
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
