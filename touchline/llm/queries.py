@@ -6,10 +6,13 @@ whole texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import hyper_language, simhash_links
+from touchline.llm import (byte_pairs, chunk_dedup, hyper_language, mixture, page_text, simhash_links, site_lines,
+                           vector_links)
 from touchline.llm.frames import in_fold
 
 
@@ -30,3 +33,58 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = hyper_language.learn_profiles(hyper_language.training_rows(docs), "text", "lang")
     found = hyper_language.predict_language(docs, profiles)
     return found.select("doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def vocabulary(tokenizer_dir: str | None = None) -> byte_pairs.Vocabulary:
+    """The multilingual vocabulary in ``tokenizer_dir``, by default the folder TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return byte_pairs.Vocabulary.read(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of every document's ids and of the bytes they decode to."""
+    words = vocabulary()
+    encoded = byte_pairs.encode(spark, read(spark, tables_dir, "documents"), words)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return byte_pairs.decode(spark, encoded, words).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines that their source repeats on more than a tenth of its documents."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return site_lines.drop_boilerplate(docs, "source", "text", dropped_col="n_dropped_lines")
+
+
+#: Shares of the languages in every domain; other languages get a hundredth each.
+LANGUAGE_WEIGHTS = {(mixture.ANY, mixture.ANY): 0.01, (mixture.ANY, "en"): 0.55, (mixture.ANY, "de"): 0.15,
+                    (mixture.ANY, "fr"): 0.15, (mixture.ANY, "es"): 0.15}
+
+
+def mixture_levels() -> list[Column]:
+    """Domain (a source's name without its number), language and source."""
+    return [F.regexp_extract("source", r"^\D*", 0), F.col("lang"), F.col("source")]
+
+
+def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are used in which epoch so that languages and sources have their target weights."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    mixed = mixture.mix(docs, mixture_levels(), LANGUAGE_WEIGHTS, epoch_col="epoch")
+    return mixed.select("doc_id", "lang", "source", "epoch", mixture.count_words(F.col("text")).alias("n_words"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    return page_text.extract(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with each repeated passage kept only where it comes first."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return chunk_dedup.drop_repeats(docs, removed_col="n_removed_chars")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and kept representative of every embedding."""
+    return vector_links.near_duplicates(read(spark, tables_dir, "embeddings"))
