@@ -33,7 +33,7 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
 _MATCH = regex.compile(PATTERN)
 _RUN = regex.compile(r"\p{White_Space}*\P{White_Space}+|\p{White_Space}+")
 #: Runs a task remembers before it starts afresh, and the longest run worth remembering.
-_REMEMBERED, _MEMORABLE = 800_000, 64
+_REMEMBERED, _MEMORABLE = 500_000, 64
 #: Above every rank.
 _NO_PAIR = (1 << 31) - 1
 #: Matches of more bytes than this are merged one by one.

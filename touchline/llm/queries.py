@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (byte_pairs, chunk_dedup, hyper_language, mixture, page_text, simhash_links, site_lines,
-                           vector_links)
+from touchline.llm import (byte_pairs, chunk_dedup, context_mixing, hyper_language, mixture, page_text, quality,
+                           simhash_links, site_lines, vector_links)
 from touchline.llm.frames import in_fold
 
 
@@ -88,3 +88,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, group and kept representative of every embedding."""
     return vector_links.near_duplicates(read(spark, tables_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics and verdict of every document, trusting those labelled as good and not toxic."""
+    docs = read(spark, tables_dir, "documents")
+    trusted = read(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    return quality.judge(docs, quality.ngram_log_ratios(docs, trusted))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of every document; a fifth is held out from learning."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    found = context_mixing.score_texts(spark, docs, docs.where(~in_fold(F.col("doc_id"), 5, 1)))
+    return found.select("doc_id", in_fold(F.col("doc_id"), 5, 1).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score", "bits_per_byte")
