@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from touchline.llm.frames import stored, text_groups
 
 #: Numbers of preceding bytes that the predictors look at.
-ORDERS = (0, 1, 2, 3, 4, 5)
+ORDERS = (1, 2, 3, 4, 5)
 _LONGEST = max(ORDERS)
 #: Counters of all predictors together, and how many of them travel in one row.
 SLOTS, _BLOCK = 1 << 23, 1 << 16
@@ -202,7 +202,7 @@ def _fill_tables(runs: DataFrame) -> np.ndarray:
     return tables.reshape(2, SLOTS)
 
 
-def _learn(runs: DataFrame, model: Model, step: float = 0.02, size: int = 2048) -> Model:
+def _learn(runs: DataFrame, model: Model, step: float = 0.05, size: int = 512) -> Model:
     """Weights and refinement from all runs (key, n)."""
     spark = runs.sparkSession
     shape = model.weights.shape
