@@ -30,6 +30,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -202,13 +203,13 @@ def _fill_tables(runs: DataFrame) -> np.ndarray:
     return tables.reshape(2, SLOTS)
 
 
-def _learn(runs: DataFrame, model: Model, step: float = 0.05, size: int = 512) -> Model:
-    """Weights and refinement from all runs (key, n)."""
-    spark = runs.sparkSession
-    shape = model.weights.shape
+def _learn(runs: DataFrame, tables: Broadcast, step: float = 0.05, size: int = 512) -> Model:
+    """Weights and refinement from all runs (key, n) and the predictors' ``tables``, which are sent once."""
+    model = _start(tables.value)
+    weights, refined, shape = model.weights, model.refined, model.weights.shape
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(shared.value.counts, shared.value.weights.copy(), shared.value.refined)
+        own = Model(tables.value, weights.copy(), refined)
         seen = np.zeros(256)
         for batch in batches:
             keys, n = (c.to_numpy() for c in batch.columns)
@@ -226,7 +227,7 @@ def _learn(runs: DataFrame, model: Model, step: float = 0.05, size: int = 512) -
         yield pa.RecordBatch.from_pydict({"weights": [(own.weights * seen[:, None]).tobytes()], "seen": [seen.tobytes()]})
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = shared.value, np.zeros((2, 256, _STEPS + 1))
+        own, seen = Model(tables.value, weights, refined), np.zeros((2, 256, _STEPS + 1))
         for batch in batches:
             keys, n = (c.to_numpy() for c in batch.columns)
             for so_far, bit, slots in _bits(keys):
@@ -234,14 +235,12 @@ def _learn(runs: DataFrame, model: Model, step: float = 0.05, size: int = 512) -
                 np.add.at(seen, (bit, so_far, np.rint((np.clip(mixed, -8, 8) + 8) * (_STEPS / 16)).astype(int)), n)
         yield pa.RecordBatch.from_pydict({"seen": [seen.tobytes()]})
 
-    shared = spark.sparkContext.broadcast(model)
     total, weight = np.zeros(shape), np.zeros(256)
     for row in runs.mapInArrow(weigh, "weights binary, seen binary").collect():
         total += np.frombuffer(row["weights"]).reshape(shape)
         weight += np.frombuffer(row["seen"])
     known = weight > 0
-    model.weights[known] = total[known] / weight[known][:, None]
-    shared = spark.sparkContext.broadcast(model)
+    weights[known] = total[known] / weight[known][:, None]
     seen = np.zeros((2, 256, _STEPS + 1))
     for row in runs.mapInArrow(observe, "seen binary").collect():
         seen += np.frombuffer(row["seen"]).reshape(seen.shape)
@@ -260,15 +259,18 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, id_co
     """
     counted = stored(count_corpus(training, text_col), "scoring_counts")
     runs = counted.where("NOT is_word").select("key", "n")
-    model = _learn(runs, _start(_fill_tables(runs)))
+    tables = spark.sparkContext.broadcast(_fill_tables(runs))
+    model = _learn(runs, tables)
+    weights, refined = model.weights, model.refined
     words = counted.where("is_word").select("key", "n")
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("n") >= max(2.0, total * FREQUENT)).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((model, frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
     divisor = float(np.log10(total + 0.5 * (different + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, keys, counts = shared.value
+        own = Model(tables.value, weights, refined)
+        keys, counts = shared.value
         memory = np.full(_MEMORY, -1, dtype=np.int64), np.zeros(_MEMORY)
         for batch in batches:
             for start, group in text_groups(batch, 1, chars=1_000_000):
