@@ -81,7 +81,7 @@ def test_approximations_within_bounds(spark, tables_dir):
     n = len(days)
     target = -(-9 * n // 10)
     ranks = [i + 1 for i, v in enumerate(days) if abs(v - p90a.p90_days) < 1e-9]
-    assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+    assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
 @pytest.mark.parametrize("share", [0.0005, 0.003])

@@ -175,26 +175,18 @@ FROM (
 ) WHERE rn = 1
 """
 
-# Reference SQL: paid visits joined to every later lead, ranked once per visitor
-# (visit order first, lead order second), keeping the top row; unordered.
+# Reference SQL: the last paid click first, then the first lead from that moment on; unordered.
 ATTRIBUTED_SQL = f"""
-SELECT visitor_id, visit_date, utm_source, utm_medium, utm_campaign,
-       lead_id, created_at, amount, closing_reason, status_id
-FROM (
-  SELECT s.visitor_id, s.visit_date, s.source AS utm_source, s.medium AS utm_medium,
-         s.campaign AS utm_campaign, l.lead_id, l.created_at, l.amount,
-         l.closing_reason, l.status_id,
-         row_number() OVER (
-           PARTITION BY s.visitor_id
-           ORDER BY s.visit_date DESC NULLS FIRST, s.source ASC NULLS LAST,
-                    s.medium ASC NULLS LAST, s.campaign ASC NULLS LAST,
-                    l.created_at ASC NULLS LAST, l.lead_id ASC NULLS LAST,
-                    l.status_id ASC NULLS LAST, l.amount ASC NULLS LAST,
-                    l.closing_reason ASC NULLS LAST) AS rn
-  FROM sessions s
-  LEFT JOIN leads l ON s.visitor_id = l.visitor_id AND s.visit_date <= l.created_at
-  WHERE s.medium IN {_PAID_IN}
-) WHERE rn = 1
+WITH click AS ({LAST_PAID_TOUCH_SQL}),
+first_lead AS (
+  SELECT click.visitor_id,
+         arg_min(leads, (created_at, lead_id, coalesce(status_id, 2147483647),
+                         coalesce(amount, 9223372036854775807), closing_reason IS NULL, closing_reason)) AS lead
+  FROM leads JOIN click ON leads.visitor_id = click.visitor_id AND created_at >= visit_date
+  GROUP BY click.visitor_id
+)
+SELECT click.*, lead.lead_id, lead.created_at, lead.amount, lead.closing_reason, lead.status_id
+FROM click LEFT JOIN first_lead USING (visitor_id)
 """
 
 # Reference SQL: the attribution report in report order.

@@ -102,6 +102,7 @@ class AttributionStore:
         Returns the attribution rows of the affected visitors before and after
         the batch, for callers that maintain aggregates of attribution.
         """
+        new = self.attribution.is_new(batch)
         self.leads.append(batch, leads.select(*LEADS_SCHEMA.fieldNames()))
         new_clicks = last_paid_touch(sessions, self.rules)
         self.affected.append(batch, new_clicks.select("visitor_id")
@@ -109,7 +110,7 @@ class AttributionStore:
                              .distinct())
         affected = self.affected.part(batch)
 
-        if batch not in self.attribution.committed():
+        if new:
             old_attr = _previous(self.attribution, batch)
             key = self.attribution.key_match
             stored_clicks = old_attr.join(affected, key(old_attr, affected), "left_semi")
@@ -198,8 +199,12 @@ class MartRefresh:
         self.totals = VersionedTable(spark, f"{root}/mart", TOTALS_SCHEMA, MART_KEY)
 
     def apply(self, batch: int, rows: Tables) -> bool:
-        """Merge one batch of new rows; returns False when the batch was already applied."""
-        if batch in self.totals.committed():
+        """Merge one batch of new rows; returns False when the batch was already applied.
+
+        Batches come in ascending order: one below the latest that was never applied raises
+        ``ValueError``.
+        """
+        if not self.totals.is_new(batch):
             return False
         moved_from, moved_to = self.attribution.apply(batch, rows.sessions, rows.leads)
         stacked = (_previous(self.totals, batch)

@@ -18,6 +18,8 @@ _CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": "",
+    # Only this ends a row, so text keeps its own line breaks.
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -39,4 +41,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV report folder back with its declared schema (no inference)."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine="true").csv(path)

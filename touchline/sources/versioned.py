@@ -29,9 +29,9 @@ class VersionedTable:
         self.schema = schema
         self.keys = keys
 
-    def _fs(self):
+    def _fs(self, path: str | None = None):
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        path = jvm.org.apache.hadoop.fs.Path(path or self.root)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
     def committed(self) -> dict[int, str]:
@@ -51,6 +51,36 @@ class VersionedTable:
                 found.setdefault(number, status.getPath().toString())
         return found
 
+    def is_new(self, version: int) -> bool:
+        """Whether ``version`` is still to be written; an older one that was left out can't be any more.
+
+        Each version builds on the one before, so rows that arrive under a lower number than the
+        latest would never be part of the table: that raises ``ValueError``.
+        """
+        versions = self.committed()
+        if version in versions:
+            return False
+        if versions and version < max(versions):
+            raise ValueError(f"batch {version} comes after batch {max(versions)} of {self.root}; "
+                             "give its rows the next free number")
+        return True
+
+    def check_stream(self, checkpoint: str) -> None:
+        """Refuse a stream checkpoint that has not seen every batch in this table.
+
+        A new checkpoint numbers its batches from 0 again, and the table would take them for
+        batches that it already holds.
+        """
+        latest = self.latest_version()
+        if latest is None:
+            return
+        fs, jvm = self._fs(f"{checkpoint.rstrip('/')}/offsets")
+        offsets = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
+        names = [s.getPath().getName() for s in fs.listStatus(offsets)] if fs.exists(offsets) else []
+        if max((int(n) for n in names if n.isdigit()), default=-1) < latest:
+            raise ValueError(f"checkpoint {checkpoint} does not belong to the table {self.root}, "
+                             f"which holds batch {latest}")
+
     def latest_version(self) -> int | None:
         versions = self.committed()
         return max(versions) if versions else None

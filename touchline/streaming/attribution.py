@@ -56,8 +56,10 @@ def start_attribution_stream(spark: SparkSession, sessions_dir: str, leads_dir:
     """Start the stream from Parquet folders of visits and leads.
 
     The attribution table is ``attribution_store(spark, store_root).current()``.
-    With ``available_now`` the query processes what is present and stops.
+    With ``available_now`` the query processes what is present and stops. A
+    store is continued with its own checkpoint only; another one raises ``ValueError``.
     """
+    attribution_store(spark, store_root, rules).attribution.check_stream(checkpoint)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

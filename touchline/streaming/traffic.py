@@ -58,7 +58,10 @@ def traffic_table(spark: SparkSession, table_root: str) -> VersionedTable:
 
 def _merge_batch(table: VersionedTable):
     def merge(updates: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed():
+        if not table.is_new(batch_id):
+            # Replayed after a crash: the table has it, but the stream's counters must still be
+            # computed and committed for the batches to come.
+            updates.write.format("noop").mode("overwrite").save()
             return
         base = table.read()
         table.write(batch_id, table.merged(base, updates.select(*TRAFFIC_KEY), updates))
@@ -68,7 +71,11 @@ def _merge_batch(table: VersionedTable):
 def start_traffic_stream(spark: SparkSession, sessions_dir: str, table_root: str, checkpoint: str,
                          rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the traffic stream over a Parquet folder of visits."""
+    """Start the traffic stream over a Parquet folder of visits.
+
+    A table is continued with its own checkpoint only; another one raises ``ValueError``.
+    """
+    traffic_table(spark, table_root).check_stream(checkpoint)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
