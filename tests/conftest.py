@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("sessions", "leads", "vk_ads", "ya_ads")
+TABLES = ("sessions", "leads", "vk_ads", "ya_ads", "app_visits", "lead_closings")
 
 
 def data_root() -> Path:
@@ -64,7 +64,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return None if math.isnan(value) else float(f"{value:.12g}")
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
     if isinstance(value, dt.timedelta):

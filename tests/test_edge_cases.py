@@ -183,6 +183,8 @@ def test_mismatching_mart_is_not_published(spark, sf0001, monkeypatch):
     with pytest.raises(mart.MartMismatchError):
         jobs.publish_campaign_daily_mart(spark, sf0001, root)
     assert VersionedTable(spark, root, None, []).committed() == {}
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, job: f"{root}/{uuid.uuid4().hex}/{job}")
+    assert jobs.mart_reconciliation(spark, sf0001).first().all_match is False
     monkeypatch.setattr(jobs.mart, "campaign_daily", real)
     row = jobs.publish_campaign_daily_mart(spark, sf0001, root).collect()[0]
     assert row.all_match and list(VersionedTable(spark, root, None, []).committed()) == [0]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from touchline.operators import audit, coverage, funnel, lag, mart, spend, touch, traffic
-from touchline.plans import jobs
+from touchline.operators import audit, coverage, credit, funnel, lag, mart, spend, touch, traffic
+from touchline.plans import jobs, load
 
 from .conftest import assert_same, reference_rows, rows_of
 
@@ -47,6 +47,11 @@ CASES = {
     "attribution_coverage": (jobs.attribution_coverage, coverage.ATTRIBUTION_COVERAGE_SQL, False),
     "unattributed_leads": (jobs.unattributed_leads, coverage.UNATTRIBUTED_LEADS_SQL, False),
     "unmatched_spend": (jobs.unmatched_spend, audit.UNMATCHED_SPEND_SQL, False),
+    "tag_variants_unicode": (jobs.tag_variants_unicode, audit.TAG_VARIANTS_UNICODE_SQL, False),
+    "attribution_input_load": (load.attribution_input_load, load.ATTRIBUTION_INPUT_LOAD_SQL, False),
+    "attribution_model_comparison": (jobs.attribution_model_comparison, credit.ATTRIBUTION_MODEL_COMPARISON_SQL, False),
+    "click_to_close_deciles": (jobs.click_to_close_deciles, lag.CLICK_TO_CLOSE_DECILES_SQL, True),
+    "payback_curve": (jobs.payback_curve, mart.PAYBACK_CURVE_SQL, False),
     "tag_variants": (jobs.tag_variants, audit.TAG_VARIANTS_SQL, False),
     "purchase_reason_variants": (jobs.purchase_reason_variants, audit.PURCHASE_REASON_VARIANTS_SQL, False),
 }

@@ -17,15 +17,15 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from touchline.plans import jobs, refresh
+from touchline.plans import jobs, load, refresh
 from touchline.session import build_session
 from touchline.sources.export import write_csv
 from touchline.sources.tables import load_tables
 
 
 def report_jobs() -> dict:
-    """Every report job of ``touchline.plans.jobs`` taking ``(spark, tables_dir)``."""
-    found = {"dashboard_refresh": refresh.dashboard_refresh}
+    """Every job that takes ``(spark, tables_dir)`` and returns a report."""
+    found = {"dashboard_refresh": refresh.dashboard_refresh, "attribution_input_load": load.attribution_input_load}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
         if fn.__module__ == jobs.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_") \

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
@@ -60,6 +62,33 @@ def tag_variants(sessions: DataFrame, columns: tuple[str, ...] = ("source", "med
             .where(F.col("_spellings") >= 2).drop("_spellings"))
 
 
+# White space of Unicode's White_Space property.
+_WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                "\u2028\u2029\u202f\u205f\u3000")
+
+
+@F.pandas_udf(StringType())
+def _composed(values: pd.Series) -> pd.Series:
+    """Canonically composed text in lower case without white space at its ends."""
+    return values.str.normalize("NFC").str.lower().str.strip(_WHITE_SPACE)
+
+
+def tag_variants_unicode(*visits: DataFrame, columns: tuple[str, ...] = ("source", "medium")) -> DataFrame:
+    """Tags that differ from another only in Unicode composition, case or outer spacing.
+
+    ``visits`` are tables with the tag columns, taken together. One row per ``field`` and raw
+    ``value`` whose ``folded`` form another value shares, with its ``visits``. Composing letters
+    has no built-in function; it runs once per distinct value, after counting.
+    """
+    tags = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in columns]))
+    stacked = reduce(lambda a, b: a.unionByName(b), [v.select(*columns) for v in visits])
+    counts = (stacked.select(tags.alias("tag")).select("tag.*").where("value IS NOT NULL")
+              .groupBy("field", "value").agg(F.count(F.lit(1)).alias("visits")))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("field", "folded"))
+    return (counts.select("field", "value", _composed("value").alias("folded"), "visits")
+            .withColumn("_spellings", spellings).where("_spellings > 1").drop("_spellings"))
+
+
 # Case-insensitive comparison under the Unicode root collation: composed and
 # decomposed letters compare equal.
 REASON_COLLATION = "UNICODE_CI"
@@ -125,6 +154,18 @@ SELECT field, tag, value, visits FROM v
 WHERE (field, tag) IN (SELECT field, tag FROM v GROUP BY field, tag HAVING count(*) >= 2)
 """
 
+# Reference SQL: tags of both visit tables that share a composed, lower-case, trimmed form.
+TAG_VARIANTS_UNICODE_SQL = """
+WITH both_tables AS (SELECT source, medium FROM sessions UNION ALL SELECT source, medium FROM app_visits),
+v AS (
+  SELECT 'source' AS field, source AS value, count(*) AS visits FROM both_tables WHERE source IS NOT NULL GROUP BY source
+  UNION ALL
+  SELECT 'medium' AS field, medium AS value, count(*) AS visits FROM both_tables WHERE medium IS NOT NULL GROUP BY medium
+)
+SELECT field, value, trim(lower(nfc_normalize(value))) AS folded, visits FROM v
+QUALIFY count(*) OVER (PARTITION BY field, folded) > 1
+"""
+
 # Reference SQL: spellings and statuses of closing reasons that fold to the purchase reason
 # (NFC composition and lower case stand in for the case-insensitive Unicode collation).
 PURCHASE_REASON_VARIANTS_SQL = """

@@ -16,6 +16,7 @@ from touchline.operators.rank import global_rank, grouped_rank, tile_of
 from touchline.operators.touch import ATTRIBUTED_SQL
 
 LAG_ORDER = ["days_d", "lead_id", "visit_date"]
+CLOSE_ORDER = ["days_to_close", "lead_id", "visitor_id"]
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -127,6 +128,30 @@ def lead_lag_p90_approx(attributed: DataFrame, rules: Rules = DEFAULT_RULES,
     )
 
 
+def click_to_close_deciles(attributed: DataFrame, closings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Won attributed leads with the time from click to final closing, split into tiles.
+
+    ``closed_at`` is the lead's last closing, unless that was before the lead's creation. Rows
+    without a closing have no ``days_to_close`` and belong to no tile. Unordered; see
+    ``close_order``.
+    """
+    last = closings.groupBy(F.col("lead_id").alias("closed_lead")).agg(F.max("closed_at").alias("last_closed"))
+    won = attributed.where(F.col("status_id") == rules.won_status)
+    closed_at = F.when(F.col("last_closed") >= F.col("created_at"), F.col("last_closed"))
+    rows = won.join(last, F.col("lead_id") == F.col("closed_lead"), "left").select(
+        "visitor_id", "lead_id", "visit_date", closed_at.alias("closed_at"),
+        (closed_at - F.col("visit_date")).alias("days_to_close"),
+        F.coalesce("amount", F.lit(0)).cast("bigint").alias("amount"))
+    ranked = global_rank(rows, CLOSE_ORDER)  # rows without a closing come last
+    closed = ranked.agg(F.count("days_to_close")).first()[0]
+    tile = F.when(F.col("days_to_close").isNotNull(), tile_of(F.col("_rank"), F.lit(closed), rules.lag_tiles))
+    return ranked.select(*rows.columns, tile.alias("group_ntile"))
+
+
+def close_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in CLOSE_ORDER]
+
+
 _LAG_ROWS_SQL = f"""
 WITH attributed AS ({ATTRIBUTED_SQL}),
 lag AS (
@@ -163,6 +188,21 @@ SELECT (SELECT count(*) FROM lag) AS n_leads, p.days_d AS p90_days_d,
 FROM (SELECT 1) one LEFT JOIN pick p ON true
 """
 
+# Reference SQL: won leads with their last closing, tiles over those that have one.
+CLICK_TO_CLOSE_DECILES_SQL = f"""
+WITH won AS (
+  SELECT visitor_id, lead_id, visit_date, coalesce(amount, 0) AS amount,
+         (SELECT max(c.closed_at) FROM lead_closings c
+          WHERE c.lead_id = a.lead_id AND c.closed_at >= a.created_at) AS closed_at
+  FROM ({ATTRIBUTED_SQL}) a WHERE status_id = 142
+)
+SELECT visitor_id, lead_id, visit_date, closed_at, closed_at - visit_date AS days_to_close, amount,
+       CASE WHEN closed_at IS NOT NULL THEN
+         ntile(10) OVER (PARTITION BY closed_at IS NULL ORDER BY closed_at - visit_date, lead_id, visitor_id)
+       END AS group_ntile
+FROM won ORDER BY closed_at - visit_date NULLS LAST, lead_id, visitor_id
+"""
+
 # Reference SQL: lag tiles per source and medium of the last paid click.
 LEAD_LAG_BY_CHANNEL_SQL = f"""
 WITH attributed AS ({ATTRIBUTED_SQL}),

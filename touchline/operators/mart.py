@@ -9,11 +9,11 @@ Leads and revenue are dated by the click, not by the lead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.functions.labels import day_first_label, year_first_label
+from touchline.functions.labels import day_first_label, interval_micros, year_first_label
 from touchline.functions.numbers import fraction, fraction_or_zero
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
 from touchline.operators.touch import ATTRIBUTED_SQL
@@ -131,6 +131,41 @@ def channel_payback_totals(payback: DataFrame) -> DataFrame:
     )
 
 
+def payback_curve(attributed: DataFrame, ads: dict[str, DataFrame], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Revenue of each week's paid clicks by the weeks that passed until the lead, next to their spend.
+
+    A cohort is a payback source and a week of clicks (or of spend). It has a row for
+    ``weeks_after`` 0 and for every later week that brought a lead; ``revenue`` adds up to that
+    week and ``roi`` is NULL when nothing was spent. Clicks are summed up per cohort and week
+    before anything else, so the running sums see a few rows per cohort. Unordered.
+    """
+    def monday(day: Column) -> Column:
+        return F.date_sub(day, F.weekday(day))
+
+    sources = F.col("utm_source").isin(*rules.payback_sources)
+    age = F.floor(interval_micros(F.col("created_at") - F.col("visit_date")) / F.lit(7 * 86_400_000_000))
+    clicks = attributed.where(sources).groupBy(
+        "utm_source", monday(F.to_date("visit_date")).alias("week_start"), age.alias("age")).agg(
+        F.count("visitor_id").alias("visitors"), F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue"))
+    spend = stacked_spend(ads).where(sources).groupBy(
+        "utm_source", monday(F.col("campaign_date")).alias("week_start")).agg(F.sum("daily_spent").alias("cost"))
+    none = F.lit(0).cast("bigint")
+    both = clicks.select("utm_source", "week_start", "age", "visitors", none.alias("cost"), "revenue").union(
+        spend.select("utm_source", "week_start", none, none, "cost", none))
+    week = F.explode(F.array_distinct(F.array(none, F.coalesce("age", none)))).alias("weeks_after")
+    at_start, at_age = F.col("weeks_after") == 0, F.col("weeks_after") == F.coalesce("age", none)
+    weeks = both.select("*", week).groupBy("utm_source", "week_start", "weeks_after").agg(
+        F.sum(F.when(at_start, F.col("visitors")).otherwise(0)).alias("visitors"),
+        F.sum(F.when(at_start, F.col("cost")).otherwise(0)).alias("cost"),
+        F.sum(F.when(at_age, F.col("revenue")).otherwise(0)).alias("revenue"))
+    cohort = Window.partitionBy("utm_source", "week_start")
+    so_far = cohort.orderBy("weeks_after").rowsBetween(Window.unboundedPreceding, 0)
+    summed = weeks.select(
+        "utm_source", "week_start", "weeks_after", F.sum("visitors").over(cohort).alias("visitors"),
+        F.sum("cost").over(cohort).alias("total_cost"), F.sum("revenue").over(so_far).alias("revenue"))
+    return with_roi(summed)
+
+
 def campaign_period_mart(daily: DataFrame) -> DataFrame:
     """Whole-period measures per campaign (source, medium, campaign), unordered."""
     return daily.groupBy(*CAMPAIGN_KEY).agg(*[F.sum(c).alias(c) for c in MEASURES])
@@ -321,3 +356,30 @@ FROM period
 ORDER BY total_cost DESC, utm_source ASC NULLS LAST, utm_medium ASC NULLS LAST,
          utm_campaign ASC NULLS LAST
 """
+
+# Reference SQL: every cohort and lead age, with the revenue of all leads up to that age.
+PAYBACK_CURVE_SQL = f"""
+WITH clicks AS (
+  SELECT utm_source, CAST(date_trunc('week', visit_date) AS DATE) AS week_start, visitor_id, lead_id,
+         coalesce(amount, 0) AS amount, epoch_us(created_at - visit_date) // 604800000000 AS age
+  FROM ({ATTRIBUTED_SQL}) WHERE utm_source IN ('yandex', 'vk')
+),
+spend AS (
+  SELECT utm_source, CAST(date_trunc('week', campaign_date) AS DATE) AS week_start, daily_spent
+  FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) WHERE utm_source IN ('yandex', 'vk')
+),
+points AS (
+  SELECT utm_source, week_start, 0 AS weeks_after FROM clicks UNION SELECT utm_source, week_start, 0 FROM spend
+  UNION SELECT utm_source, week_start, age FROM clicks WHERE lead_id IS NOT NULL
+),
+sums AS (
+  SELECT p.*,
+    (SELECT count(visitor_id) FROM clicks c WHERE c.utm_source = p.utm_source AND c.week_start = p.week_start) AS visitors,
+    (SELECT CAST(coalesce(sum(daily_spent), 0) AS BIGINT) FROM spend s
+     WHERE s.utm_source = p.utm_source AND s.week_start = p.week_start) AS total_cost,
+    (SELECT CAST(coalesce(sum(amount), 0) AS BIGINT) FROM clicks c
+     WHERE c.utm_source = p.utm_source AND c.week_start = p.week_start AND c.age <= p.weeks_after) AS revenue
+  FROM points p
+)
+SELECT *, CASE WHEN total_cost <> 0 THEN (revenue - total_cost) / total_cost::DOUBLE END AS roi FROM sums
+"""

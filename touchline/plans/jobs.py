@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators import audit, coverage, funnel, lag, mart, spend, touch, traffic
+from touchline.operators import audit, coverage, credit, funnel, lag, mart, spend, touch, traffic
 from touchline.session import work_dir
 from touchline.sources import tables
 from touchline.sources.export import read_csv, write_csv
@@ -129,15 +129,11 @@ def channel_payback_totals(spark: SparkSession, tables_dir: str, rules: Rules =
     return mart.channel_payback_totals(mart.channel_payback(_daily(spark, tables_dir, rules), rules))
 
 
-def publish_campaign_daily_mart(spark: SparkSession, tables_dir: str, mart_root: str,
-                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Build the mart, reconcile it, and publish it only when every total agrees.
+def _publish_if_reconciled(spark: SparkSession, tables_dir: str, mart_root: str, rules: Rules) -> DataFrame:
+    """The one-row reconciliation; the mart is published under ``mart_root`` only if all totals agree.
 
     Attribution and the mart are staged first, so the check reads exactly the
-    rows that would be published. On agreement the staged mart becomes the
-    next committed version of the table under ``mart_root``; otherwise
-    ``MartMismatchError`` is raised and nothing is published. Returns the
-    one-row reconciliation.
+    rows that would be published.
     """
     t = tables.load_tables(spark, tables_dir)
     staging = work_dir(spark, "campaign_daily_mart_staging")
@@ -149,17 +145,49 @@ def publish_campaign_daily_mart(spark: SparkSession, tables_dir: str, mart_root:
     staged = spark.read.schema(daily.schema).parquet(f"{staging}/mart")
     check = mart.mart_reconciliation(staged, attributed, t.ads)
     row = check.collect()[0]
+    if row["all_match"]:
+        published = VersionedTable(spark, mart_root, mart.campaign_daily_mart(staged).schema, MART_KEY_COLUMNS)
+        latest = published.latest_version()
+        published.write(0 if latest is None else latest + 1, mart.campaign_daily_mart(staged))
+    return spark.createDataFrame([row], check.schema)
+
+
+def publish_campaign_daily_mart(spark: SparkSession, tables_dir: str, mart_root: str,
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build the mart, reconcile it, and publish it only when every total agrees.
+
+    On agreement the mart becomes the next committed version of the table under
+    ``mart_root``; otherwise ``MartMismatchError`` is raised and nothing is
+    published. Returns the one-row reconciliation.
+    """
+    check = _publish_if_reconciled(spark, tables_dir, mart_root, rules)
+    row = check.collect()[0]
     if not row["all_match"]:
         raise mart.MartMismatchError(f"campaign mart does not reconcile: {row.asDict()}")
-    published = VersionedTable(spark, mart_root, mart.campaign_daily_mart(staged).schema, MART_KEY_COLUMNS)
-    latest = published.latest_version()
-    published.write(0 if latest is None else latest + 1, mart.campaign_daily_mart(staged))
-    return spark.createDataFrame([row], check.schema)
+    return check
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Reconcile and publish the mart into a fresh table folder; returns the check row."""
-    return publish_campaign_daily_mart(spark, tables_dir, work_dir(spark, "campaign_daily_mart"), rules)
+    """The reconciliation row, also when totals differ; only a mart that agrees is published."""
+    return _publish_if_reconciled(spark, tables_dir, work_dir(spark, "campaign_daily_mart"), rules)
+
+
+def payback_curve(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How many weeks after the click each week's advertising has earned back its spend."""
+    t = tables.load_tables(spark, tables_dir)
+    return mart.payback_curve(touch.last_paid_click(t.sessions, t.leads, rules), t.ads, rules)
+
+
+# ----- other attribution models ---------------------------------------------
+
+def attribution_model_comparison(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return credit.attribution_model_comparison(t.sessions, t.leads, rules)
+
+
+def markov_channel_credit(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return credit.markov_channel_credit(t.sessions, t.leads, rules)
 
 
 # ----- spend ---------------------------------------------------------------
@@ -290,6 +318,13 @@ def lead_lag_p90_approx(spark: SparkSession, tables_dir: str, rules: Rules = DEF
     return lag.lead_lag_p90_approx(_attributed(spark, tables_dir, rules), rules)
 
 
+def click_to_close_deciles(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Time from last paid click to the final closing of each won lead, in tiles and in order."""
+    closings = tables.read_table(spark, tables_dir, "lead_closings")
+    deciles = lag.click_to_close_deciles(_attributed(spark, tables_dir, rules), closings, rules)
+    return deciles.orderBy(*lag.close_order())
+
+
 # ----- coverage ------------------------------------------------------------
 
 def attribution_coverage(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -313,5 +348,10 @@ def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.tag_variants(tables.read_sessions(spark, tables_dir))
 
 
+def tag_variants_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.tag_variants_unicode(tables.read_sessions(spark, tables_dir),
+                                      tables.read_table(spark, tables_dir, "app_visits"))
+
+
 def purchase_reason_variants(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return audit.purchase_reason_variants(tables.read_leads(spark, tables_dir), rules)

@@ -1,4 +1,4 @@
-"""Declared schemas and typed readers of the four input tables.
+"""Declared schemas and typed readers of the input tables.
 
 Tables are read with a declared, all-nullable schema (never inferred), so a
 column that changes type upstream fails loudly instead of silently changing
@@ -40,11 +40,26 @@ ADS_SCHEMA = T.StructType([
     T.StructField("ad_id", T.LongType()),
 ])
 
+APP_VISITS_SCHEMA = T.StructType([
+    T.StructField("visitor_id", T.StringType()),
+    T.StructField("visit_date", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("medium", T.StringType()),
+    T.StructField("campaign", T.StringType()),
+])
+
+LEAD_CLOSINGS_SCHEMA = T.StructType([
+    T.StructField("lead_id", T.StringType()),
+    T.StructField("closed_at", T.TimestampNTZType()),
+])
+
 SCHEMAS = {
     "sessions": SESSIONS_SCHEMA,
     "leads": LEADS_SCHEMA,
     "vk_ads": ADS_SCHEMA,
     "ya_ads": ADS_SCHEMA,
+    "app_visits": APP_VISITS_SCHEMA,
+    "lead_closings": LEAD_CLOSINGS_SCHEMA,
 }
 
 # Spend tables by the platform they report; the platform is the table a row
