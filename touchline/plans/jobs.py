@@ -341,7 +341,7 @@ def unattributed_leads(spark: SparkSession, tables_dir: str, rules: Rules = DEFA
 
 def unmatched_spend(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     t = tables.load_tables(spark, tables_dir)
-    return audit.unmatched_spend(touch.last_paid_click(t.sessions, t.leads, rules), t.ads)
+    return audit.unmatched_spend(touch.last_paid_touch(t.sessions, rules), t.ads)
 
 
 def tag_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
