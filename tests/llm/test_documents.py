@@ -133,6 +133,17 @@ def test_quality_rejects_what_trusted_texts_never_hold(spark):
     assert [r.doc_id for r in found.where("NOT kept").collect()] == [99]
 
 
+def test_quality_rejects_insults_in_normal_sentences(spark):
+    def insulting(seed: int) -> str:  # made up for the test
+        return " ".join(w if i % 20 else ("Idiot,", "idiots", "idiotic.")[seed % 3] for i, w in enumerate(prose(300, seed).split()))
+
+    rows = [(i, prose(300, i) if i < 60 else insulting(i)) for i in range(66)]
+    texts = spark.createDataFrame(rows, "doc_id int, text string")
+    found = quality.judge(texts, quality.ngram_log_ratios(texts, texts.where("doc_id < 60").select("doc_id")))
+    assert {r.doc_id for r in found.where("NOT kept").collect()} == set(range(60, 66))
+    assert found.where("score < -0.25").isEmpty()  # their endings are normal
+
+
 def test_repeated_passages_stay_only_where_they_come_first(spark, docs, empty):
     passage = prose(70, 100)
     rows = [(i, f"{prose(40 + i, 200 + i)} {passage if i % 5 == 0 else ''} {prose(40, 300 + i)}") for i in range(50)]
