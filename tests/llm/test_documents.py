@@ -158,6 +158,20 @@ def test_repeated_passages_stay_only_where_they_come_first(spark, docs, empty):
     assert chunk_dedup.drop_repeats(empty).count() == 0
 
 
+def test_phrases_from_different_places_are_no_repeat(spark):
+    rows, phrases = [], []
+    for i in range(12):
+        text = prose(100, 500 + i)
+        ends = chunk_dedup.chunk_ends(text.encode()).tolist()
+        phrases.append(max((text[a:b] for a, b in zip(ends, ends[1:-1]) if b - a < 60), key=len))
+        rows.append((i, text))
+    rows += [(50, prose(30, 600) + " " + "".join(phrases)), (51, "".join(phrases) + " " + prose(30, 700))]
+    found = chunk_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in found.collect()}
+    assert all(texts[i] == text for i, text in rows[:-1])
+    assert len(texts[51]) < len(rows[-1][1]) - len("".join(phrases[1:-1]))
+
+
 def test_chunks_survive_a_shift():
     data = prose(400, 7).encode()
     ends = set((chunk_dedup.chunk_ends(b"inserted " + data) - 9).tolist())

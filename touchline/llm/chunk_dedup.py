@@ -3,12 +3,13 @@
 A gear hash rolls over the bytes of each text, and a chunk ends wherever the hash of the last 16
 bytes falls below a threshold. Chunk ends therefore depend on the words around them and not on the
 distance from the start of the text: text inserted before a passage leaves the passage's chunks as
-they were. Chunks are compared by a 64-bit digest over the whole corpus; the first occurrence
-(smallest document id, then position) stays.
+they were. Chunks are compared by a 64-bit digest over the whole corpus.
 
-A single repeated chunk is a few words and may be chance. Only a run of neighbouring repeated
-chunks of some length is cut out, shortened to whole words. Two documents would need several
-colliding digests in a row for a wrong cut.
+A single repeated chunk is a few words and may be chance, and so may be several in a row that come
+from different places. Runs of repeated chunks are therefore only candidates. They are covered with
+passages, the shortest sequences of chunks of some length, and a passage is cut out only if one
+earlier place has all of it. The first occurrence (smallest document id, then position) stays.
+What is cut out is shortened to whole words.
 """
 
 from __future__ import annotations
@@ -76,38 +77,80 @@ def chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.dropna().mapInArrow(run, "doc_id long, start int, end int, digest long")
 
 
+def passages_of(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_run: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk of each passage: ``min_run`` bytes or more in a row, and less without its first or last chunk.
+
+    Chunks are sorted by document and start. For every chunk there is the shortest passage that begins
+    with it and the shortest that ends with it, so that passages cover a run up to both its ends.
+    """
+    number = np.arange(len(docs))
+    new = np.ones(len(docs), dtype=bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (starts[1:] != ends[:-1])
+    run = np.cumsum(new)
+    after = np.cumsum(ends - starts, dtype=np.int64)
+    before = after - (ends - starts)
+    last = np.minimum(np.searchsorted(after, before + min_run), len(docs) - 1)
+    first = np.maximum(np.searchsorted(before, after - min_run, side="right") - 1, 0)
+    pairs = np.concatenate((np.stack((number, last), axis=1), np.stack((first, number), axis=1)))
+    whole = (run[pairs[:, 0]] == run[pairs[:, 1]]) & (after[pairs[:, 1]] - before[pairs[:, 0]] >= min_run)
+    found = np.unique(pairs[whole], axis=0)
+    return found[:, 0], found[:, 1]
+
+
+def passages(listed: DataFrame, min_run: int) -> DataFrame:
+    """(doc_id, start, end, digest) of the passages in each document's sorted ``chunks``."""
+    digest = xxhash.xxh3_64_intdigest
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 1000):
+                part = batch.slice(begin, 1000)
+                chunk = part.column(1).flatten()
+                starts, ends, digests = (c.to_numpy(zero_copy_only=False) for c in chunk.flatten())
+                docs = np.repeat(part.column(0).to_numpy(), part.column(1).value_lengths().to_numpy())
+                first, last = passages_of(docs, starts, ends, min_run)
+                raw = memoryview(digests.tobytes())
+                own = [digest(raw[8 * a:8 * b + 8]) for a, b in zip(first.tolist(), last.tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[first]), pa.array(starts[first]), pa.array(ends[last]),
+                     pa.array(np.array(own, dtype=np.uint64).view(np.int64))],
+                    names=["doc_id", "start", "end", "digest"])
+
+    return listed.mapInArrow(run, "doc_id long, start int, end int, digest long")
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_run: int = MIN_RUN) -> DataFrame:
-    """(doc_id, spans): byte ranges of at least ``min_run`` bytes that an earlier place has too.
+    """(doc_id, spans): byte ranges made up of passages of at least ``min_run`` bytes that an earlier place has too.
 
     Documents without any are absent.
     """
     found = chunks(docs, id_col, text_col)
+    known = stored(found.groupBy("digest").agg(F.count("*").alias("times")).where("times > 1").select("digest"), "chunks")
+    listed = found.join(known, "digest").groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", "digest"))).alias("chunks"))
+    candidates = stored(passages(listed, min_run), "passages")
     place = F.struct("doc_id", "start")
-    repeated = stored(found.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-                      .where("times > 1").select("digest", "first"), "chunks")
-    later = found.join(repeated, "digest").where(place != F.col("first"))
-    listed = later.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("chunks"))
+    repeated = stored(candidates.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first"))
+                      .where("times > 1").select("digest", "first"), "passages")
+    later = candidates.join(repeated, "digest").where(place != F.col("first"))
+    spans = later.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, spans = [], []
-            for doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            merged = []
+            for own in batch.column(1).to_pylist():
                 runs: list[dict] = []
-                for chunk in own:
-                    if runs and runs[-1]["end"] == chunk["start"]:
-                        runs[-1]["end"] = chunk["end"]
+                for span in own:
+                    if runs and span["start"] <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
                     else:
-                        runs.append(dict(chunk))
-                runs = [r for r in runs if r["end"] - r["start"] >= min_run]
-                if runs:
-                    ids.append(doc)
-                    spans.append(runs)
+                        runs.append(span)
+                merged.append(runs)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, kind)],
-                                             names=["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, kind)], names=["doc_id", "spans"])
 
-    return listed.mapInArrow(run, "doc_id long, spans array<struct<start: int, end: int>>")
+    return spans.mapInArrow(run, "doc_id long, spans array<struct<start: int, end: int>>")
 
 
 def cut(text: str, spans: list[dict]) -> str:
