@@ -74,6 +74,13 @@ def test_fingerprints_and_groups_equal_a_comparison_of_all_pairs(docs, empty):
     assert simhash_links.one_of_each(docs).columns == docs.columns
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d, e = (prose(80, 900 + i) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (None, d), (9, e), (9, e)]
+    found = simhash_links.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter([(None, a), (None, b), (7, c), (7, d), (9, e)])
+
+
 @pytest.mark.parametrize("crowded", [2, 256])
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_close_links_join_the_right_groups(spark, crowded, radius):

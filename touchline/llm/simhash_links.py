@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.components import components
-from touchline.llm.frames import stored, text_groups
+from touchline.llm.frames import fresh_name, stored, text_groups
 
 #: Groups of segments in which the vectors of a close pair agree at least.
 AGREEING = 3
@@ -61,16 +61,23 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint long) of every row."""
+def _text_key(docs: DataFrame, text_col: str) -> Column:
+    return F.xxhash64(docs[text_col].cast("string"))
+
+
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = 3,
+                 text_key: bool = False) -> DataFrame:
+    """(doc_id, fingerprint long) of every row, and with ``text_key`` a hash of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t, shingle_words) for _, group in text_groups(batch, 1) for t in group]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "fingerprint"])
+                [batch.column(0), pa.array(prints, pa.int64()), *batch.columns[2:]],
+                names=["doc_id", "fingerprint", *batch.schema.names[2:]])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"),
+                       *([_text_key(docs, text_col).alias("text_key")] if text_key else []))
+    return rows.mapInArrow(run, "doc_id long, fingerprint long" + (", text_key long" if text_key else ""))
 
 
 def _signed(bits: int) -> int:
@@ -145,6 +152,13 @@ def close_links(prints: DataFrame, radius: int = 2, crowded: int = CROWDED) -> D
             .union(_through_middles(members, radius)))
 
 
+def _with_component(merged: DataFrame, radius: int, crowded: int) -> DataFrame:
+    """``merged``, which has each fingerprint once as ``bits``, with the ``component`` it belongs to."""
+    groups = components(close_links(merged.select("bits"), radius, crowded), "a", "b")
+    return merged.join(groups, merged.bits == groups.node, "left").select(
+        *merged.columns, F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, radius: int = 2, crowded: int = CROWDED) -> DataFrame:
     """One row per document: doc_id, fingerprint (long), component_id.
@@ -157,9 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = stored(fingerprints(docs, id_col, text_col, shingle_words), "simhash_prints")
     merged = stored(rows.groupBy(F.col("fingerprint").alias("bits")).agg(F.min("doc_id").alias("smallest")),
                     "simhash_prints")
-    groups = components(close_links(merged.select("bits"), radius, crowded), "a", "b")
-    linked = merged.join(groups, merged.bits == groups.node, "left").select(
-        "bits", "smallest", F.coalesce("component", "bits").alias("component"))
+    linked = _with_component(merged, radius, crowded)
     least = linked.groupBy("component").agg(F.min("smallest").alias("component_id"))
     found = linked.join(least, "component").select(F.col("bits").alias("fingerprint"), "component_id")
     return rows.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -169,10 +181,16 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Rows that share an id count as one document. Rows without an id are kept only in groups
-    that have no other (one row for all of them).
+    Among rows that share this id, or have none, a hash of the text decides; rows without an id are
+    kept only in groups that have no other. Rows of different groups never stand for each other,
+    whatever their ids.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    match = docs[id_col].cast("long").eqNullSafe(kept.doc_id)
-    return docs.join(kept, match, "left_semi").dropDuplicates([id_col])
+    rows = stored(fingerprints(docs, id_col, text_col, shingle_words, text_key=True), "simhash_prints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_key")
+    merged = stored(rows.groupBy(F.col("fingerprint").alias("bits")).agg(F.min(place).alias("first")), "simhash_prints")
+    kept = _with_component(merged, radius, CROWDED).groupBy("component").agg(F.min("first").alias("first")).select(
+        "first.doc_id", "first.text_key")
+    key = fresh_name("text_key", docs)
+    keyed = docs.withColumn(key, _text_key(docs, text_col))
+    match = keyed[id_col].cast("long").eqNullSafe(kept.doc_id) & (keyed[key] == kept.text_key)
+    return keyed.join(kept, match, "left_semi").dropDuplicates([id_col, key]).drop(key)
