@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import (byte_pairs, chunk_dedup, context_mixing, hyper_language, mixture, page_text, quality,
-                           simhash_links, site_lines, vector_links)
-from touchline.llm.frames import in_fold
+from touchline.llm import (byte_pairs, chunk_dedup, context_mixing, filter_audit, hyper_language, mixture, packing,
+                           page_text, quality, simhash_links, site_lines, token_alignment, vector_links)
+from touchline.llm.frames import in_fold, stored
+from touchline.llm.tokens import ByteTokens, PieceTokens
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,3 +104,44 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = context_mixing.score_texts(spark, docs, docs.where(~in_fold(F.col("doc_id"), 5, 1)))
     return found.select("doc_id", in_fold(F.col("doc_id"), 5, 1).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes at each step, in every order and language.
+
+    A: few words, B: repeated words, C: capitals, D: symbols, E: the text of an earlier document.
+    """
+    counts = filter_audit.mask_counts(read(spark, tables_dir, "documents"), filter_audit.text_failures(F.coalesce("text", F.lit(""))),
+                                      read(spark, tables_dir, "labels"))
+    return filter_audit.audit(counts, "ABCDE")
+
+
+def _tokenizer(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+#: The id that ends each document in packed sequences.
+END_ID = 1
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, each with a checksum of its ids."""
+    words = ByteTokens.read(_tokenizer("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(spark, read(spark, tables_dir, "documents"), words, END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document: shared groups, links and a digest of them."""
+    first = ByteTokens.read(_tokenizer("byte_bpe_50k.tiktoken"))
+    second = PieceTokens.read(_tokenizer("piece_bpe_32k.model"))
+    tokens = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+    groups = F.arrow_udf(token_alignment.notation, "string")(*tokens)
+    aligned = token_alignment.align(spark, read(spark, tables_dir, "documents"), first, second).withColumn("groups", groups)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(aligned.select(
+        "row", "doc_id", *tokens, *[F.size(c).cast("long").alias(n) for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))],
+        digest.alias("groups_sha256")), "alignment")
+    counts = token_alignment.link_counts(spark, aligned, first, second)
+    return token_alignment.score_links(spark, aligned, counts, first, second).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
