@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from touchline.operators import touch
+from touchline.operators.skew import hot_keys
 from touchline.plans import jobs
+from touchline.sources.tables import load_tables
 
 BATCH_JOBS = [
     "last_paid_touch", "campaign_period_mart", "channel_payback", "channel_payback_totals",
@@ -132,3 +135,11 @@ def test_reason_audit_reads_only_the_columns_it_uses(spark, sf001):
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert scans == ["amount:bigint,closing_reason:string,status_id:int"]
     assert "IsNotNull(closing_reason)" in plan
+
+
+def test_visits_are_scanned_once_with_hot_visitors(spark, sf001):
+    t = load_tables(spark, sf001)
+    share = 0.0005
+    assert hot_keys(t.leads, "visitor_id", share)
+    plan = plan_of(touch.last_paid_click(t.sessions, t.leads, hot_share=share))
+    assert plan.count("/sessions.parquet") == 1

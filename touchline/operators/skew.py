@@ -7,7 +7,8 @@ pre-aggregated count; there are at most ``1 / share`` of them, so their rows
 of the one-row-per-key side form a table whose size is bounded by a constant
 and can be broadcast. Hot rows are then joined map-side, where they also get
 partially aggregated before any shuffle, while all other keys take the
-ordinary shuffle join.
+ordinary shuffle join. Where the one-row-per-key side is costly to compute twice, ``hot_shares``
+gives the number of parts to spread a key's rows over instead.
 
 All rows of a key meet in one shuffle partition, so whether a key is hot
 depends on the partition count: ``session_hot_share`` calls a key hot once it
@@ -33,10 +34,10 @@ def session_hot_share(spark: SparkSession) -> float:
     return min(HOT_KEY_SHARE, HOT_KEY_PARTITIONS / partitions)
 
 
-def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+def hot_shares(df: DataFrame, key: str, share: float | None = None) -> dict:
     """Non-NULL values of ``key`` holding more than ``share`` of ``df``'s rows (at most 1/share).
 
-    ``share`` defaults to ``session_hot_share``.
+    Each comes with the number of shares it holds, rounded up. ``share`` defaults to ``session_hot_share``.
     """
     share = share if share is not None else session_hot_share(df.sparkSession)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
@@ -45,7 +46,13 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     hot = counts.crossJoin(total).where(F.col("_rows") > F.col("_total") * share)
     # Each hot key holds more than share of the rows, so fewer than 1/share keys
     # qualify: the limit never drops one, it only states the bound of the collect.
-    return [r[key] for r in hot.select(key).limit(int(1 / share) + 1).collect()]
+    shares = F.ceil(F.col("_rows") / (F.col("_total") * share)).cast("int")
+    return {r[0]: r[1] for r in hot.select(key, shares).limit(int(1 / share) + 1).collect()}
+
+
+def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
+    """The keys of ``hot_shares``."""
+    return list(hot_shares(df, key, share))
 
 
 def is_hot(key: Column, hot: list) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
-from touchline.operators.skew import hot_keys, is_hot
+from touchline.operators.skew import hot_shares
 
 TOUCH_COLUMNS = ["visitor_id", "visit_date", "utm_source", "utm_medium", "utm_campaign"]
 LEAD_COLUMNS = ["lead_id", "created_at", "amount", "closing_reason", "status_id"]
@@ -92,34 +92,37 @@ def lead_candidates(touch: DataFrame, leads: DataFrame, hot_share: float | None
     ``leads_before_click`` (lead rows, repeats included, of the same non-NULL
     visitor id at/after and before the click).
 
-    Visitors holding more than ``hot_share`` of all leads (at most
-    1/``hot_share`` of them; by default the session's share, see
-    ``touchline.operators.skew``) join their touch row by broadcast and are
-    partially aggregated before the shuffle; all other visitors use the
-    shuffle join, aggregated on the join's own partitioning.
+    Visitors holding more than ``hot_share`` of all leads (by default the session's share, see
+    ``touchline.operators.skew``) are salted: their leads are dealt to several parts, each of which
+    meets a copy of the touch row and gives one candidate, and the best of these is taken. There are
+    at most 2/``hot_share`` such copies. Visits are read and ranked once either way.
     """
     lead_rows = leads.where(F.col("visitor_id").isNotNull()).select(
         F.col("visitor_id").alias("_lead_visitor"), *LEAD_COLUMNS
     )
-    hot = hot_keys(lead_rows, "_lead_visitor", hot_share)
-    cold_touch = touch.where(~is_hot(F.col("visitor_id"), hot))
-    cold_leads = lead_rows.where(~is_hot(F.col("_lead_visitor"), hot))
-    cold = _candidates(cold_touch.join(
-        cold_leads, cold_touch["visitor_id"] == cold_leads["_lead_visitor"], "left"))
+    hot = hot_shares(lead_rows, "_lead_visitor", hot_share)
     if not hot:
-        return cold
-    hot_touch = touch.where(is_hot(F.col("visitor_id"), hot))
-    hot_leads = lead_rows.where(is_hot(F.col("_lead_visitor"), hot))
-    hot_part = _candidates(hot_leads.join(
-        F.broadcast(hot_touch), hot_touch["visitor_id"] == hot_leads["_lead_visitor"], "inner"))
-    return cold.unionByName(hot_part)
-
-
-def _candidates(joined: DataFrame) -> DataFrame:
+        joined = touch.join(lead_rows, touch["visitor_id"] == lead_rows["_lead_visitor"], "left")
+        return _candidates(joined, ["visitor_id"])
+    parts = F.broadcast(touch.sparkSession.createDataFrame(list(hot.items()), "_hot_visitor string, _parts int"))
+    parts_of = F.coalesce(F.col("_parts"), F.lit(1))
+    spread = touch.join(parts, touch["visitor_id"] == parts["_hot_visitor"], "left").select(
+        *touch.columns, F.explode(F.sequence(F.lit(0), parts_of - 1)).alias("_part"))
+    dealt = lead_rows.join(parts, lead_rows["_lead_visitor"] == parts["_hot_visitor"], "left").select(
+        *lead_rows.columns, F.pmod(F.xxhash64(*LEAD_COLUMNS), parts_of).cast("int").alias("_lead_part"))
+    joined = spread.join(dealt, (spread["visitor_id"] == dealt["_lead_visitor"])
+                         & (spread["_part"] == dealt["_lead_part"]), "left")
+    by_part = _candidates(joined, ["visitor_id", "_part"])
+    return by_part.groupBy("visitor_id").agg(
+        *[F.first(c).alias(c) for c in TOUCH_COLUMNS[1:]], F.min("_lead").alias("_lead"),
+        *[F.sum(c).alias(c) for c in ("leads_after_click", "leads_before_click")])
+
+
+def _candidates(joined: DataFrame, by: list[str]) -> DataFrame:
     at_or_after = F.col("created_at") >= F.col("visit_date")
-    # Grouping on the visitor alone lets the aggregate reuse the join's sort
+    # Grouping on the join's keys alone lets the aggregate reuse its sort
     # order; the touch columns are constant within a visitor.
-    return joined.groupBy("visitor_id").agg(
+    return joined.groupBy(*by).agg(
         *[F.first(c).alias(c) for c in TOUCH_COLUMNS[1:]],
         F.min(F.when(at_or_after, lead_choice_key())).alias("_lead"),
         F.count_if(at_or_after).alias("leads_after_click"),
