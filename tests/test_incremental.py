@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.operators import mart, touch
 from touchline.plans.upsert import AttributionStore, MartRefresh
 from touchline.session import checkpoint_dir
+from touchline.sources import batches
 from touchline.sources.tables import Tables
 from touchline.streaming.attribution import attribution_store, start_attribution_stream
 from touchline.streaming.traffic import start_traffic_stream, traffic_counts, traffic_table
@@ -41,7 +42,7 @@ def test_attribution_stream_survives_restart(spark):
             wave.sessions.write.mode("append").parquet(f"{root}/in/sessions")
             wave.leads.write.mode("append").parquet(f"{root}/in/leads")
         start_attribution_stream(spark, f"{root}/in/sessions", f"{root}/in/leads",
-                                 f"{root}/store", f"{root}/checkpoint").awaitTermination()
+                                 f"{root}/store").awaitTermination()
     expected = touch.last_paid_click(t.sessions, t.leads)
     assert_same(rows_of(attribution_store(spark, f"{root}/store").current()), rows_of(expected))
 
@@ -53,8 +54,7 @@ def test_traffic_stream_counts_late_rows_once(spark):
     for wave in (first, second, None):
         if wave is not None:
             wave.sessions.write.mode("append").parquet(f"{root}/in/sessions")
-        start_traffic_stream(spark, f"{root}/in/sessions", f"{root}/table",
-                             f"{root}/checkpoint").awaitTermination()
+        start_traffic_stream(spark, f"{root}/in/sessions", f"{root}/table").awaitTermination()
     assert_same(rows_of(traffic_table(spark, f"{root}/table").read()),
                 rows_of(traffic_counts(t.sessions)))
 
@@ -95,12 +95,39 @@ def test_attribution_store_rerun_is_a_no_op(spark):
     t = edge_tables(spark)
     store = AttributionStore(spark, _fresh(spark, "store"))
     store.apply(0, t.sessions, t.leads)
-    versions = store.attribution.committed()
+    files = sorted(store.attribution.rows().inputFiles())
     store.apply(0, t.sessions, t.leads)
-    assert store.attribution.committed() == versions
+    assert sorted(store.attribution.rows().inputFiles()) == files
     assert_same(rows_of(store.current()), rows_of(touch.last_paid_click(t.sessions, t.leads)))
 
 
+def test_a_batch_writes_only_its_own_visitors(spark):
+    t = edge_tables(spark)
+    store = AttributionStore(spark, _fresh(spark, "store"))
+    store.apply(0, t.sessions, t.leads)
+    later = edge_tables(spark, sessions=[("v1", ts("2030-01-01", "09:00"), None, "vk", "cpc", "late")],
+                        leads=[("L77", "v2", ts("2030-01-01", "10:00"), 5, None, 1)], vk_ads=[], ya_ads=[])
+    before, after = store.apply(1, later.sessions, later.leads)
+    written = store.attribution.batch(1).collect()
+    assert {r.visitor_id for r in written} <= {"v1", "v2"} and len(written) == after.count() >= before.count()
+    assert_same(rows_of(store.current()), rows_of(touch.last_paid_click(
+        t.sessions.union(later.sessions), t.leads.union(later.leads))))
+
+
+def test_whole_states_stand_for_the_batches_before_them(spark, monkeypatch):
+    monkeypatch.setattr(batches, "WHOLE_EVERY", 2)
+    t = edge_tables(spark)
+    cuts = ["2023-06-04", "2023-06-02"]
+    refresh, left = MartRefresh(spark, _fresh(spark, "mart")), t
+    for number, cut in enumerate(cuts, 1):
+        late, left = _halves(left, cut)
+        refresh.apply(number, late)
+    refresh.apply(3, left)
+    assert {r[batches.BATCH] for r in refresh.changes.rows().collect()} <= {2, 3}
+    assert_same(rows_of(refresh.current()), rows_of(mart.campaign_daily_mart(mart.campaign_daily(
+        touch.last_paid_click(t.sessions, t.leads), t.ads))))
+
+
 def test_key_that_loses_its_traffic_keeps_its_spend(spark):
     # Made-up visitor v9: a won lead follows its first click, whose key has spend;
     # a later click moves v9 to a key without spend and drops that lead.

@@ -80,22 +80,20 @@ def test_a_late_batch_number_is_refused(spark, folder, tmp_path):
         refresh.apply(1, tables)
 
 
-def test_traffic_stream_restarts_after_a_crash_and_refuses_another_checkpoint(spark, folder, tmp_path):
-    visits, table, checkpoint = (str(tmp_path / x) for x in ("visits", "table", "checkpoint"))
+def test_traffic_stream_restarts_after_a_crash(spark, folder, tmp_path):
+    visits, store = str(tmp_path / "visits"), str(tmp_path / "store")
 
-    def arrive_and_run(own: str) -> int:
+    def arrive_and_run(root: str) -> int:
         spark.createDataFrame(VISITS, SESSIONS_SCHEMA).coalesce(1).write.mode("append").parquet(visits)
-        start_traffic_stream(spark, visits, table, own).awaitTermination()
-        return sum(r.count_visitor for r in traffic_table(spark, table).read().collect())
+        start_traffic_stream(spark, visits, root).awaitTermination()
+        return sum(r.count_visitor for r in traffic_table(spark, root).read().collect())
 
-    assert [arrive_and_run(checkpoint), arrive_and_run(checkpoint)] == [2, 4]
+    assert [arrive_and_run(store), arrive_and_run(store)] == [2, 4]
     # A crash after the table was written and before the stream noted the batch as done.
     crashed = str(tmp_path / "crashed")
-    shutil.copytree(checkpoint, crashed, ignore=lambda at, names:
+    shutil.copytree(store, crashed, ignore=lambda at, names:
                     ["1", ".1.crc"] if Path(at).name == "commits" else [])
     assert arrive_and_run(crashed) == 6
-    with pytest.raises(ValueError, match="does not belong"):
-        arrive_and_run(str(tmp_path / "new"))
 
 
 def test_jobs_run_without_a_checkpoint_setting(folder, tmp_path):

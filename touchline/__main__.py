@@ -3,13 +3,13 @@
     spark-submit --py-files touchline.zip -m touchline report campaign_daily_mart \\
         --tables s3://bucket/marketing --out s3://bucket/reports/mart --format parquet
 
-    python -m touchline stream-attribution --sessions DIR --leads DIR --store DIR --checkpoint DIR
-    python -m touchline stream-traffic --sessions DIR --table DIR --checkpoint DIR
+    python -m touchline stream-attribution --sessions DIR --leads DIR --store DIR
+    python -m touchline stream-traffic --sessions DIR --table DIR
     python -m touchline refresh-mart --batch 7 --tables DIR_OF_NEW_ROWS --store DIR
 
 ``report`` writes the report to a new folder (``--out`` must not exist).
 The streams run until stopped unless ``--once`` is given, which processes what
-is present and exits; restarting with the same checkpoint resumes.
+is present and exits; restarting on the same store resumes.
 """
 
 from __future__ import annotations
@@ -49,13 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     sa.add_argument("--sessions", required=True)
     sa.add_argument("--leads", required=True)
     sa.add_argument("--store", required=True)
-    sa.add_argument("--checkpoint", required=True)
     sa.add_argument("--once", action="store_true")
 
     st = sub.add_parser("stream-traffic", help="keep the daily channel traffic table current")
     st.add_argument("--sessions", required=True)
     st.add_argument("--table", required=True)
-    st.add_argument("--checkpoint", required=True)
     st.add_argument("--once", action="store_true")
 
     rm = sub.add_parser("refresh-mart", help="merge one batch of new rows into the stored mart")
@@ -74,12 +72,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stream-attribution":
         from touchline.streaming.attribution import start_attribution_stream
 
-        start_attribution_stream(spark, args.sessions, args.leads, args.store, args.checkpoint,
+        start_attribution_stream(spark, args.sessions, args.leads, args.store,
                                  available_now=args.once).awaitTermination()
     elif args.command == "stream-traffic":
         from touchline.streaming.traffic import start_traffic_stream
 
-        start_traffic_stream(spark, args.sessions, args.table, args.checkpoint,
+        start_traffic_stream(spark, args.sessions, args.table,
                              available_now=args.once).awaitTermination()
     else:
         from touchline.plans.upsert import MartRefresh

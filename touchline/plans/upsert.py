@@ -1,31 +1,20 @@
 """Incremental attribution and campaign mart, refreshed from batches of new rows.
 
-A full rebuild rereads every visit for every load. The incremental stores
-touch only what a batch can change:
-
-* each visitor's last paid click is kept in the attribution rows. A new
-  batch can only replace it with a later (or better-tied) click, so the new
-  best click of an affected visitor is the best of its stored click and the
-  batch's clicks; visits are never reread, and no separate click table is
-  rewritten per batch.
-* ``leads``: an append-only log, because the attached lead depends on the
-  click time, which can still move.
-* ``attribution``: one row per visitor, as the attribution report.
-* ``affected``: the visitors of each batch (new paid clicks or new leads),
-  written once so that every step of the batch reads them instead of
-  recomputing the batch's last clicks.
-* ``mart``: running totals per mart key (``MartRefresh`` only); see ``MartRefresh``.
-
-For batch ``n``, affected visitors are those with new paid clicks or new
-leads; their attribution is recomputed from their stored click and their
-leads. The mart totals then lose the affected visitors' old attribution rows,
-gain their new ones and the batch's spend rows; keys left with neither
-traffic nor spend disappear.
-
-Every store writes version ``n``; the last store written marks the batch as
-done, so re-applying a finished batch is a no-op, and re-applying an
-interrupted one recomputes from the versions before ``n`` and yields the same
-rows (each step is a pure function of the previous versions and the batch).
+A full rebuild rereads every visit for every load. The incremental stores read and write what a
+batch can change:
+
+* ``attribution``: a row per visitor, as the attribution report, with the visitor's last paid click.
+  A new batch can only replace that click with a later (or better-tied) one, so the new best click
+  is the best of the stored one and the batch's; visits are never reread. A batch writes the rows of
+  its own visitors only: those with new paid clicks or new leads.
+* ``leads``: all leads so far, because the attached lead depends on the click time, which can
+  still move. A batch reads those of its own visitors.
+* ``affected``: the visitors of each batch, written once so that every step of the batch reads them.
+* ``mart``: what each batch adds to the running totals of its mart keys (``MartRefresh`` only).
+
+Every step of batch ``n`` is a function of the batches before ``n`` and the batch's rows, and
+replaces what an earlier, interrupted run of the batch wrote. A log of finished batches makes
+applying one again a no-op.
 """
 
 from __future__ import annotations
@@ -38,8 +27,8 @@ from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators import mart
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
 from touchline.operators.touch import attach_lead, last_paid_touch, last_touch
+from touchline.sources.batches import BatchLog, BatchTable
 from touchline.sources.tables import LEADS_SCHEMA, Tables
-from touchline.sources.versioned import AppendLog, VersionedTable
 
 MART_KEY = ["day", *CAMPAIGN_KEY]
 
@@ -74,17 +63,17 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _previous(table: VersionedTable, batch: int) -> DataFrame:
-    version = table.latest_before(batch)
-    return table.read(version) if version is not None else table.spark.createDataFrame([], table.schema)
-
-
 def _as_visits(clicks: DataFrame) -> DataFrame:
     """Click rows (``utm_*`` names) in the visit shape ``last_touch`` ranks."""
     return clicks.select("visitor_id", "visit_date", F.col("utm_source").alias("source"),
                          F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
 
 
+def _of(rows: DataFrame, visitors: DataFrame) -> DataFrame:
+    """``rows`` of the given visitors; a missing visitor id equals another."""
+    return rows.join(visitors, rows["visitor_id"].eqNullSafe(visitors["visitor_id"]), "left_semi")
+
+
 class AttributionStore:
     """Stored leads, batch visitors and attribution rows (with each last paid click) under ``root``."""
 
@@ -92,9 +81,10 @@ class AttributionStore:
         root = root.rstrip("/")
         self.spark = spark
         self.rules = rules
-        self.attribution = VersionedTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
-        self.leads = AppendLog(spark, f"{root}/leads", LEADS_SCHEMA)
-        self.affected = AppendLog(spark, f"{root}/affected", VISITOR_SCHEMA)
+        self.attribution = BatchTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
+        self.leads = BatchTable(spark, f"{root}/leads", LEADS_SCHEMA, [])
+        self.affected = BatchTable(spark, f"{root}/affected", VISITOR_SCHEMA, ["visitor_id"])
+        self.done = BatchLog(spark, f"{root}/done")
 
     def apply(self, batch: int, sessions: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Merge one batch of visits and leads.
@@ -102,28 +92,21 @@ class AttributionStore:
         Returns the attribution rows of the affected visitors before and after
         the batch, for callers that maintain aggregates of attribution.
         """
-        new = self.attribution.is_new(batch)
-        self.leads.append(batch, leads.select(*LEADS_SCHEMA.fieldNames()))
-        new_clicks = last_paid_touch(sessions, self.rules)
-        self.affected.append(batch, new_clicks.select("visitor_id")
-                             .unionByName(leads.where(F.col("visitor_id").isNotNull()).select("visitor_id"))
-                             .distinct())
-        affected = self.affected.part(batch)
-
+        new = self.done.is_new(batch)
+        if new:
+            self.leads.write(batch, leads)
+            new_clicks = last_paid_touch(sessions, self.rules)
+            self.affected.write(batch, new_clicks.select("visitor_id").unionByName(
+                leads.where(F.col("visitor_id").isNotNull()).select("visitor_id")).distinct())
+        affected = self.affected.batch(batch)
+        before = self.attribution.newest(_of(self.attribution.rows(batch), affected))
         if new:
-            old_attr = _previous(self.attribution, batch)
-            key = self.attribution.key_match
-            stored_clicks = old_attr.join(affected, key(old_attr, affected), "left_semi")
-            candidates = _as_visits(stored_clicks).unionByName(_as_visits(new_clicks))
-            logged = self.leads.read(batch)
-            visitor_leads = logged.join(affected, logged["visitor_id"] == affected["visitor_id"], "left_semi")
-            self.attribution.write(
-                batch, self.attribution.merged(old_attr, affected, attach_lead(last_touch(candidates), visitor_leads)))
-
-        before = _previous(self.attribution, batch)
-        after = self.attribution.read(batch)
-        return (before.join(affected, self.attribution.key_match(before, affected), "left_semi"),
-                after.join(affected, self.attribution.key_match(after, affected), "left_semi"))
+            candidates = _as_visits(before).unionByName(_as_visits(new_clicks))
+            own_leads = _of(self.leads.rows(batch + 1), affected).select(*LEADS_SCHEMA.fieldNames())
+            self.attribution.write(batch, attach_lead(last_touch(candidates), own_leads))
+            self.attribution.compact(batch)
+            self.done.add(batch)
+        return before, self.attribution.batch(batch)
 
     def current(self) -> DataFrame:
         """The stored attribution table, unordered."""
@@ -184,10 +167,8 @@ class MartRefresh:
 
     Every mart measure is a count or a sum, so a batch changes a key's totals
     by what its affected visitors add (their attribution rows after the batch)
-    and remove (their rows before it), plus its new spend rows. The new totals
-    are one aggregation over the previous totals stacked with those signed
-    rows: the batch never rereads the attribution table for the mart, and the
-    work grows with the batch and the number of keys. Keys left with neither
+    and remove (their rows before it), plus its new spend rows. A batch stores just these changes,
+    summed up by key; the mart is their sum over all batches. Keys left with neither
     traffic nor spend rows drop out.
     """
 
@@ -196,7 +177,8 @@ class MartRefresh:
         self.spark = spark
         self.rules = rules
         self.attribution = AttributionStore(spark, f"{root}/attribution", rules)
-        self.totals = VersionedTable(spark, f"{root}/mart", TOTALS_SCHEMA, MART_KEY)
+        self.changes = BatchTable(spark, f"{root}/mart", TOTALS_SCHEMA, MART_KEY)
+        self.done = BatchLog(spark, f"{root}/done")
 
     def apply(self, batch: int, rows: Tables) -> bool:
         """Merge one batch of new rows; returns False when the batch was already applied.
@@ -204,17 +186,22 @@ class MartRefresh:
         Batches come in ascending order: one below the latest that was never applied raises
         ``ValueError``.
         """
-        if not self.totals.is_new(batch):
+        if not self.done.is_new(batch):
             return False
         moved_from, moved_to = self.attribution.apply(batch, rows.sessions, rows.leads)
-        stacked = (_previous(self.totals, batch)
-                   .unionByName(_traffic_totals(moved_from, -1, self.rules))
+        changes = (_traffic_totals(moved_from, -1, self.rules)
                    .unionByName(_traffic_totals(moved_to, 1, self.rules))
                    .unionByName(_spend_totals(stacked_spend(rows.ads))))
-        totals = stacked.groupBy("day", *CAMPAIGN_KEY).agg(*[F.sum(c).alias(c) for c in TOTALS])
-        self.totals.write(batch, totals.where((F.col("traffic_rows") > 0) | (F.col("spend_rows") > 0)))
+        self.changes.write(batch, _summed(changes))
+        self.changes.compact(batch, _summed(self.changes.rows(batch + 1)))
+        self.done.add(batch)
         return True
 
     def current(self) -> DataFrame:
         """The stored mart in its published shape, unordered."""
-        return mart.campaign_daily_mart(daily_from_totals(self.totals.read()))
+        totals = _summed(self.changes.rows()).where((F.col("traffic_rows") > 0) | (F.col("spend_rows") > 0))
+        return mart.campaign_daily_mart(daily_from_totals(totals))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*MART_KEY).agg(*[F.sum(c).alias(c) for c in TOTALS])

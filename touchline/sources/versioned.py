@@ -1,22 +1,17 @@
-"""A keyed Parquet table kept as whole, numbered versions.
+"""A published Parquet table kept as whole, numbered versions.
 
-Stream sinks and incremental jobs must replace rows "in place" and survive a
-crash at any point. Without a transactional table format on the classpath,
-the table is a folder of versions: version ``n`` is written into a fresh
+Readers of a report must never see it half written. The table is a folder of versions: version ``n`` is written into a fresh
 attempt folder ``v=<n>.<attempt>``; Spark's job committer writes ``_SUCCESS``
 only when every task has committed, so a version exists once that marker
 does. Readers take the highest committed version. A retried version writes
-a new attempt folder, never touching earlier files, and because each version
-is a pure function of the previous one and its input, a retry yields the same
-rows.
+a new attempt folder, never touching earlier files.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -51,45 +46,10 @@ class VersionedTable:
                 found.setdefault(number, status.getPath().toString())
         return found
 
-    def is_new(self, version: int) -> bool:
-        """Whether ``version`` is still to be written; an older one that was left out can't be any more.
-
-        Each version builds on the one before, so rows that arrive under a lower number than the
-        latest would never be part of the table: that raises ``ValueError``.
-        """
-        versions = self.committed()
-        if version in versions:
-            return False
-        if versions and version < max(versions):
-            raise ValueError(f"batch {version} comes after batch {max(versions)} of {self.root}; "
-                             "give its rows the next free number")
-        return True
-
-    def check_stream(self, checkpoint: str) -> None:
-        """Refuse a stream checkpoint that has not seen every batch in this table.
-
-        A new checkpoint numbers its batches from 0 again, and the table would take them for
-        batches that it already holds.
-        """
-        latest = self.latest_version()
-        if latest is None:
-            return
-        fs, jvm = self._fs(f"{checkpoint.rstrip('/')}/offsets")
-        offsets = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
-        names = [s.getPath().getName() for s in fs.listStatus(offsets)] if fs.exists(offsets) else []
-        if max((int(n) for n in names if n.isdigit()), default=-1) < latest:
-            raise ValueError(f"checkpoint {checkpoint} does not belong to the table {self.root}, "
-                             f"which holds batch {latest}")
-
     def latest_version(self) -> int | None:
         versions = self.committed()
         return max(versions) if versions else None
 
-    def latest_before(self, version: int) -> int | None:
-        """The highest committed version lower than ``version``."""
-        older = [n for n in self.committed() if n < version]
-        return max(older) if older else None
-
     def read(self, version: int | None = None) -> DataFrame:
         """Rows of ``version`` (default: the latest); an empty frame before the first."""
         versions = self.committed()
@@ -104,47 +64,3 @@ class VersionedTable:
         path = f"{self.root}/v={version:012d}.{uuid.uuid4().hex[:12]}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         return path
-
-    def key_match(self, left: DataFrame, right: DataFrame) -> Column:
-        """NULL-safe equality of the key columns of two frames."""
-        cond = None
-        for k in self.keys:
-            eq = left[k].eqNullSafe(right[k])
-            cond = eq if cond is None else cond & eq
-        return cond
-
-    def merged(self, base: DataFrame, changed_keys: DataFrame, new_rows: DataFrame) -> DataFrame:
-        """``base`` without ``changed_keys``, plus ``new_rows`` (which may omit keys that vanish)."""
-        kept = base.join(changed_keys, self.key_match(base, changed_keys), "left_anti")
-        return kept.unionByName(new_rows.select(*self.schema.fieldNames()))
-
-
-def keys_of(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct key tuples of ``df``."""
-    return df.select(*[F.col(k) for k in keys]).distinct()
-
-
-class AppendLog:
-    """An append-only table whose parts are numbered; part ``n`` holds batch ``n``'s rows."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.table = VersionedTable(spark, root, schema, [])
-
-    def parts(self) -> dict[int, str]:
-        return self.table.committed()
-
-    def append(self, part: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as part ``part`` unless that part is already committed."""
-        if part not in self.parts():
-            self.table.write(part, rows)
-
-    def part(self, part: int) -> DataFrame:
-        """The rows of part ``part`` alone (it must be committed)."""
-        return self.table.read(part)
-
-    def read(self, upto: int) -> DataFrame:
-        """All rows of parts numbered ``upto`` or lower."""
-        paths = [p for n, p in sorted(self.parts().items()) if n <= upto]
-        if not paths:
-            return self.table.spark.createDataFrame([], self.table.schema)
-        return self.table.spark.read.schema(self.table.schema).parquet(*paths)

@@ -6,10 +6,10 @@ click, and a late lead can still be the first one after it. Both streams are
 read as one stream of events; each micro-batch is handed to the incremental
 ``AttributionStore`` (see ``touchline.plans.upsert``), which keeps every
 visitor's best paid click and all leads, recomputes only the visitors that
-received rows, and commits a new version of the attribution table under the
-micro-batch id. The stream checkpoint records which input files each batch
-read; a batch replayed after a crash finds its version already committed (or
-recomputes the same rows), so nothing is lost or counted twice.
+received rows, and writes their rows under the micro-batch id. The stream's checkpoint
+records which input files each batch read; a batch replayed after a crash finds itself
+finished (or replaces its own rows), so nothing is lost or counted twice. The checkpoint
+lies in the store, because the store's batch numbers are the checkpoint's.
 """
 
 from __future__ import annotations
@@ -50,16 +50,15 @@ def attribution_store(spark: SparkSession, root: str, rules: Rules = DEFAULT_RUL
 
 
 def start_attribution_stream(spark: SparkSession, sessions_dir: str, leads_dir: str,
-                             store_root: str, checkpoint: str, rules: Rules = DEFAULT_RULES,
+                             store_root: str, rules: Rules = DEFAULT_RULES,
                              max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream from Parquet folders of visits and leads.
 
     The attribution table is ``attribution_store(spark, store_root).current()``.
-    With ``available_now`` the query processes what is present and stops. A
-    store is continued with its own checkpoint only; another one raises ``ValueError``.
+    With ``available_now`` the query processes what is present and stops; started again
+    on the same store it goes on from there.
     """
-    attribution_store(spark, store_root, rules).attribution.check_stream(checkpoint)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,6 +71,6 @@ def start_attribution_stream(spark: SparkSession, sessions_dir: str, leads_dir:
         store.apply(batch_id, visits, lead_rows)
 
     writer = (attribution_events(sessions, leads, rules).writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(merge))
+              .option("checkpointLocation", f"{store_root.rstrip('/')}/checkpoint").foreachBatch(merge))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -4,9 +4,9 @@ The counts are a streaming aggregation on (channel, medium, campaign label,
 day) with no watermark, because a visit however late still counts; the state
 holds one counter per group, so it grows with the number of channels, campaigns
 and days, not with visits. Each micro-batch emits only the groups whose count
-changed ("update" mode) and the sink replaces those rows of the stored table.
-Spark's state store and the checkpoint make restarts resume exactly where the
-last committed batch ended.
+changed ("update" mode) and the sink stores those rows as the batch's own; the table's current
+row of a group is its latest. Spark's state store and the checkpoint, which lies beside the
+table, make restarts resume exactly where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.labels import campaign_label, channel, day_first_label, iso_week
+from touchline.sources.batches import BatchTable
 from touchline.sources.tables import SESSIONS_SCHEMA
-from touchline.sources.versioned import VersionedTable
 
 TRAFFIC_KEY = ["utm_source", "utm_medium", "utm_campaign", "visit_date"]
 
@@ -52,36 +52,28 @@ def traffic_counts(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "count_visitor")
 
 
-def traffic_table(spark: SparkSession, table_root: str) -> VersionedTable:
-    return VersionedTable(spark, table_root, TRAFFIC_SCHEMA, TRAFFIC_KEY)
+def traffic_table(spark: SparkSession, root: str) -> BatchTable:
+    """The table that a traffic stream keeps under ``root``."""
+    return BatchTable(spark, f"{root.rstrip('/')}/table", TRAFFIC_SCHEMA, TRAFFIC_KEY)
 
 
-def _merge_batch(table: VersionedTable):
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        if not table.is_new(batch_id):
-            # Replayed after a crash: the table has it, but the stream's counters must still be
-            # computed and committed for the batches to come.
-            updates.write.format("noop").mode("overwrite").save()
-            return
-        base = table.read()
-        table.write(batch_id, table.merged(base, updates.select(*TRAFFIC_KEY), updates))
-    return merge
+def _store_batch(table: BatchTable):
+    def store(updates: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, updates)
+        table.compact(batch_id)
+    return store
 
 
-def start_traffic_stream(spark: SparkSession, sessions_dir: str, table_root: str, checkpoint: str,
+def start_traffic_stream(spark: SparkSession, sessions_dir: str, root: str,
                          rules: Rules = DEFAULT_RULES, max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the traffic stream over a Parquet folder of visits.
-
-    A table is continued with its own checkpoint only; another one raises ``ValueError``.
-    """
-    traffic_table(spark, table_root).check_stream(checkpoint)
+    """Start the traffic stream over a Parquet folder of visits; read it by ``traffic_table(spark, root).read()``."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     sessions = reader.schema(SESSIONS_SCHEMA).parquet(sessions_dir)
     writer = (traffic_counts(sessions, rules).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(traffic_table(spark, table_root))))
+              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
+              .foreachBatch(_store_batch(traffic_table(spark, root))))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
