@@ -208,7 +208,7 @@ def test_mixture_shares_shortages_among_siblings_first(spark, docs, empty):
     assert mixture.mix(empty, [F.col("source")], {}).count() == 0
 
 
-def test_scores(spark, docs, empty):
+def test_scores(spark, docs, empty, monkeypatch):
     rows = [(i, prose(120, i)) for i in range(60)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in context_mixing.score_texts(spark, texts, texts.where("doc_id >= 12")).collect()}
@@ -220,16 +220,49 @@ def test_scores(spark, docs, empty):
         assert found[i].n_tokens == len(words) and found[i].n_known == sum(w in known for w in words)
         assert math.isclose(found[i].base_score, base, rel_tol=1e-9) and found[i].train_tokens == total
     assert np.mean([found[i].bits_per_byte for i in range(12)]) < 2.6  # letters alone take 3.2
+    monkeypatch.setattr(context_mixing, "FREQUENT_RUNS", 0.01)  # most runs are joined now
+    monkeypatch.setattr(context_mixing, "FREQUENT_WORDS", 0.01)
+    unnumbered = texts.withColumn("doc_id", F.lit(None))
+    joined = context_mixing.score_texts(spark, unnumbered, texts.where("doc_id >= 12")).collect()
+    for name in ("score", "base_score"):
+        assert np.allclose(sorted(r[name] for r in joined), sorted(r[name] for r in found.values()))
     odd = context_mixing.score_texts(spark, docs, texts).collect()
     assert len(odd) == len(odd_texts()) and all(r.score < 0 for r in odd)
     assert context_mixing.score_texts(spark, docs, empty).where("n_known > 0").isEmpty()
 
 
+def run_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(context_mixing.runs_of(texts)[0], return_counts=True)
+
+
+def contexts_of(keys: np.ndarray, n: np.ndarray) -> context_mixing.Contexts:
+    short = {order: context_mixing.Sums(keys & ((1 << 8 * (order + 1)) - 1), n) for order in (1, 2)}
+    return context_mixing.Contexts(short, keys, n)
+
+
 def test_probabilities_of_all_next_bytes_add_up_to_one():
-    counts = np.random.default_rng(3).integers(0, 50, (2, context_mixing.SLOTS)).astype(np.float16)
-    model = context_mixing._start(counts)
-    runs = (np.int64(0x7468652074) << 8) + np.arange(256)
-    assert math.isclose((10 ** model.log10(runs)).sum(), 1, rel_tol=1e-6)
+    keys, n = run_counts([prose(300, i) for i in range(5)])
+    model = context_mixing.Model.start()
+    for context in (keys[len(keys) // 2] >> 8, 0x7A7A7A7A7A):  # a known one and a new one
+        runs = (np.int64(context) << 8) + np.arange(256)
+        assert math.isclose((10 ** model.log10(contexts_of(keys, n), runs)).sum(), 1, rel_tol=1e-6)
+
+
+def test_context_counts_are_exact_and_have_no_upper_bound():
+    text = prose(400, 11)
+    keys, n = run_counts([text])
+    n[:] *= 3_000_000_000
+    contexts = contexts_of(keys, n)
+    coded = b"\xff" * 5 + text.encode() + b"\xff"
+    for order, sums in zip(context_mixing.ORDERS, contexts.sums):
+        before, byte = coded[40 - order:40], coded[40]
+        after = [coded[i] for i in range(5, len(coded)) if coded[i - order:i] == before]
+        key = np.array([int.from_bytes(before + bytes([byte]), "big")])
+        same = [x for x in after if x >> 5 == byte >> 5]  # the three highest bits
+        ones = sum(x >> 4 & 1 for x in same)
+        clear, done = sums.of_bit(key, 4)
+        assert (clear[0], done[0]) == ((len(same) - ones) * 3_000_000_000, ones * 3_000_000_000)
+    assert np.isfinite(context_mixing.Model.start().log10(contexts, keys)).all()
 
 
 def test_folds_follow_the_crc_of_the_id(spark):

@@ -1,36 +1,38 @@
 """Language-model scoring by logistic mixing of hashed-context bit predictors.
 
 The model reads a text byte by byte and each byte bit by bit. Several predictors, one for each
-number of preceding bytes, keep a hashed table of how often a bit was set after that context. Their
+number of preceding bytes, know how often a bit was set after that context. Their
 predictions, as log odds, are added up with weights; a gate picks the weights by the bits of the byte
-seen so far. A last table refines the mixed prediction by what really followed predictions
+seen so far and by how well the longest context is known. A last table refines the mixed prediction by what really followed predictions
 like it. The total over all bits, and over an end sign behind each text, is the text's log probability.
 
 How it is learned from a corpus of any size:
 
-* every training text is counted once, as runs of context and next byte, with sums per task before
-  the shuffle;
-* the counts of all runs fill the predictors' tables, whose size is fixed;
+* every training text is counted, as runs of context and next byte, with sums per task before the
+  shuffle. The counts are a table that grows with the corpus;
+* the table is dealt to partitions by a hash of each run's nearest context bytes. All longer contexts of a
+  run then lie in one partition, which sums them up exactly; sums for the shortest contexts, a bounded number,
+  go to every executor;
 * the weights are learned online, in small steps over the runs in random order, by many tasks at once, and
   averaged. The occurrence in question is taken out of the counts first, so that the predictors are
   weighed by what they tell about other places;
 * the same pass over the runs, once more, fills the refinement.
 
-The trained model is the same for every text, and a task remembers the runs it has scored.
+A run's probability is the same in every text. Frequent runs, a bounded number, are scored once and go to every
+executor; rare ones, and those that training texts never held, are joined with the counts and scored there.
 
-``score_texts`` also returns a word-frequency score to compare with. Its counts cover every word of
-the corpus: frequent words (a bounded number) go to every executor, rare ones are joined.
+``score_texts`` also returns a word-frequency score to compare with, whose words are looked up in the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +41,22 @@ from touchline.llm.frames import stored, text_groups
 #: Numbers of preceding bytes that the predictors look at.
 ORDERS = (1, 2, 3, 4, 5)
 _LONGEST = max(ORDERS)
-#: Counters of all predictors together, and how many of them travel in one row.
-SLOTS, _BLOCK = 1 << 23, 1 << 16
+#: Contexts up to this length are summed up for all executors: 2^(8 * (_SHORT + 1)) sums at most.
+_SHORT = 2
+#: Runs that meet in a partition agree in this many nearest context bytes.
+_NEAR = 3
 #: Steps of the refinement between log odds of -8 and 8.
 _STEPS = 32
 #: Never part of UTF-8: stands before and behind each text.
 END = 0xFF
-#: A word with this share of all words, or more, is frequent; there are at most 1 / share of those.
-FREQUENT = 1 / (1 << 20)
+#: How often the longest context was seen, where the gate turns.
+_KNOWN = (1, 4, 32)
+#: A word or run with this share of all, or more, is frequent; there are at most 1 / share of those.
+FREQUENT_WORDS, FREQUENT_RUNS = 1 / (1 << 20), 1 / (1 << 22)
 _END_WORD = b" "
 _MEMORY = 1 << 21
+#: Rows of a partition that can be told apart.
+_ROW_BITS = 40
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,212 +126,263 @@ def count_corpus(docs: DataFrame, text_col: str) -> DataFrame:
     return found.groupBy("is_word", "key").agg(F.sum("n").alias("n"))
 
 
-def _bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each bit of the runs' last byte: the byte so far (from 1), the bit, and the predictors' slots."""
-    last = runs & 0xFF
-    contexts = [(runs >> 8) & ((1 << 8 * order) - 1) for order in ORDERS]
-    for bit in range(7, -1, -1):
-        so_far = (1 << (7 - bit)) | (last >> (bit + 1))
-        slots = [_slot(((context << 8 | so_far) << 3) + order, SLOTS.bit_length() - 1)
-                 for order, context in zip(ORDERS, contexts)]
-        yield so_far, (last >> bit) & 1, np.stack(slots, axis=1)
+class Sums:
+    """Counts of contexts with their next byte, as sums over sorted keys."""
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.upto = np.concatenate(([0], n[order].cumsum(dtype=np.int64)))
+
+    def of_bit(self, keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """How often ``bit`` of the next byte was clear and set, after the context and higher bits of each key."""
+        start = keys >> (bit + 1) << (bit + 1)
+        clear, done, end = (self.upto[np.searchsorted(self.keys, start + (i << bit))] for i in range(3))
+        return done - clear, end - done
+
+
+class Contexts:
+    """Predictors for runs whose longer contexts are all among ``runs``; ``short`` has those up to ``_SHORT`` bytes."""
+
+    def __init__(self, short: dict[int, Sums], runs: np.ndarray, n: np.ndarray):
+        seen = n > 0
+        self.sums = [short[order] if order <= _SHORT else Sums(runs[seen] & ((1 << 8 * (order + 1)) - 1), n[seen])
+                     for order in ORDERS]
+
+    def bits(self, runs: np.ndarray, left_out: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the runs' last byte: the gate, the bit, and each predictor's log odds.
+
+        ``left_out`` occurrences of each run are taken out of the counts. The last of the odds is constant.
+        """
+        last = runs & 0xFF
+        known = np.zeros(len(runs), dtype=np.int64)
+        for bit in range(7, -1, -1):
+            so_far, now = (1 << (7 - bit)) | (last >> (bit + 1)), (last >> bit) & 1
+            odds = np.full((len(runs), len(ORDERS) + 1), 0.3)
+            for i, (order, sums) in enumerate(zip(ORDERS, self.sums)):
+                clear, done = sums.of_bit(runs & ((1 << 8 * (order + 1)) - 1), bit)
+                clear, done = clear - left_out * (1 - now), done - left_out * now
+                odds[:, i] = np.log((done + 0.02) / (clear + 0.02))
+                if bit == 7 and order == _LONGEST:
+                    known = np.searchsorted(_KNOWN, clear + done, side="right")
+            yield known << 8 | so_far, now, odds
+
+
+_GATES = 256 * (len(_KNOWN) + 1)
 
 
 @dataclass
 class Model:
-    """Counts of clear and set bits per slot, gated weights, and the refinement."""
+    """Gated weights of the predictors, and the refinement."""
 
-    counts: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
-    def odds(self, slots: np.ndarray, bit: np.ndarray | None = None) -> np.ndarray:
-        """Log odds of each predictor, without one occurrence of ``bit`` if given; the last input is constant."""
-        clear, done = (c[slots].astype(np.float32) for c in self.counts)
-        if bit is not None:
-            clear = np.maximum(clear - (1 - bit)[:, None], 0)
-            done = np.maximum(done - bit[:, None], 0)
-        found = np.log((done + 0.02) / (clear + 0.02))
-        return np.concatenate((found, np.full((len(found), 1), 0.3)), axis=1)
+    @classmethod
+    def start(cls) -> Model:
+        steps = 1 / (1 + np.exp(-(np.arange(_STEPS + 1) * (16 / _STEPS) - 8)))
+        return cls(np.full((_GATES, len(ORDERS) + 1), 0.3), np.tile(steps, (_GATES, 1)))
 
-    def mixed(self, so_far: np.ndarray, odds: np.ndarray) -> np.ndarray:
-        return np.clip((odds * self.weights[so_far]).sum(axis=1), -12, 12)
+    def mixed(self, gate: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        return np.clip((odds * self.weights[gate]).sum(axis=1), -12, 12)
 
-    def refine(self, so_far: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+    def refine(self, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
         """Probability of a set bit: the mixed one averaged with what followed such predictions."""
         place = (np.clip(mixed, -8, 8) + 8) * (_STEPS / 16)
         low = np.minimum(place.astype(np.int64), _STEPS - 1)
         part = place - low
-        seen = self.refined[so_far, low] * (1 - part) + self.refined[so_far, low + 1] * part
+        seen = self.refined[gate, low] * (1 - part) + self.refined[gate, low + 1] * part
         return np.clip((1 / (1 + np.exp(-mixed)) + seen) / 2, 1e-6, 1 - 1e-6)
 
-    def log10(self, runs: np.ndarray) -> np.ndarray:
+    def log10(self, contexts: Contexts, runs: np.ndarray) -> np.ndarray:
         """Log probability of each run's last byte after those before it."""
         total = np.zeros(len(runs))
-        for so_far, bit, slots in _bits(runs):
-            p = self.refine(so_far, self.mixed(so_far, self.odds(slots)))
+        for gate, bit, odds in contexts.bits(runs):
+            p = self.refine(gate, self.mixed(gate, odds))
             total += np.log10(np.where(bit == 1, p, 1 - p))
         return total
 
 
-def _start(counts: np.ndarray) -> Model:
-    steps = 1 / (1 + np.exp(-(np.arange(_STEPS + 1) * (16 / _STEPS) - 8)))
-    return Model(counts, np.full((256, len(ORDERS) + 1), 0.3), np.tile(steps, (256, 1)))
-
+def _dealt(runs: DataFrame) -> DataFrame:
+    """``runs`` (key, n) with those that share their nearest context bytes together."""
+    near = F.shiftright("key", 8).bitwiseAND((1 << 8 * _NEAR) - 1)
+    return runs.select("key", "n", near.alias("near")).repartition("near").sortWithinPartitions("near")
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], least: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and counts of a partition of ``_dealt`` in parts that never split a context."""
+    held: list[np.ndarray] = []
+    for batch in batches:
+        rows = np.stack([c.to_numpy() for c in batch.columns])
+        if held and sum(h.shape[1] for h in held) >= least:
+            whole = int(np.searchsorted(rows[2], held[-1][2, -1], side="right"))  # still of the last context
+            held.append(rows[:, :whole])
+            if whole < rows.shape[1]:
+                keys, n, _ = np.concatenate(held, axis=1)
+                yield keys, n
+                held, rows = [], rows[:, whole:]
+            else:
+                continue
+        held.append(rows)
+    if held:
+        keys, n, _ = np.concatenate(held, axis=1)
+        yield keys, n
+
+
+def _short_sums(runs: DataFrame) -> dict[int, Sums]:
+    """Sums for the shortest contexts."""
+    found = {}
+    for order in range(1, _SHORT + 1):
+        key = F.col("key").bitwiseAND((1 << 8 * (order + 1)) - 1)
+        rows = runs.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).toPandas()
+        found[order] = Sums(rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+    return found
 
-def _fill_tables(runs: DataFrame) -> np.ndarray:
-    """The predictors' counters, summed in blocks of slots; the driver gets 4 bytes per slot.
 
-    Pairs of large counts are scaled down together to fit half-precision numbers.
-    """
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), dtype=np.int32)
-        for batch in batches:
-            keys, n = (c.to_numpy() for c in batch.columns)
-            for _, bit, slots in _bits(keys):
-                for column in slots.T:
-                    np.add.at(counts, (bit, column), n)
-        blocks = counts.reshape(2, -1, _BLOCK)
-        for block in np.flatnonzero(blocks.any(axis=(0, 2))):
-            yield pa.RecordBatch.from_pydict({"block": [int(block)], "counts": [blocks[:, block].tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[block] = sums.get(block, 0.0) + np.frombuffer(counts, np.int32).reshape(2, -1)
-        for block, counts in sums.items():
-            half = (counts * np.minimum(1, 60_000 / np.maximum(counts.max(axis=0), 1))).astype(np.float16)
-            yield pa.RecordBatch.from_pydict({"block": [block], "counts": [half.tobytes()]})
-
-    schema = "block long, counts binary"
-    tables = np.zeros((2, SLOTS // _BLOCK, _BLOCK), dtype=np.float16)
-    for row in runs.mapInArrow(partial, schema).repartition("block").mapInArrow(merge, schema).collect():
-        tables[:, row["block"]] = np.frombuffer(row["counts"], np.float16).reshape(2, -1)
-    return tables.reshape(2, SLOTS)
-
-
-def _learn(runs: DataFrame, tables: Broadcast, step: float = 0.05, size: int = 512) -> Model:
-    """Weights and refinement from all runs (key, n) and the predictors' ``tables``, which are sent once."""
-    model = _start(tables.value)
+def learn(runs: DataFrame, short: Broadcast, step: float = 0.1, size: int = 128) -> Model:
+    """Weights and refinement from all ``runs`` (key, n) of the training texts."""
+    model = Model.start()
     weights, refined, shape = model.weights, model.refined, model.weights.shape
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(tables.value, weights.copy(), refined)
-        seen = np.zeros(256)
-        for batch in batches:
-            keys, n = (c.to_numpy() for c in batch.columns)
+        own, seen = Model(weights.copy(), refined), np.zeros(_GATES)
+        for keys, n in _whole_contexts(batches):
             order = np.argsort(_slot(keys ^ 0x5DEECE66D, 40))
-            for start in range(0, len(order), size):
-                chosen = order[start:start + size]
-                amount = n[chosen]
-                for so_far, bit, slots in _bits(keys[chosen]):
-                    odds = own.odds(slots, bit)
-                    error = (bit - 1 / (1 + np.exp(-own.mixed(so_far, odds)))) * amount
-                    change, weight = np.zeros(shape), np.bincount(so_far, amount, 256)
-                    np.add.at(change, so_far, odds * error[:, None])
-                    own.weights += step * change / np.maximum(weight, 1)[:, None]
-                    seen += weight
-        yield pa.RecordBatch.from_pydict({"weights": [(own.weights * seen[:, None]).tobytes()], "seen": [seen.tobytes()]})
+            amounts = n[order].astype(float)
+            for gates, bits, every in Contexts(short.value, keys, n).bits(keys[order], left_out=1):
+                for start in range(0, len(order), size):
+                    gate, bit, odds, amount = (x[start:start + size] for x in (gates, bits, every, amounts))
+                    error = (bit - 1 / (1 + np.exp(-own.mixed(gate, odds)))) * amount
+                    used, place = np.unique(gate, return_inverse=True)
+                    change, weight = np.zeros((len(used), shape[1])), np.bincount(place, amount)
+                    np.add.at(change, place, odds * error[:, None])
+                    own.weights[used] += step * change / weight[:, None]
+                    seen[used] += weight
+        used = np.flatnonzero(np.repeat(seen, shape[1]))
+        yield pa.RecordBatch.from_pydict({"place": used, "a": (own.weights * seen[:, None]).ravel()[used],
+                                          "b": np.repeat(seen, shape[1])[used]})
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Model(tables.value, weights, refined), np.zeros((2, 256, _STEPS + 1))
-        for batch in batches:
-            keys, n = (c.to_numpy() for c in batch.columns)
-            for so_far, bit, slots in _bits(keys):
-                mixed = own.mixed(so_far, own.odds(slots, bit))
-                np.add.at(seen, (bit, so_far, np.rint((np.clip(mixed, -8, 8) + 8) * (_STEPS / 16)).astype(int)), n)
-        yield pa.RecordBatch.from_pydict({"seen": [seen.tobytes()]})
-
-    total, weight = np.zeros(shape), np.zeros(256)
-    for row in runs.mapInArrow(weigh, "weights binary, seen binary").collect():
-        total += np.frombuffer(row["weights"]).reshape(shape)
-        weight += np.frombuffer(row["seen"])
+        own, seen = Model(weights, refined), np.zeros((2, _GATES, _STEPS + 1))
+        for keys, n in _whole_contexts(batches):
+            for gate, bit, odds in Contexts(short.value, keys, n).bits(keys, left_out=1):
+                at = np.rint((np.clip(own.mixed(gate, odds), -8, 8) + 8) * (_STEPS / 16)).astype(int)
+                np.add.at(seen, (bit, gate, at), n)
+        clear, done = seen.reshape(2, -1)
+        used = np.flatnonzero(clear + done)
+        yield pa.RecordBatch.from_pydict({"place": used, "a": clear[used], "b": done[used]})
+
+    def summed(step_of: Callable, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of a and b at each place over all partitions."""
+        found = _dealt(runs).mapInArrow(step_of, "place long, a double, b double").groupBy("place").agg(
+            F.sum("a").alias("a"), F.sum("b").alias("b")).toPandas()
+        return tuple(np.bincount(found["place"], found[c], size) for c in "ab")
+
+    total, weight = summed(weigh, weights.size)
     known = weight > 0
-    weights[known] = total[known] / weight[known][:, None]
-    seen = np.zeros((2, 256, _STEPS + 1))
-    for row in runs.mapInArrow(observe, "seen binary").collect():
-        seen += np.frombuffer(row["seen"]).reshape(seen.shape)
-    model.refined = (seen[1] + 20 * model.refined) / (seen.sum(axis=0) + 20)
+    weights.ravel()[known] = total[known] / weight[known]
+    clear, done = (x.reshape(refined.shape) for x in summed(observe, refined.size))
+    model.refined = (done + 20 * refined) / (clear + done + 20)
     return model
 
 
+def score_runs(runs: DataFrame, short: Broadcast, model: Model) -> DataFrame:
+    """(key, n, log10) of all ``runs`` (key, n); those with ``n`` 0 are scored but count for nothing."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, n in _whole_contexts(batches):
+            scores = model.log10(Contexts(short.value, keys, n), keys)
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n, "log10": scores})
+
+    return _dealt(runs).mapInArrow(run, "key long, n long, log10 double")
+
+
+class Lookup:
+    """Values of frequent keys, found by a hashed place first."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = (np.append(x[order], 0) for x in (keys, values))
+        self._bits = max(8, 4 + len(keys).bit_length())
+        self._places = np.zeros(1 << self._bits, np.int32)
+        self._places[_slot(self.keys[:-1], self._bits)] = np.arange(len(keys))
+
+    def __reduce__(self) -> tuple:
+        return Lookup, (self.keys[:-1], self.values[:-1])
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Values, 0 where there is none, and which keys have one."""
+        at = self._places[_slot(keys, self._bits)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.searchsorted(self.keys[:-1], keys[other])
+        known = (self.keys[at] == keys) & (at < len(self.keys) - 1)
+        return np.where(known, self.values[at], 0), known
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Scores of every row of ``docs`` by a model of the texts in ``training``.
 
     Returns doc_id, n_bytes, n_tokens (words and one end), n_known (those that occur in training),
     train_tokens, base_score (log10 probability by smoothed word frequency), score (the model's) and
-    bits_per_byte. NULL is read as an empty text, of which only the end is scored. Rows that repeat
-    an id are scored one by one only if their texts are equal too: their ids must be unique otherwise.
+    bits_per_byte. NULL is read as an empty text, of which only the end is scored. Rows are scored one by
+    one, whatever their ids.
     """
     counted = stored(count_corpus(training, text_col), "scoring_counts")
-    runs = counted.where("NOT is_word").select("key", "n")
-    tables = spark.sparkContext.broadcast(_fill_tables(runs))
-    model = _learn(runs, tables)
-    weights, refined = model.weights, model.refined
-    words = counted.where("is_word").select("key", "n")
+    runs, words = (counted.where(F.col("is_word") == kind).select("key", "n") for kind in (False, True))
+    short = spark.sparkContext.broadcast(_short_sums(runs))
+    model = learn(runs, short)
     total, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") >= max(2.0, total * FREQUENT)).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((frequent["key"].to_numpy(), frequent["n"].to_numpy()))
+    all_runs = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = words.where(F.col("n") >= max(2.0, total * FREQUENT_WORDS)).toPandas()
+    scored = score_runs(runs, short, model).where(F.col("n") >= max(2.0, all_runs * FREQUENT_RUNS)).toPandas()
+    shared = spark.sparkContext.broadcast((
+        Lookup(common["key"].to_numpy(np.int64), np.log10(common["n"].to_numpy(float) + 0.5)),
+        Lookup(scored["key"].to_numpy(np.int64), scored["log10"].to_numpy(float))))
     divisor = float(np.log10(total + 0.5 * (different + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(tables.value, weights, refined)
-        keys, counts = shared.value
-        memory = np.full(_MEMORY, -1, dtype=np.int64), np.zeros(_MEMORY)
+        frequent = shared.value
+        row = TaskContext.get().partitionId() << _ROW_BITS
         for batch in batches:
             for start, group in text_groups(batch, 1, chars=1_000_000):
                 texts = [t or "" for t in group]
                 found, lengths = runs_of(texts)
-                scores = np.add.reduceat(_remembered(own, memory, found), np.cumsum(lengths) - lengths)
-                ids = batch.column(0).slice(start, len(group))
                 hashed = [_word_keys(t) for t in texts]
                 sizes = np.array([len(h) for h in hashed])
-                every = np.concatenate(hashed)
-                at = np.minimum(np.searchsorted(keys, every), max(0, len(keys) - 1))
-                known = keys[at] == every if len(keys) else np.zeros(len(every), bool)
-                first = np.cumsum(sizes) - sizes
-                base = np.zeros(len(every))
-                base[known] = np.log10(counts[at[known]] + 0.5)
-                none = pa.nulls(len(group), pa.int64())
+                sums, rare = [], []
+                for is_word, keys, counts, lookup in ((True, np.concatenate(hashed), sizes, frequent[0]), (False, found, lengths, frequent[1])):
+                    values, known = lookup.find(keys)
+                    first = counts.cumsum() - counts
+                    sums += [np.add.reduceat(known.astype(np.int64), first), np.add.reduceat(values, first)]
+                    missing = np.flatnonzero(~known)
+                    rare.append((is_word, np.repeat(np.arange(len(texts)), counts)[missing], keys[missing]))
+                ids = batch.column(0).slice(start, len(group))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, none, pa.array(lengths - 1), pa.array(sizes), pa.array(np.add.reduceat(known.astype(np.int64), first)),
-                     pa.array(np.add.reduceat(base, first)), pa.array(scores)], names=names)
-                rare = np.flatnonzero(~known)
-                owner = pa.array(np.repeat(np.arange(len(texts)), sizes)[rare])
-                zero = pa.array(np.zeros(len(rare), np.int64))
-                nothing = pa.array(np.zeros(len(rare)))
-                yield pa.RecordBatch.from_arrays([ids.take(owner), pa.array(every[rare]), zero, zero, zero, nothing, nothing],
-                                                 names=names)
-
-    names = ["doc_id", "rare", "n_bytes", "n_tokens", "n_known", "base", "score"]
+                    [pa.array(np.arange(row, row + len(group))), ids, pa.nulls(len(group), pa.bool_()), pa.nulls(len(group), pa.int64()),
+                     *map(pa.array, (lengths - 1, sizes, sums[0], sums[1], sums[3]))], names=names)
+                for is_word, owner, keys in rare:
+                    none = [pa.nulls(len(keys), kind) for kind in (ids.type, *[pa.int64()] * 3, *[pa.float64()] * 2)]
+                    yield pa.RecordBatch.from_arrays([pa.array(row + owner), none[0], pa.array(np.full(len(keys), is_word)), pa.array(keys), *none[1:]],
+                                                     names=names)
+                row += len(group)
+
+    names = ["row", "doc_id", "is_word", "key", "n_bytes", "n_tokens", "n_known", "base", "score"]
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string"))
-    found = stored(rows.mapInArrow(run, "doc_id long, rare long, n_bytes long, n_tokens long, n_known long, "
-                                        "base double, score double"), "scoring")
-    rare = found.where("rare IS NOT NULL").select("doc_id", F.col("rare").alias("key"))
-    looked_up = rare.join(words, "key", "left").select(
-        "doc_id", F.col("n").isNotNull().cast("long").alias("more_known"),
-        F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("more_base"))
-    more = looked_up.groupBy(F.col("doc_id").alias("of_doc")).agg(
-        F.sum("more_known").alias("more_known"), F.sum("more_base").alias("more_base"))
-    scored = found.where("rare IS NULL").join(more, F.col("doc_id") == F.col("of_doc"), "left")
-    return scored.select(
+    found = stored(rows.mapInArrow(run, "row long, doc_id long, is_word boolean, key long, n_bytes long, n_tokens long, "
+                                        "n_known long, base double, score double"), "scoring")
+    asked = found.where("NOT is_word").select("key", F.lit(0).cast("long").alias("n")).distinct()
+    # Rare runs are scored among all runs that share their contexts.
+    together = runs.union(asked).groupBy("key").agg(F.sum("n").alias("n"))
+    rare_runs = score_runs(together, short, model).select(F.lit(False).alias("is_word"), "key", F.lit(0).cast("long").alias("known"), "log10")
+    values = words.select(F.lit(True).alias("is_word"), "key", F.lit(1).cast("long").alias("known"), F.log10(F.col("n") + 0.5).alias("log10")).union(rare_runs)
+    looked_up = found.where("key IS NOT NULL").select("row", "is_word", "key").join(values, ["is_word", "key"], "left")
+    value = F.coalesce("log10", F.lit(float(np.log10(0.5))))  # of a word that training texts don't hold
+    more = looked_up.groupBy("row").agg(
+        F.coalesce(F.sum("known"), F.lit(0)).alias("more_known"), F.sum(F.when(F.col("is_word"), value).otherwise(0.0)).alias("more_base"),
+        F.sum(F.when(F.col("is_word"), 0.0).otherwise(value)).alias("more_score"))
+    score = F.col("score") + F.coalesce("more_score", F.lit(0.0))
+    return found.where("key IS NULL").join(more, "row", "left").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * divisor).alias("base_score"), "score",
-        (-F.col("score") * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
-
-
-def _remembered(model: Model, memory: tuple[np.ndarray, np.ndarray], runs: np.ndarray) -> np.ndarray:
-    """The model's log10 for each run, computed once while it stays in ``memory`` (keys, values)."""
-    keys, values = memory
-    at = _slot(runs, _MEMORY.bit_length() - 1)
-    found, missing = values[at], keys[at] != runs
-    if missing.any():
-        new, back = np.unique(runs[missing], return_inverse=True)
-        fresh = np.concatenate([model.log10(new[i:i + 65536]) for i in range(0, len(new), 65536)])
-        found[missing] = fresh[back]
-        keys[at[missing]] = runs[missing]
-        values[at[missing]] = fresh[back]
-    return found
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * divisor).alias("base_score"), score.alias("score"),
+        (-score * float(np.log2(10)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
