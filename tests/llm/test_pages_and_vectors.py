@@ -26,6 +26,39 @@ def test_page_text(spark):
     assert page_text.extract(rows.limit(0)).count() == 0
 
 
+LONG = "The river rose slowly over several days, and by the end of the week the lower fields were under water."
+
+
+@pytest.mark.parametrize("start", [
+    '<article class="post category-social">', '<article class="tag-search">', '<article class="category-ads">',
+    '<article class="story-form">', '<div class="post category-social">', '<div class="prose hidden md:block">', "<main>", "<div>"])
+def test_names_of_topics_and_styles_do_not_hide_an_article(start):
+    tag = start[1:].split()[0].rstrip(">")
+    html = f'<nav><a href="/">Home</a></nav>{start}<p title="a hidden gem">{LONG}</p><p>{LONG}</p></{tag}><footer>Imprint</footer>'
+    assert page_text.main_text(html) == f"{LONG} {LONG}"
+
+
+@pytest.mark.parametrize("aside", [
+    '<div class="comments"><article><p>{}</p></article></div>', '<article class="comment-body"><p>{}</p></article>',
+    '<div class="ad">{}</div>', '<div id="post-comments"><p>{}</p></div>', "<aside><p>{}</p></aside>", "<div hidden><p>{}</p></div>",
+    '<p style="display: none">{}</p>', '<div class="cookie-notice"><div class="text">{}</div></div>', '<ul class="main-nav"><li>{}</ul>'])
+def test_long_boilerplate_inside_an_article_goes(aside):
+    other = LONG.replace("river", "reader")
+    assert page_text.main_text(f"<article><p>{LONG}</p>{aside.format(other)}<p>{LONG}</p></article>") == f"{LONG} {LONG}"
+
+
+def test_the_cut_corrects_what_a_block_says_of_itself():
+    def labels(html: str) -> tuple[list[bool], list[bool]]:
+        blocks = page_text.read_blocks(html)
+        scores = [page_text.score(b) for b in blocks]
+        return [s > 0 for s in scores], page_text.minimum_cut(scores, page_text.smoothness(blocks, 0.8, 1.2))
+
+    # A short line between paragraphs is part of the text; the same line among links is not.
+    assert labels(f"<div><div>{LONG}</div><div>Day three</div><div>{LONG}</div></div>") == ([True, False, True], [True] * 3)
+    menu = "<div><a>Home</a></div>"
+    assert labels(f"<div>{menu}<div>A short note for all.</div>{menu}</div>") == ([False, True, False], [False] * 3)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_cut_has_the_least_cost(seed):
     pick = np.random.default_rng(seed)

@@ -3,9 +3,10 @@
 A page is read into blocks, the runs of text between the starts and ends of block elements. A
 classifier scores each block from the elements around it, its links, length and punctuation; the
 score becomes the capacity to one of two terminals, content or boilerplate. Neighbouring blocks, and
-blocks that follow each other in the same container, are joined by smoothness edges. The minimum cut
-separates the terminals at the least total cost, so a block with weak evidence of its own goes with
-the blocks around it.
+neighbouring blocks of one parent element, are joined by smoothness edges, which are weak where the elements
+around the two say different things. The minimum cut
+separates the terminals at the least total cost, so a block with weak evidence of its own, such as a short
+line in a page of plain ``div`` elements, goes with the blocks around it.
 """
 
 from __future__ import annotations
@@ -34,11 +35,12 @@ BOILERPLATE_NAMES = {
     "cookies", "consent", "gdpr", "notice", "notices", "alert", "disclaimer", "popup", "modal", "dialog", "overlay",
     "newsletter", "subscribe", "subscription", "signup", "login", "search", "form", "share", "sharing", "social",
     "comment", "comments", "commentlist", "disqus", "replies", "respond", "pagination", "pager", "tags", "copyright"}
+#: First parts of class names that sort an article under a topic and say nothing of the element.
+TOPIC_NAMES = {"category", "tag", "topic", "term", "type", "format", "status", "section"}
 CONTENT_NAMES = {"article", "content", "main", "body", "post", "entry", "story", "text"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
           "img", "input", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
           "sup", "time", "tt", "u", "var", "wbr"}
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: A start of one of the values ends an open element of the key.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -48,49 +50,67 @@ _TOKEN = re.compile(
     r"(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.DOTALL)
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe",
                                                                   "noscript")}
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Evidence that an element gives for the blocks in it, by its tag and by its names.
+BOILERPLATE_TAG, BOILERPLATE_NAME, CONTENT_NAME, CONTENT_TAG = -8.0, -6.0, 3.0, 4.0
+#: Elements whose text is likely running text; bare text of the page is taken as such too.
+PARAGRAPHS = {"p", "blockquote", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "", "html", "body"}
+#: Part of a smoothness edge that remains between blocks with different evidence around them.
+CONTRAST = 0.15
 
 
 @dataclass
 class Block:
     """A run of text in one block element."""
 
-    container: int
+    parent: int
     tag: str
-    evidence: int
+    evidence: float
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+def _named(name: str, in_content: bool) -> float:
+    """What one class name, id or role says; in an element for content, only its first part can speak against it."""
+    parts = [p.lower() for p in _PART.findall(name)]
+    if not parts or parts[0] in TOPIC_NAMES or not {"with", "has", "no", "without"}.isdisjoint(parts):
+        return 0.0
+    if parts[0] in BOILERPLATE_NAMES or parts[-1] in BOILERPLATE_NAMES and not in_content:
+        return BOILERPLATE_NAME
+    return CONTENT_NAME if parts[0] in CONTENT_NAMES or parts[-1] in CONTENT_NAMES else 0.0
+
+
 @lru_cache(maxsize=4096)
-def _evidence(tag: str, attributes: str) -> int | None:
-    """-1 for an element of boilerplate, 1 for one of content, 0 for others, None for one not shown."""
-    if tag in UNSEEN or attributes and _HIDDEN.search(attributes):
+def _evidence(tag: str, attributes: str) -> float | None:
+    """Below 0 for an element of boilerplate, above for one of content, 0 for others, None for one not shown."""
+    if tag in UNSEEN:
         return None
-    if tag in BOILERPLATE_TAGS:
-        return -1
-    found = 1 if tag in CONTENT_TAGS else 0
-    if tag in ("html", "body") or "=" not in attributes:
-        return found
+    names: list[str] = []
     for match in _ATTRIBUTE.finditer(attributes):
-        for name in (match[2] or match[3] or match[4] or "").split():
-            parts = [p.lower() for p in _PART.findall(name)]
-            if {"with", "has", "no", "without"}.isdisjoint(parts):
-                known = [p for p in parts if p in BOILERPLATE_NAMES or p in CONTENT_NAMES]
-                if known and known[-1] in BOILERPLATE_NAMES:  # the last part names the thing
-                    return -1
-                found = 1 if known else found
-    return found
+        key, value = match[1].lower(), match[2] or match[3] or match[4] or ""
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true" or key == "style" and _NOT_DISPLAYED.search(value):
+            return None
+        if key in ("class", "id", "role"):
+            names += value.split()
+    if tag in BOILERPLATE_TAGS:
+        return BOILERPLATE_TAG
+    if tag in ("html", "body"):
+        return 0.0
+    said = [0.0, *(_named(name, tag in CONTENT_TAGS) for name in names)]
+    against, favour = min(said), max(said)
+    if tag in CONTENT_TAGS:
+        return against or CONTENT_TAG
+    return 0.0 if against and favour else against or favour
 
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without those that have no text."""
     blocks: list[Block] = []
-    # Open elements: tag, number, evidence of it and all around it (-1 wins), inside a link.
-    stack: list[tuple[str, int, int | None, bool]] = [("", 0, 0, False)]
+    # Open elements: tag, number, evidence of it and all around it (boilerplate wins), inside a link, parent's number.
+    stack: list[tuple[str, int, float | None, bool, int]] = [("", 0, 0.0, False, 0)]
     block: Block | None = None
     number = at = 0
 
@@ -103,7 +123,7 @@ def read_blocks(html: str) -> list[Block]:
             if text.isspace():
                 return
             holder = next(x for x in reversed(stack) if x[0] not in INLINE)
-            block = Block(holder[1], holder[0], stack[-1][2])
+            block = Block(holder[4], holder[0], stack[-1][2])
             blocks.append(block)
         block.parts.append(text)
         if stack[-1][3]:
@@ -136,14 +156,14 @@ def read_blocks(html: str) -> list[Block]:
         own, around = _evidence(tag, attributes), stack[-1][2]
         number += 1
         if own is not None and around is not None:
-            own = -1 if -1 in (own, around) else own or around
+            own = min(own, around) if min(own, around) < 0 else own or around
         else:
             own = None
         if tag in _RAW:
             end = _RAW[tag].search(html, at)
             at = end.end() if end else len(html)
         elif not attributes.endswith("/") or tag not in ("path", "g", "use"):
-            stack.append((tag, number, own, stack[-1][3] or tag == "a"))
+            stack.append((tag, number, own, stack[-1][3] or tag == "a", stack[-1][1]))
     add(html[at:])
     for found in blocks:
         found.text = " ".join("".join(found.parts).split())
@@ -154,10 +174,9 @@ def score(block: Block) -> float:
     """Evidence that a block is content (above 0) or boilerplate."""
     length = len(block.text)
     links = min(1.0, block.linked / length)
-    known = (0.0, 4.0, -8.0)[block.evidence]
-    sentence = 0.5 if block.text[-1] in ".!?…»\"”" else 0.0
-    heading = 1.0 if block.tag in HEADINGS else 0.0
-    return known + 0.5 + min(2.0, length / 80) + sentence + heading - 4.0 * links
+    sentence = 0.6 if block.text[-1] in ".!?…»\"”" else 0.0
+    running = 1.0 if block.tag in PARAGRAPHS else 0.0
+    return block.evidence - 0.6 + running + min(2.5, length / 60) + sentence - 4.0 * links
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -227,20 +246,25 @@ def _flow(nodes: list[int], scores: list[float], near: list[dict[int, float]]) -
                 path.pop()
 
 
-def main_text(html: str | None, adjacency: float = 0.5, proximity: float = 1.0) -> str:
+def smoothness(blocks: list[Block], adjacency: float, proximity: float) -> list[tuple[int, int, float]]:
+    """Edges between neighbouring blocks, and between each block and the last one of the same parent."""
+    edges, last = [], {}
+    for i, block in enumerate(blocks):
+        near = [(i - 1, adjacency)] if i else []
+        if block.parent in last:
+            near.append((last[block.parent], proximity))
+        edges += [(other, i, weight if blocks[other].evidence == block.evidence else weight * CONTRAST) for other, weight in near]
+        last[block.parent] = i
+    return edges
+
+
+def main_text(html: str | None, adjacency: float = 0.8, proximity: float = 1.2) -> str:
     """The article of a page: its content blocks joined by spaces; empty if there is none.
 
-    ``adjacency`` joins neighbouring blocks, ``proximity`` a block with the last one in its container.
+    ``adjacency`` joins neighbouring blocks, ``proximity`` neighbouring blocks of one parent element.
     """
     blocks = read_blocks(html or "")
-    edges, last = [], {}
-    for i, block in enumerate(blocks):
-        if i:
-            edges.append((i - 1, i, adjacency))
-        if block.container in last:
-            edges.append((last[block.container], i, proximity))
-        last[block.container] = i
-    chosen = minimum_cut([score(b) for b in blocks], edges)
+    chosen = minimum_cut([score(b) for b in blocks], smoothness(blocks, adjacency, proximity))
     return " ".join([b.text for b, content in zip(blocks, chosen) if content])
 
 
