@@ -35,6 +35,12 @@ def fresh_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def check_new(name: str | None, docs: DataFrame) -> None:
+    """Refuses a name for a new column that ``docs`` has already."""
+    if name and fresh_name(name, docs) != name:
+        raise ValueError(f"the rows already have a column {name}")
+
+
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """Whether ``key``, written as text, falls into ``fold`` of ``folds`` by CRC-32 (NULL: false)."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds == fold, F.lit(False))

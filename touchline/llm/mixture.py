@@ -3,7 +3,7 @@
 The tree has one level per grouping column, such as domain, language and source. The token budget
 starts at the root and is shared among the children of each node in proportion to their weights.
 A child can't take more than its subtree can supply: the tokens of its documents times the most
-epochs allowed. What it leaves over goes to its siblings in proportion to their weights; only when
+epochs allowed, without those of leaves that weigh 0 or lie below a node that does. What it leaves over goes to its siblings in proportion to their weights; only when
 all of them are full does a node itself fall short, which its own siblings then make up for.
 
 Every leaf then repeats whole epochs of its documents and adds the first tokens of one more: the
@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import WORD, fresh_name, stored
+from touchline.llm.frames import WORD, check_new, fresh_name, stored
 
 #: The random key has 52 bits; its upper 12 number the ranges.
 _KEY_SHIFT, _RANGE_SHIFT = 12, 40
@@ -72,18 +72,23 @@ def share_budget(children: DataFrame) -> DataFrame:
 def leaf_budgets(leaves: DataFrame, weights: Mapping[tuple, float], total: float, max_epochs: float) -> DataFrame:
     """``leaves`` (leaf struct l0, l1, ...; tokens) with the ``budget`` of each in tokens."""
     levels = len(leaves.schema["leaf"].dataType.fields)
-    nodes = leaves.withColumn("given", F.lit(float(total)))
-    for depth in range(1, levels + 1):
-        def path(length: int) -> Column:
-            return F.struct(F.lit(0).alias("root"), *[F.col("leaf")[f"l{i}"].alias(f"l{i}") for i in range(length)])
 
+    def path(length: int) -> Column:
+        return F.struct(F.lit(0).alias("root"), *[F.col("leaf")[f"l{i}"].alias(f"l{i}") for i in range(length)])
+
+    weighs = F.lit(True)
+    for depth in range(1, levels + 1):
+        weighs &= _weight(path(depth), depth, weights) > 0
+    usable = F.when(weighs, F.col("tokens") * float(max_epochs)).otherwise(0.0)
+    nodes = leaves.withColumns({"usable": usable, "given": F.lit(float(total))})
+    for depth in range(1, levels + 1):
         nodes = nodes.withColumn("node", path(depth)).withColumn("parent", path(depth - 1))
         children = nodes.groupBy("parent", "node").agg(
-            F.sum(F.col("tokens") * float(max_epochs)).alias("capacity"), F.first("given").alias("given"))
+            F.sum("usable").alias("capacity"), F.first("given").alias("given"))
         shared = share_budget(children.withColumn("weight", _weight(F.col("node"), depth, weights)))
         nodes = nodes.drop("given", "parent").join(
-            shared.select("node", F.col("budget").alias("given")), "node").select("leaf", "tokens", "given")
-    return nodes.withColumnRenamed("given", "budget")
+            shared.select("node", F.col("budget").alias("given")), "node").select("leaf", "tokens", "usable", "given")
+    return nodes.select("leaf", "tokens", F.col("given").alias("budget"))
 
 
 def plan_epochs(sizes: DataFrame, weights: Mapping[tuple, float], total: float | None = None,
@@ -135,8 +140,9 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Mapping[tuple, float
     default as many as the documents have. A leaf's rows come once for each whole epoch in its budget,
     and the first of them in seeded order once more, up to the row that would exceed the budget.
     Rows with equal ids share their place and come together. Leaves without any words give no rows.
-    ``epoch_col`` names a new column for the number of the repeat, from 0.
+    ``epoch_col`` names a new column for the number of the repeat, from 0; ``docs`` can't have it already.
     """
+    check_new(epoch_col, docs)
     leaf = F.struct(*[c.cast("string").alias(f"l{i}") for i, c in enumerate(levels)])
     key = F.col(id_col).cast("string")
     sizes = stored(docs.select(leaf.alias("leaf"), key.alias("id"), count_words(F.col(text_col)).alias("tokens")),
