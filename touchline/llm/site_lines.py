@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import WHITE_SPACE, fresh_name, stored
+from touchline.llm.frames import WHITE_SPACE, check_new, fresh_name, stored
 
 #: With no more boilerplate lines than this in all, the lists go to every executor (8 bytes a line).
 _BROADCAST_LINES = 1_000_000
@@ -30,10 +30,11 @@ def _has_text(line: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_ratio: float = 0.1,
-                      min_pages: int = 5) -> DataFrame:
+                      min_pages: int = 2) -> DataFrame:
     """(site, line_hash, pages, ratio) of lines on more than ``max_ratio`` of a site's pages.
 
-    A line must be on ``min_pages`` pages or more, so that small sites don't lose everything.
+    A line must be on ``min_pages`` pages or more: by default any that repeats, so that a site with a single
+    page keeps its text.
     Pages without a site form one site of their own; pages with NULL text count as pages.
     """
     lines = F.filter(F.split(F.col(text_col), "\n", -1), _has_text)
@@ -49,13 +50,14 @@ def boilerplate_lines(docs: DataFrame, site_col: str, text_col: str, max_ratio:
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str, text_col: str, max_ratio: float = 0.1,
-                     min_pages: int = 5, dropped_col: str | None = None) -> DataFrame:
+                     min_pages: int = 2, dropped_col: str | None = None) -> DataFrame:
     """``docs`` with the boilerplate lines of each site taken out of ``text_col``.
 
     Rows, other columns and the order of the remaining lines stay as they are. Each occurrence of
     a boilerplate line goes, also repeats within a page; a text may end up empty. NULL texts stay
-    NULL. ``dropped_col`` names a new column for the number of lines dropped.
+    NULL. ``dropped_col`` names a new column for the number of lines dropped; ``docs`` can't have it already.
     """
+    check_new(dropped_col, docs)
     found = stored(boilerplate_lines(docs, site_col, text_col, max_ratio, min_pages), "boilerplate")
     site, known = fresh_name("site", docs), fresh_name("boilerplate", docs)
     lists = found.groupBy(F.col("site").alias(site)).agg(F.collect_list("line_hash").alias(known))
