@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import WHITE_SPACE, fresh_name, stored
+from touchline.llm.frames import WHITE_SPACE, check_new, fresh_name, stored
 
 #: Average length of a chunk in bytes, and the longest without a natural end.
 AVERAGE, LONGEST = 20, 512
@@ -172,20 +172,35 @@ def cut(text: str, spans: list[dict]) -> str:
     return b"".join([*kept, data[done:]]).decode()
 
 
+def _numbered(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """``docs`` with a number for each document: its id, or a hash below 0 of id and text where the id isn't its own."""
+    number = F.col(id_col).cast("long")
+    shared = fresh_name("shared_id", docs)
+    repeated = stored(docs.groupBy(number.alias(shared)).count().where(f"`{shared}` IS NOT NULL AND count > 1").select(shared), "repeated_ids")
+    hashed = -F.shiftrightunsigned(F.xxhash64(number, F.col(text_col).cast("string")), 1) - 1
+    joined = docs.join(repeated, number == F.col(shared), "left")
+    return joined.select(*docs.columns, F.when(F.col(shared).isNull() & number.isNotNull(), number).otherwise(hashed).alias(name))
+
+
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_run: int = MIN_RUN,
                  removed_col: str | None = None) -> DataFrame:
     """``docs`` with every passage kept only where it comes first.
 
-    All rows stay, a text may end up empty, and texts without repeats are unchanged. Rows without
-    an id keep their text and are not compared; rows that repeat an id count as one document.
-    ``removed_col`` names a new column for the number of characters cut out.
+    All rows stay, a text may end up empty, and texts without repeats are unchanged. Different texts are
+    compared even if their ids are equal or missing; such rows come in no particular order. Rows equal in id
+    and text count as one document. ``removed_col`` names a new column for the number of characters cut out;
+    ``docs`` can't have it already.
     """
-    spans = repeated_spans(docs, id_col, text_col, min_run)
+    check_new(removed_col, docs)
+    columns = docs.columns
+    document = fresh_name("document", docs)
+    docs = _numbered(docs, id_col, text_col, document)
+    spans = repeated_spans(docs, document, text_col, min_run)
     key, own = fresh_name("repeat_id", docs), fresh_name("repeat_spans", docs)
     spans = spans.select(F.col("doc_id").alias(key), F.col("spans").alias(own))
-    joined = docs.join(spans, F.col(id_col).cast("long") == F.col(key), "left").select(*docs.columns, own)
+    joined = docs.join(spans, F.col(document) == F.col(key), "left").select(*columns, own)
     removed = removed_col or fresh_name("removed", docs)
-    column = docs.columns.index(text_col)
+    column = columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
