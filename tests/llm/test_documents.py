@@ -165,6 +165,15 @@ def test_repeated_passages_stay_only_where_they_come_first(spark, docs, empty):
     assert chunk_dedup.drop_repeats(empty).count() == 0
 
 
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    a, b, c, passage = (prose(90, 800 + i) for i in range(4))
+    rows = [(1, a), (1, b), (None, c), (2, c), (3, f"{a} {passage}"), (4, passage), (5, prose(90, 820)), (5, prose(90, 820))]
+    found = chunk_dedup.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = Counter((r.doc_id, r.text) for r in found)
+    assert kept[1, a] + kept[3, f"{a} {passage}"] == 1 and kept[1, b] == 1 and kept[5, rows[-1][1]] == 2
+    assert kept[None, c] + kept[2, c] == 1  # one of the two copies stays
+
+
 def test_phrases_from_different_places_are_no_repeat(spark):
     rows, phrases = [], []
     for i in range(12):
@@ -195,6 +204,52 @@ def test_site_lines(spark, docs, empty):
     assert site_lines.drop_boilerplate(empty, "source", "text").count() == 0
 
 
+def test_boilerplate_follows_the_share_of_pages_on_sites_of_any_size(spark):
+    pick = random.Random(4)
+    rows = [(i, f"s{site}", "\n".join(pick.sample(["menu", "about us", "terms", " menu ", "", f"own {i}", f"more {i}"], 4)))
+            for site, pages in enumerate((1, 2, 4, 9, 40)) for i in range(100 * site, 100 * site + pages)]
+    found = site_lines.drop_boilerplate(spark.createDataFrame(rows, "i int, site string, text string"), "site", "text", max_ratio=0.3)
+    pages = Counter(site for _, site, _ in rows)
+    on = Counter((site, line) for _, site, text in rows for line in {x.strip() for x in text.split("\n")} if line)
+    assert {r.i: r.text for r in found.collect()} == {
+        i: "\n".join(x for x in text.split("\n") if on[site, x.strip()] < 2 or on[site, x.strip()] / pages[site] <= 0.3)
+        for i, site, text in rows}
+    with pytest.raises(ValueError, match="already"):
+        site_lines.drop_boilerplate(found, "site", "text", dropped_col="I")
+
+
+def plain_budgets(tree: dict, weights: dict, path: tuple, given: float) -> dict:
+    """The budget of each leaf: equal parts by weight, round after round, among the children that can take more."""
+    def usable(path: tuple) -> float:
+        if path and weights.get(path, 1) == 0:
+            return 0
+        return tree[path] if path in tree else sum(usable(p) for p in {q[:len(path) + 1] for q in tree if q[:len(path)] == path})
+
+    if path in tree:
+        return {path: given}
+    children = {p: usable(p) for p in {q[:len(path) + 1] for q in tree if q[:len(path)] == path}}
+    share = dict.fromkeys(children, 0.0)
+    while given > 1e-9 and (active := [p for p in children if weights.get(p, 1) > 0 and children[p] - share[p] > 1e-9]):
+        total = sum(weights.get(p, 1) for p in active)
+        step = min(given / total, *[(children[p] - share[p]) / weights.get(p, 1) for p in active])
+        for p in active:
+            share[p] += step * weights.get(p, 1)
+        given -= step * total
+    return {leaf: x for p in children for leaf, x in plain_budgets(tree, weights, p, share[p]).items()}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_budgets_equal_sharing_in_rounds(spark, seed):
+    pick = random.Random(seed)
+    tokens = {(a, b, a + b + c): pick.randint(1, 300) for a in "xy" for b in "pqr" for c in "12" if pick.random() < 0.8}
+    weights = {p[:n]: pick.choice([0, 0.5, 1, 3]) for p in tokens for n in (1, 2, 3) if pick.random() < 0.6}
+    leaves = spark.createDataFrame([(p, n) for p, n in tokens.items()], "leaf struct<l0: string, l1: string, l2: string>, tokens long")
+    total = pick.choice([200, 900, 5000])
+    found = {tuple(r.leaf): r.budget for r in mixture.leaf_budgets(leaves, weights, total, 2.0).collect()}
+    expected = plain_budgets({p: 2.0 * n for p, n in tokens.items()}, weights, (), total)
+    assert {p: round(x, 6) for p, x in found.items()} == {p: round(x, 6) for p, x in expected.items()}
+
+
 def test_mixture_shares_shortages_among_siblings_first(spark, docs, empty):
     rows = [(f"{d}{i}", d, s, "w " * 10) for d, s, n in (("a", "x", 10), ("a", "y", 200), ("b", "z", 400)) for i in range(n)]
     table = spark.createDataFrame([(f"{r[0]}{r[2]}", *r[1:]) for r in rows], "id string, d string, s string, text string")

@@ -97,12 +97,9 @@ def _placed(merged: DataFrame, tables: int) -> DataFrame:
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The lowest bucket in which each pair meets, at home for one of the two."""
-    def at_home(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        home = own[:, :, :1]
-        return np.where((home == other).any(axis=2), home[:, :, 0], _NEVER).min(axis=1)
-
-    return np.minimum(at_home(a, b), at_home(b, a))
+    """The lowest of the buckets that both vectors of each pair are in."""
+    shared = (a[:, :, :, None] == b[:, :, None, :]).any(axis=3)
+    return np.where(shared, a, _NEVER).min(axis=(1, 2))
 
 
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
