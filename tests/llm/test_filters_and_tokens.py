@@ -155,8 +155,7 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, byte_tokens, piece_t
     pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
     texts = [t for t in mixed_texts() if len(t or "") < 3000]
     rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, pair string").repartition(3)
-    aligned = token_alignment.align(spark, rows, byte_tokens, piece_tokens).withColumn(
-        "groups", F.arrow_udf(token_alignment.notation, "string")("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    aligned = token_alignment.align(spark, rows, byte_tokens, piece_tokens)
     counts = token_alignment.link_counts(spark, aligned, byte_tokens, piece_tokens)
     tokens = {r.doc_id: (r.a_ids, r.b_ids) for r in aligned.collect()}
     found = {r.doc_id: r for r in token_alignment.score_links(spark, aligned, counts, byte_tokens, piece_tokens).collect()}

@@ -12,18 +12,27 @@ from touchline.session import work_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+_BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize")
 #: The ASCII white space characters between words.
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """``df`` computed once and written as Parquet to a new folder that all executors share.
 
     Later reads survive the loss of executors, start from the written rows and
-    know their true size.
+    know their true size. While ``df`` is computed, Parquet readers and Python workers take ``batch_rows``
+    rows at a time, by default as many as the session says; wide rows need less memory with few.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, work_dir(df.sparkSession, job)
+    usual = {key: conf.get(key) for key in _BATCH_ROWS}
+    for key, rows in usual.items():
+        conf.set(key, str(batch_rows or rows))
+    try:
+        df.write.parquet(path)
+    finally:
+        for key, rows in usual.items():
+            conf.set(key, rows)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -27,11 +27,13 @@ from touchline.llm.tokens import ByteTokens, PieceTokens
 #: A pair of ids with this share of all links, or more, is frequent; there are at most 1 / share of those.
 FREQUENT = 1 / (1 << 21)
 #: Links a task holds before it sums them up.
-_HELD = 1 << 22
+_HELD = 1 << 20
 #: In a pair's key the first id stands above this many bits of the second.
 _SHIFT = 32
 #: Rows of a partition that can be told apart.
 _ROW_BITS = 40
+#: Rows of token lists that a task takes at a time.
+BATCH_ROWS = 500
 _TOKENS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 
@@ -41,18 +43,21 @@ def irregular_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, in
     Both arrays rise and have the same last value.
     """
     found: list[tuple[int, int, int, int]] = []
+    size = len(a)
     i = j = 0
-    while i < len(a):
+    while i < size:
         if a[i] == b[j]:
             i, j, step = i + 1, j + 1, 2
-            while i < len(a) and a[i:i + step] == b[j:j + step]:
+            while a[i:i + step] == b[j:j + step]:
                 i, j, step = i + step, j + step, 2 * step
-            while step > 1:
+                if i >= size:
+                    return found
+            while step > 2:
                 step //= 2
                 if a[i:i + step] == b[j:j + step]:
                     i, j = i + step, j + step
-            if i >= len(a):
-                break
+            if a[i] == b[j]:
+                i, j = i + 1, j + 1
         first_a, first_b = i, j
         while (left := a[i]) != (right := b[j]):
             if left < right:
@@ -78,11 +83,35 @@ def group_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _closing(len(a), rows[:, 0], rows[:, 1]), _closing(len(b), rows[:, 2], rows[:, 3])
 
 
+@lru_cache(maxsize=1)
+def _numbers(size: int) -> list[str]:
+    """Every number below ``size`` with a comma behind it, then with a bar, then with a semicolon."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+
+
+def notation(a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray, ends: list[int]) -> list[str]:
+    """The groups of each text, written as ``1,2|3;4|5,6``: the ids 1 and 2 against 3, then 4 against 5 and 6.
+
+    ``a_last`` and ``b_last`` are the places of the ids that end a group, ``ends`` those of both sides up to each text.
+    """
+    size = 1 << max(int(x.max(initial=0)) for x in (a, b)).bit_length()
+    codes = np.empty(len(a) + len(b), np.int32)
+    before_a = np.repeat(np.concatenate(([0], b_last[:-1] + 1)), np.diff(a_last, prepend=-1)) if len(a) else a
+    before_b = np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
+    for ids, last, before, mark in ((a, a_last, before_a, 1), (b, b_last, before_b, 2)):
+        marked = ids.copy()
+        marked[last] += mark * size
+        codes[np.arange(len(ids)) + before] = marked
+    pieces = list(map(_numbers(size).__getitem__, codes.tolist()))
+    return ["".join(pieces[start:end])[:-1] for start, end in zip([0, *ends], ends)]
+
+
 def align(spark: SparkSession, docs: DataFrame, first: ByteTokens, second: PieceTokens, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Token ids of every row by both tokenizers, and the numbers of tokens in each group.
 
-    Returns row (a number of its own for each row), doc_id, a_ids, b_ids, a_sizes and b_sizes. ``first`` encodes a
+    Returns row (a number of its own for each row), doc_id, a_ids, b_ids, a_sizes, b_sizes and groups, which has
+    the groups as text (see ``notation``). ``first`` encodes a
     space and the text, since ``second`` puts that space there itself. NULL and empty texts have no tokens,
     nor has a text whose bytes the tokens of ``second`` don't give back.
     """
@@ -93,10 +122,10 @@ def align(spark: SparkSession, docs: DataFrame, first: ByteTokens, second: Piece
         row = TaskContext.get().partitionId() << _ROW_BITS
         nothing = np.zeros(0, np.int32)
         for batch in batches:
-            for start, group in text_groups(batch, 1, chars=500_000):
+            for start, group in text_groups(batch, 1, chars=200_000):
                 b_ids = [ids if t and ids is not None else nothing for t, ids in zip(group, b.encode([t or "" for t in group]))]
                 a_ids = [a.encode(f" {t}").astype(np.int32) if len(ids) else nothing for t, ids in zip(group, b_ids)]
-                lists, closing = [], []
+                lists = []
                 joined = [np.concatenate(ids) for ids in (a_ids, b_ids)]
                 closing = group_ends(*(v.lengths[ids].cumsum() for v, ids in zip((a, b), joined)))
                 for ids, own, last in zip((a_ids, b_ids), joined, closing):
@@ -105,14 +134,16 @@ def align(spark: SparkSession, docs: DataFrame, first: ByteTokens, second: Piece
                     lists.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own)))
                     sizes = np.diff(last, prepend=-1).astype(np.int32)
                     lists.append(pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array(sizes)))
+                both = np.cumsum([len(x) + len(y) for x, y in zip(a_ids, b_ids)]).tolist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(group))), batch.column(0).slice(start, len(group)),
-                     lists[0], lists[2], lists[1], lists[3]], names=names)
+                     lists[0], lists[2], lists[1], lists[3], pa.array(notation(*joined, *closing, both), pa.string())], names=names)
                 row += len(group)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string"))
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["doc_id"],
-                           *[T.StructField(name, T.ArrayType(T.IntegerType())) for name in _TOKENS]])
+                           *[T.StructField(name, T.ArrayType(T.IntegerType())) for name in _TOKENS],
+                           T.StructField("groups", T.StringType())])
     names = schema.names
     return rows.mapInArrow(run, schema)
 
@@ -139,7 +170,7 @@ def _linked(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]) -> It
     tokens = np.asarray(columns[0].offsets)
     start = 0
     while start < len(batch):
-        stop = max(start + 1, int(np.searchsorted(tokens, tokens[start] + 500_000)))
+        stop = max(start + 1, int(np.searchsorted(tokens, tokens[start] + 200_000)))
         stop = min(stop, len(batch))
         a, b, a_sizes, b_sizes = (c.slice(start, stop - start).flatten().to_numpy() for c in columns)
         in_a, in_b = links(lengths[0][a], lengths[1][b], a_sizes, b_sizes)
@@ -171,7 +202,7 @@ def link_counts(spark: SparkSession, aligned: DataFrame, first: ByteTokens, seco
         yield summed()
 
     found = aligned.select(*_TOKENS).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = stored(found.withColumn("b_id", F.col("pair").bitwiseAND((1 << _SHIFT) - 1)), "link_counts")
+    found = stored(found.withColumn("b_id", F.col("pair").bitwiseAND((1 << _SHIFT) - 1)), "link_counts", BATCH_ROWS)
     most = F.broadcast(found.groupBy("b_id").agg(F.max("n").alias("most")))  # one row per id of the vocabulary at most
     return found.join(most, "b_id").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
@@ -211,7 +242,7 @@ def score_links(spark: SparkSession, aligned: DataFrame, counts: DataFrame, firs
                          *[pa.nulls(len(rare), pa.int64())] * 3, pa.array(keys[rare])], names=schema.names)
 
     kept_names = [f.name for f in kept]
-    found = stored(aligned.mapInArrow(run, schema), "links")
+    found = stored(aligned.mapInArrow(run, schema), "links", BATCH_ROWS)
     more = found.where("pair IS NOT NULL").join(counts, "pair").groupBy("row").agg(
         F.sum("n").alias("more"), F.sum(F.col("best").cast("long")).alias("more_best"))
     return found.where("pair IS NULL").drop("pair").join(more, "row", "left").withColumns({
@@ -223,25 +254,3 @@ def _exact_sums(owner: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     """Sums of 64-bit integers by owner, without rounding."""
     high, low = (np.bincount(owner, part, rows).astype(np.int64) for part in (values >> 24, values & ((1 << 24) - 1)))
     return (high << 24) + low
-
-
-@lru_cache(maxsize=1)
-def _numbers(size: int) -> list[str]:
-    """Every number below ``size`` with a comma behind it, then with a bar, then with a semicolon."""
-    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
-
-
-def notation(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """The groups of each row as text: ``1,2|3;4|5,6`` has the ids 1 and 2 against 3, then 4 against 5 and 6."""
-    a, b, a_size, b_size = (x.flatten().to_numpy() for x in (a_ids, b_ids, a_sizes, b_sizes))
-    size = 1 << max(int(x.max(initial=0)) for x in (a, b)).bit_length()
-    codes = np.empty(len(a) + len(b), np.int64)
-    a_end, b_end = a_size.cumsum(), b_size.cumsum()
-    for ids, ends, before, mark in ((a, a_end, np.repeat(b_end - b_size, a_size), 1), (b, b_end, np.repeat(a_end, b_size), 2)):
-        marked = ids.astype(np.int64)
-        marked[ends - 1] += mark * size
-        codes[np.arange(len(ids)) + before] = marked
-    numbers = _numbers(size)
-    ends = np.cumsum([0, *(len(x) + len(y) for x, y in zip(a_ids, b_ids))]).tolist()
-    return pa.array(["".join([numbers[c] for c in codes[start:end].tolist()])[:-1] for start, end in zip(ends, ends[1:])],
-                    pa.string())

@@ -17,8 +17,8 @@ from touchline.llm.byte_pairs import Vocabulary
 
 #: The split pattern published with the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words an encoder remembers before it starts afresh, and the longest word worth remembering.
-_REMEMBERED, _MEMORABLE = 1_000_000, 64
+#: With this many words remembered, an encoder forgets new ones at once.
+_REMEMBERED = 600_000
 _SPACE = "▁"
 _WORD = regex.compile(r" ( *[^ ]+| *$)")
 
@@ -75,7 +75,8 @@ class PieceTokens:
         of = self._bytes.__getitem__
         for word, ids in zip(words, self._pieces.encode(words, num_threads=1)):
             ids = ids if word else [self._pieces.piece_to_id(_SPACE)]
-            same = b"".join(map(of, ids)) == b" " + word.encode()
+            # Plain letters are always given back; other characters may be changed by the model's normalisation.
+            same = word.isascii() and word.isalpha() or b"".join(map(of, ids)) == b" " + word.encode()
             found[word] = array("i", ids).tobytes() if same else None
         return found
 
@@ -83,15 +84,16 @@ class PieceTokens:
         """Ids of each text; None for a text that the ids don't give back."""
         split = [t.split(" ") if "  " not in t and t[:1] != " " and t[-1:] != " " else _WORD.findall(f" {t}")
                  for t in texts]
-        learned = self._learn(list(set().union(*split).difference(self._known)))
-        known = self._known | learned if len(learned) > len(self._known) else self._known
-        if known is self._known:
-            known.update(learned)
+        known = self._known
+        learned = self._learn(list(set().union(*split).difference(known)))
+        known.update(learned)
         found = []
         for words in split:
             try:
                 found.append(np.frombuffer(b"".join([known[w] for w in words]), np.int32))
             except TypeError:  # a word without ids
                 found.append(None)
-        self._known = {} if len(known) > _REMEMBERED else known
+        if len(known) > _REMEMBERED:
+            for word in learned:
+                del known[word]
         return found
