@@ -129,7 +129,7 @@ def test_groups_end_where_both_arrays_have_an_end(seed):
     assert a[in_a].tolist() == b[in_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
-def plain_alignment(text: str | None, public_tokens, pieces) -> tuple[list, list, list, list]:
+def plain_alignment(text: str | None, public_tokens, pieces, lengths: np.ndarray) -> tuple[list, list, list, list]:
     """Ids of both tokenizers, groups as text, and all pairs of overlapping tokens."""
     if not text:
         return [], [], [], []
@@ -138,8 +138,6 @@ def plain_alignment(text: str | None, public_tokens, pieces) -> tuple[list, list
                pieces.id_to_piece(i).replace("▁", " ").encode() for i in b]
     if b"".join(spelled) != f" {text}".encode():
         return [], [], [], []
-    lengths = ByteTokens.read(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).lengths if not hasattr(plain_alignment, "of") else plain_alignment.of
-    plain_alignment.of = lengths
     ends_a, ends_b = np.cumsum(lengths[a]).tolist(), np.cumsum([len(s) for s in spelled]).tolist()
     groups, last = [], 0
     for end in sorted(set(ends_a) & set(ends_b)):
@@ -159,7 +157,7 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, byte_tokens, piece_t
     counts = token_alignment.link_counts(spark, aligned, byte_tokens, piece_tokens)
     tokens = {r.doc_id: (r.a_ids, r.b_ids) for r in aligned.collect()}
     found = {r.doc_id: r for r in token_alignment.score_links(spark, aligned, counts, byte_tokens, piece_tokens).collect()}
-    plain = [plain_alignment(t, public_tokens, pieces) for t in texts]
+    plain = [plain_alignment(t, public_tokens, pieces, byte_tokens.lengths) for t in texts]
     times = Counter(x for p in plain for x in p[3])
     most = Counter()
     for (_, b), n in times.items():
