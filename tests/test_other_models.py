@@ -145,3 +145,20 @@ def test_loading_twice_leaves_the_same_tables_and_attribution(spark, odd_dir, tm
     raw = jobs.touch.last_paid_click(read_sessions(spark, odd_dir), read_leads(spark, odd_dir))
     again = jobs.touch.last_paid_click(clean["sessions"], clean["leads"])
     assert sorted(rows_of(raw.where("visitor_id IS NOT NULL")), key=repr) == sorted(rows_of(again), key=repr)
+
+
+def test_models_follow_a_busy_visitor_over_many_days(spark):
+    """Every hour of ten days has a click, from one of three channels in turn, and a lead half an hour later."""
+    start = dt.datetime(2024, 1, 1)
+    names = ["vk", "yandex", None]
+    hours = [start + dt.timedelta(hours=h) for h in range(240)]
+    clicks = [("v1", at, None, names[i % 3], "cpc", None) for i, at in enumerate(hours)]
+    leads = [(str(i), "v1", at + dt.timedelta(minutes=30), i, None, 142) for i, at in enumerate(hours)]
+    t = edge_tables(spark, sessions=clicks, leads=leads)
+    found = {r[0]: r[2:] for r in credit.attribution_model_comparison(t.sessions, t.leads).collect()}
+    for place, name in enumerate(names):
+        seen = [len(range(place, i + 1, 3)) / (i + 1) for i in range(240)]
+        own = range(place, 240, 3)
+        assert found[name] == pytest.approx((
+            240 if place == 0 else 0, len(own), sum(seen), sum(range(240)) if place == 0 else 0, sum(own),
+            sum(i * share for i, share in enumerate(seen))))

@@ -50,6 +50,9 @@ CASES = {
     "tag_variants_unicode": (jobs.tag_variants_unicode, audit.TAG_VARIANTS_UNICODE_SQL, False),
     "attribution_input_load": (load.attribution_input_load, load.ATTRIBUTION_INPUT_LOAD_SQL, False),
     "attribution_model_comparison": (jobs.attribution_model_comparison, credit.ATTRIBUTION_MODEL_COMPARISON_SQL, False),
+    "conversion_paths": (jobs.conversion_paths, credit.CONVERSION_PATHS_SQL, False),
+    "app_attribution_shift": (jobs.app_attribution_shift, credit.APP_ATTRIBUTION_SHIFT_SQL, False),
+    "repeat_click_cost": (jobs.repeat_click_cost, spend.REPEAT_CLICK_COST_SQL, False),
     "click_to_close_deciles": (jobs.click_to_close_deciles, lag.CLICK_TO_CLOSE_DECILES_SQL, True),
     "payback_curve": (jobs.payback_curve, mart.PAYBACK_CURVE_SQL, False),
     "tag_variants": (jobs.tag_variants, audit.TAG_VARIANTS_SQL, False),

@@ -7,12 +7,13 @@ visitor, and no visitor's whole history is gathered in one task.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.labels import channel
-from touchline.operators.touch import is_paid
+from touchline.operators.touch import ATTRIBUTED_SQL, is_paid, last_paid_click
+from touchline.operators.traffic import CHANNEL_SQL
 
 
 def won_leads(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,32 +28,95 @@ def won_leads(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             .select("lead_id", "lead.created_at", "lead.visitor_id", "lead.amount"))
 
 
+#: How the values of two stretches of a timeline become those of both.
+_TOGETHER = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+}
+
+
+def _running(events: DataFrame, order: list[str], backwards: bool, **measures: tuple[str, Column]) -> DataFrame:
+    """``events`` with each measure (its kind and column) over the visitor's events up to and with this one.
+
+    Values run within each day first and the totals of the days before are added then, so a crawler's events are
+    spread over as many tasks as it has days.
+    """
+    turned = [F.col(c).desc() if backwards else F.col(c).asc() for c in ["day", *order]]
+    so_far = Window.partitionBy("visitor_id", "day").orderBy(*turned[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("visitor_id").orderBy(turned[0]).rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("visitor_id", "day").agg(
+        *[_TOGETHER[kind][0](value).alias(name) for name, (kind, value) in measures.items()])
+    days = days.select("visitor_id", "day", *[_TOGETHER[kind][0](name).over(earlier).alias(f"_{name}")
+                                              for name, (kind, _) in measures.items()])
+    within = events.select("*", *[_TOGETHER[kind][0](value).over(so_far).alias(name)
+                                  for name, (kind, value) in measures.items()])
+    return within.join(days, ["visitor_id", "day"]).select(*events.columns, *[
+        _TOGETHER[kind][1](F.col(name), F.col(f"_{name}")).alias(name) for name, (kind, _) in measures.items()])
+
+
 def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Won leads and revenue per source and medium under three models, unordered.
 
-    A lead's touches are its visitor's paid clicks up to its creation, repeated visits once. The
-    touches are summed up per lead and channel right after the join, so what is ranked afterwards
-    has one row per channel of a lead, however many clicks its visitor made.
+    A lead's touches are its visitor's paid clicks up to its creation, repeated visits once. Clicks and leads lie on
+    one timeline per visitor and are never paired: read forwards it tells each lead its first and last
+    click and the number of its clicks, of which each gets an equal share of the lead. Read backwards it sums up
+    for each click the shares of the leads behind it.
     """
+    won = won_leads(leads, rules).where(F.col("created_at").isNotNull())
     clicks = (sessions.where(is_paid(F.col("medium"), rules) & F.col("visitor_id").isNotNull())
-              .select("visitor_id", "visit_date", "source", "medium", "campaign").distinct())
-    reached = clicks.join(won_leads(leads, rules), "visitor_id").where("visit_date <= created_at")
-    per_channel = reached.groupBy("lead_id", "source", "medium").agg(
-        F.count(F.lit(1)).alias("clicks"), F.min("visit_date").alias("first"), F.max("visit_date").alias("last"),
-        F.coalesce(F.first("amount"), F.lit(0)).alias("amount"))
-    lead = Window.partitionBy("lead_id")
-    by_name = [F.col("source").asc_nulls_last(), F.col("medium").asc_nulls_last()]
-    shares = per_channel.select(
-        "source", "medium", "amount",
-        (F.row_number().over(lead.orderBy("first", *by_name)) == 1).cast("bigint").alias("is_first"),
-        (F.row_number().over(lead.orderBy(F.col("last").desc(), *by_name)) == 1).cast("bigint").alias("is_last"),
-        (F.col("clicks") / F.sum("clicks").over(lead)).alias("share"))
-    return shares.groupBy(F.col("source").alias("utm_source"), F.col("medium").alias("utm_medium")).agg(
-        F.sum("is_first").alias("first_click_leads"), F.sum("is_last").alias("last_click_leads"),
-        F.sum("share").alias("linear_leads"),
-        F.sum(F.col("is_first") * F.col("amount")).alias("first_click_revenue"),
-        F.sum(F.col("is_last") * F.col("amount")).alias("last_click_revenue"),
-        F.sum(F.col("share") * F.col("amount")).alias("linear_revenue"))
+              .select("visitor_id", "visit_date", "source", "medium", "campaign").distinct()
+              .join(won.select("visitor_id").distinct(), "visitor_id", "left_semi")
+              .groupBy("visitor_id", F.col("visit_date").alias("at"), "source", "medium")
+              .agg(F.count(F.lit(1)).alias("clicks")))
+    channel_key = F.struct(F.col("source").isNull().alias("no_source"), "source",
+                           F.col("medium").isNull().alias("no_medium"), "medium")
+    clicks = clicks.where(F.col("at").isNotNull()).select(
+        "visitor_id", "at", F.lit(False).alias("is_lead"), channel_key.alias("channel"), "clicks",
+        F.lit(None).cast("bigint").alias("amount"))
+    events = clicks.unionByName(won.select(
+        "visitor_id", F.col("created_at").alias("at"), F.lit(True).alias("is_lead"),
+        F.lit(0).cast("bigint").alias("clicks"), F.coalesce("amount", F.lit(0)).alias("amount")), allowMissingColumns=True)
+    events = events.withColumn("day", F.to_date("at")).repartition("visitor_id", "day")
+    # Of the clicks at one instant only the smallest channel can be a lead's first or last.
+    instant = Window.partitionBy("visitor_id", "day", "at")
+    events = events.withColumn("leading", F.col("channel") == F.min("channel").over(instant))
+    click = F.when(F.col("leading"), F.struct("at", "channel"))
+    found = _running(events, ["at", "is_lead"], False, touches=("sum", F.col("clicks")),
+                     first=("min", click), last=("max", click))
+    reached = F.col("is_lead") & (F.col("touches") > 0)
+    share = F.when(reached, 1 / F.col("touches"))
+    found = _running(found, ["at", "is_lead"], True, shares=("sum", share), worth=("sum", share * F.col("amount")))
+
+    def credited(key: Column, first: Column, last: Column, linear: Column, worth: Column) -> Column:
+        amount = F.coalesce("amount", F.lit(0))
+        return F.struct(
+            key["source"].alias("utm_source"), key["medium"].alias("utm_medium"), first.alias("first_click_leads"),
+            last.alias("last_click_leads"), linear.alias("linear_leads"), (first * amount).alias("first_click_revenue"),
+            (last * amount).alias("last_click_revenue"), worth.alias("linear_revenue"))
+
+    none, one, nothing = F.lit(0).cast("bigint"), F.lit(1).cast("bigint"), F.lit(0.0)
+    parts = F.when(reached, F.array(credited(F.col("first.channel"), one, none, nothing, nothing),
+                                    credited(F.col("last.channel"), none, one, nothing, nothing)))
+    parts = parts.when(~F.col("is_lead") & (F.col("shares") > 0), F.array(credited(
+        F.col("channel"), none, none, F.col("clicks") * F.col("shares"), F.col("clicks") * F.col("worth"))))
+    credits = found.select(F.inline(parts))
+    return credits.groupBy("utm_source", "utm_medium").agg(*[F.sum(c).alias(c) for c in credits.columns[2:]])
+
+
+def journeys(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The visits that make up visitors' journeys: ``visitor_id, visit_date, day, channel, won``.
+
+    ``won`` is the visitor's first won lead (earliest, then smallest id, then smallest amount, NULL last), a struct
+    that is NULL if there is none. Later visits are left out, and repeated ones count once.
+    """
+    visits = sessions.where(F.col("visitor_id").isNotNull()).select(
+        "visitor_id", "visit_date", F.to_date("visit_date").alias("day"),
+        channel(F.col("source"), rules).alias("channel")).distinct()
+    first = F.min(F.struct("created_at", "lead_id", F.col("amount").isNull().alias("open"), "amount"))
+    won = (leads.where((F.col("status_id") == rules.won_status) & F.col("visitor_id").isNotNull())
+           .groupBy("visitor_id").agg(first.alias("won")))
+    return visits.join(won, "visitor_id", "left").where("won IS NULL OR visit_date <= won.created_at")
 
 
 def journey_steps(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -63,16 +127,11 @@ def journey_steps(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_
     won lead is followed up to the first of them. Steps are found within each day first and then
     between a visitor's days, so a crawler's visits are spread over as many tasks as it has days.
     """
-    visits = sessions.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", "visit_date", F.to_date("visit_date").alias("day"),
-        channel(F.col("source"), rules).alias("channel")).distinct()
-    won = (leads.where((F.col("status_id") == rules.won_status) & F.col("visitor_id").isNotNull())
-           .groupBy("visitor_id").agg(F.min("created_at").alias("won_at")))
-    counted = visits.join(won, "visitor_id", "left").where("won_at IS NULL OR visit_date <= won_at")
     here = F.struct("channel")
     in_day = Window.partitionBy("visitor_id", "day").orderBy("visit_date", F.col("channel").asc_nulls_last())
-    placed = counted.select("visitor_id", "day", here.alias("here"), F.col("won_at").isNotNull().alias("won"),
-                            F.lag(here).over(in_day).alias("before"), F.lead(here).over(in_day).alias("after"))
+    placed = journeys(sessions, leads, rules).select(
+        "visitor_id", "day", here.alias("here"), F.col("won").isNotNull().alias("won"),
+        F.lag(here).over(in_day).alias("before"), F.lead(here).over(in_day).alias("after"))
     nowhere = F.lit(None).cast("string")
     inside = placed.where("after IS NOT NULL").select(
         F.col("here").alias("origin"), F.col("after").alias("target"), nowhere.alias("end"))
@@ -90,6 +149,52 @@ def journey_steps(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_
     return inside.union(between).groupBy("origin", "target", "end").agg(F.count(F.lit(1)).alias("steps"))
 
 
+def app_attribution_shift(sessions: DataFrame, app_visits: DataFrame, leads: DataFrame,
+                          rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How credit moves between channels once visits in the app count too, unordered.
+
+    Visitors and their leads per channel of the last paid click on the site (``site_source``, ``site_medium``, NULL
+    without one) and of the last one on site or app (``utm_source``, ``utm_medium``). The NULL visitor is left out.
+    """
+    visit = ["visitor_id", "visit_date", "source", "medium", "campaign"]
+    site = sessions.where(F.col("visitor_id").isNotNull()).select(*visit)
+    both = site.unionByName(app_visits.where(F.col("visitor_id").isNotNull()).select(*visit))
+    alone = last_paid_click(site, leads, rules).select(
+        "visitor_id", F.col("utm_source").alias("site_source"), F.col("utm_medium").alias("site_medium"),
+        F.col("lead_id").alias("site_lead"), F.col("amount").alias("site_amount"))
+    moved = last_paid_click(both, leads, rules).join(alone, "visitor_id", "left")
+    return moved.groupBy("site_source", "site_medium", "utm_source", "utm_medium").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count("site_lead").alias("site_leads"),
+        F.count("lead_id").alias("joint_leads"), F.coalesce(F.sum("site_amount"), F.lit(0)).alias("site_revenue"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("joint_revenue"))
+
+
+def conversion_paths(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Visitors, clients and revenue per sequence of channels that journeys follow, unordered.
+
+    ``path`` joins a journey's channels by `` > ``, visits in a row of one channel once and a NULL channel as
+    ``(none)``. Repeats are dropped within each day first, so the one row that a crawler's path needs
+    is put together from its changes of channel, not from its visits.
+    """
+    here = F.struct("channel")
+    in_day = Window.partitionBy("visitor_id", "day").orderBy("visit_date", F.col("channel").asc_nulls_last())
+    steps = (journeys(sessions, leads, rules).withColumn("before", F.lag(here).over(in_day))
+             .where(~F.col("before").eqNullSafe(here)))
+    in_order = F.array_sort(F.collect_list(F.struct("visit_date", F.col("channel").isNull().alias("none"), "channel")))
+    days = steps.groupBy("visitor_id", "day").agg(in_order.alias("steps"), F.first("won").alias("won"))
+    days = days.select("visitor_id", "day", "won", F.transform("steps", lambda s: F.struct(s.getField("channel").alias("channel"))).alias("steps"))
+    earlier = F.lag(F.element_at("steps", -1)).over(Window.partitionBy("visitor_id").orderBy("day"))
+    days = days.withColumn("again", earlier.eqNullSafe(F.element_at("steps", 1)))
+    names = F.transform("steps", lambda s: F.coalesce(s.getField("channel"), F.lit("(none)")))
+    kept = F.when(F.col("again"), F.slice(names, 2, F.size("steps"))).otherwise(names)
+    paths = days.groupBy("visitor_id").agg(
+        F.array_sort(F.collect_list(F.struct("day", kept.alias("names")))).alias("days"), F.first("won").alias("won"))
+    path = F.array_join(F.flatten("days.names"), " > ")
+    return paths.groupBy(path.alias("path")).agg(
+        F.count(F.lit(1)).alias("visitors"), F.count("won").alias("clients"),
+        F.coalesce(F.sum("won.amount"), F.lit(0)).alias("revenue"))
+
+
 def markov_channel_credit(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Clients credited to each channel by the share of wins that would be lost without it.
 
@@ -153,3 +258,44 @@ SELECT source AS utm_source, medium AS utm_medium,
        sum(share * amount) AS linear_revenue
 FROM touches GROUP BY source, medium
 """
+
+# Reference SQL: every journey as text, then counted.
+CONVERSION_PATHS_SQL = f"""
+WITH won AS (
+  SELECT visitor_id, created_at AS won_at, coalesce(amount, 0) AS revenue
+  FROM leads WHERE status_id = 142 AND visitor_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY visitor_id ORDER BY created_at, lead_id, leads.amount NULLS LAST) = 1
+),
+visits AS (
+  SELECT DISTINCT visitor_id, visit_date, {CHANNEL_SQL} AS channel
+  FROM sessions LEFT JOIN won USING (visitor_id)
+  WHERE visitor_id IS NOT NULL AND (won_at IS NULL OR visit_date <= won_at)
+),
+steps AS (
+  SELECT *, row_number() OVER visitor = 1 OR channel IS DISTINCT FROM lag(channel) OVER visitor AS is_step
+  FROM visits WINDOW visitor AS (PARTITION BY visitor_id ORDER BY visit_date, channel NULLS LAST)
+),
+journeys AS (
+  SELECT visitor_id, string_agg(coalesce(channel, '(none)'), ' > ' ORDER BY visit_date, channel NULLS LAST) AS path
+  FROM steps WHERE is_step GROUP BY visitor_id
+)
+SELECT path, count(*) AS visitors, count(won_at) AS clients, CAST(coalesce(sum(revenue), 0) AS BIGINT) AS revenue
+FROM journeys LEFT JOIN won USING (visitor_id) GROUP BY path
+"""
+
+# Reference SQL: the attribution of site visits next to that of site and app visits.
+APP_ATTRIBUTION_SHIFT_SQL = f"""
+WITH site AS (SELECT * FROM ({ATTRIBUTED_SQL}) found),
+joint AS (
+  WITH sessions AS (
+    SELECT visitor_id, visit_date, source, medium, campaign FROM main.sessions
+    UNION ALL SELECT visitor_id, visit_date, source, medium, campaign FROM app_visits
+  )
+  SELECT * FROM ({ATTRIBUTED_SQL}) found
+)
+SELECT site.utm_source AS site_source, site.utm_medium AS site_medium, joint.utm_source, joint.utm_medium,
+       count(*) AS visitors, count(site.lead_id) AS site_leads, count(joint.lead_id) AS joint_leads,
+       CAST(coalesce(sum(site.amount), 0) AS BIGINT) AS site_revenue,
+       CAST(coalesce(sum(joint.amount), 0) AS BIGINT) AS joint_revenue
+FROM joint LEFT JOIN site USING (visitor_id) WHERE visitor_id IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

@@ -27,6 +27,29 @@ def stacked_spend(ads: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def repeat_click_cost(sessions: DataFrame, ads: dict[str, DataFrame], medium: str = "cpc") -> DataFrame:
+    """Clicks per day, source and campaign, and what repeated clicks of the same visitors cost, unordered.
+
+    Clicks are visits of ``medium``, the one paid by click; visits equal in every column are one. Of a visitor's
+    clicks all but the first are repeats; those without a visitor id never are. ``repeat_cost`` is the share of the
+    day's spend that the repeats make up. Spend without clicks is left out.
+    """
+    key = [F.to_date("visit_date").alias("visit_date"), F.col("source").alias("utm_source"),
+           F.col("campaign").alias("utm_campaign")]
+    clicks = (sessions.where(F.col("medium") == medium).distinct().groupBy(*key, "visitor_id")
+              .agg(F.count(F.lit(1)).alias("clicks")))
+    repeats = F.when(F.col("visitor_id").isNull(), 0).otherwise(F.col("clicks") - 1)
+    spend = stacked_spend(ads).where(F.col("utm_medium") == medium).select(
+        F.col("campaign_date").alias("visit_date"), "utm_source", "utm_campaign", F.lit(0).alias("clicks"),
+        F.lit(0).alias("repeat_clicks"), F.col("daily_spent").alias("cost"))
+    facts = clicks.select("visit_date", "utm_source", "utm_campaign", "clicks", repeats.alias("repeat_clicks"),
+                          F.lit(0).alias("cost")).unionByName(spend)
+    return facts.groupBy("visit_date", "utm_source", "utm_campaign").agg(
+        F.sum("clicks").alias("clicks"), F.sum("repeat_clicks").alias("repeat_clicks"),
+        F.coalesce(F.sum("cost"), F.lit(0)).alias("total_cost"),
+    ).where("clicks > 0").withColumn("repeat_cost", F.col("total_cost") * (F.col("repeat_clicks") / F.col("clicks")))
+
+
 def spend_by_platform(ads: dict[str, DataFrame]) -> DataFrame:
     """One row: ``cost_vk``, ``cost_yandex`` and ``total_costs``.
 
@@ -86,3 +109,20 @@ UNION ALL
 SELECT campaign_date AS visit_date, 'yandex' AS platform, CAST(sum(daily_spent) AS BIGINT) AS daily_spent
 FROM ya_ads GROUP BY campaign_date
 """
+
+# Reference SQL: distinct clicks beside the spend on them.
+REPEAT_CLICK_COST_SQL = """
+WITH clicks AS (
+  SELECT CAST(visit_date AS DATE) AS visit_date, source AS utm_source, campaign AS utm_campaign,
+         count(*) AS clicks, count(visitor_id) - count(DISTINCT visitor_id) AS repeat_clicks
+  FROM (SELECT DISTINCT * FROM sessions WHERE medium = 'cpc') GROUP BY 1, 2, 3
+),
+spend AS (
+  SELECT campaign_date, utm_source, utm_campaign, sum(daily_spent) AS cost
+  FROM (SELECT * FROM vk_ads UNION ALL SELECT * FROM ya_ads) WHERE utm_medium = 'cpc' GROUP BY 1, 2, 3
+)
+SELECT clicks.*, CAST(coalesce(cost, 0) AS BIGINT) AS total_cost,
+       coalesce(cost, 0)::DOUBLE * (repeat_clicks / clicks) AS repeat_cost
+FROM clicks LEFT JOIN spend ON campaign_date = visit_date AND clicks.utm_source IS NOT DISTINCT FROM spend.utm_source
+     AND clicks.utm_campaign IS NOT DISTINCT FROM spend.utm_campaign
+"""

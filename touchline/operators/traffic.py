@@ -198,7 +198,8 @@ def ads_organic_correlation(daily: DataFrame) -> DataFrame:
                            corr("p").alias("corr_paid_organic"))
 
 
-_CHANNEL_SQL = """CASE WHEN source LIKE '%andex%' THEN 'yandex'
+# Reference SQL: the channel of a visit.
+CHANNEL_SQL = """CASE WHEN source LIKE '%andex%' THEN 'yandex'
             WHEN source LIKE '%telegram%' OR source LIKE '%tg%' THEN 'telegram'
             WHEN source LIKE '%vc%' OR source LIKE '%vk%' THEN 'vk'
             WHEN source LIKE '%facebook%' THEN 'facebook'
@@ -213,7 +214,7 @@ VISITOR_DISTINCT_TOTAL_SQL = "SELECT count(DISTINCT visitor_id) AS distinct_visi
 
 # Reference SQL: visits per channel, medium, campaign label and day.
 CHANNEL_TRAFFIC_SQL = f"""
-SELECT {_CHANNEL_SQL} AS utm_source, medium AS utm_medium,
+SELECT {CHANNEL_SQL} AS utm_source, medium AS utm_medium,
        coalesce(campaign, 'organic') AS utm_campaign,
        strftime(CAST(visit_date AS DATE), '%d-%m-%Y') AS visit_date,
        CAST(week(CAST(visit_date AS DATE)) AS BIGINT) AS visit_week,
@@ -224,7 +225,7 @@ FROM sessions GROUP BY 1, 2, 3, 4, 5, 6
 
 # Reference SQL: visits per channel, medium and campaign label for each ISO week.
 CHANNEL_TRAFFIC_WEEKLY_SQL = f"""
-SELECT {_CHANNEL_SQL} AS utm_source, medium AS utm_medium,
+SELECT {CHANNEL_SQL} AS utm_source, medium AS utm_medium,
        coalesce(campaign, 'organic') AS utm_campaign,
        CAST(isoyear(CAST(visit_date AS DATE)) AS BIGINT) AS iso_year,
        CAST(week(CAST(visit_date AS DATE)) AS BIGINT) AS visit_week,
@@ -234,7 +235,7 @@ FROM sessions GROUP BY 1, 2, 3, 4, 5
 
 # Reference SQL: visits per channel, medium and campaign label for each month.
 CHANNEL_TRAFFIC_MONTHLY_SQL = f"""
-SELECT {_CHANNEL_SQL} AS utm_source, medium AS utm_medium,
+SELECT {CHANNEL_SQL} AS utm_source, medium AS utm_medium,
        coalesce(campaign, 'organic') AS utm_campaign,
        CAST(year(visit_date) AS BIGINT) AS visit_year,
        CAST(month(visit_date) AS BIGINT) AS visit_month,
@@ -244,7 +245,7 @@ FROM sessions GROUP BY 1, 2, 3, 4, 5
 
 # Reference SQL: raw sources with their channel and visit count.
 SOURCE_CHANNEL_MAP_SQL = f"""
-SELECT source, {_CHANNEL_SQL} AS utm_source, count(*) AS visits FROM sessions GROUP BY source
+SELECT source, {CHANNEL_SQL} AS utm_source, count(*) AS visits FROM sessions GROUP BY source
 """
 
 # Reference SQL: attributed visitors per source, medium and day, in report order.

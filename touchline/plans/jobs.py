@@ -190,8 +190,23 @@ def markov_channel_credit(spark: SparkSession, tables_dir: str, rules: Rules = D
     return credit.markov_channel_credit(t.sessions, t.leads, rules)
 
 
+def conversion_paths(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return credit.conversion_paths(t.sessions, t.leads, rules)
+
+
+def app_attribution_shift(spark: SparkSession, tables_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return credit.app_attribution_shift(t.sessions, tables.read_table(spark, tables_dir, "app_visits"), t.leads, rules)
+
+
 # ----- spend ---------------------------------------------------------------
 
+def repeat_click_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = tables.load_tables(spark, tables_dir)
+    return spend.repeat_click_cost(t.sessions, t.ads)
+
+
 def _ads(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {platform: tables.read_table(spark, tables_dir, name)
             for platform, name in tables.AD_PLATFORMS.items()}
