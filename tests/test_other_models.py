@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from touchline.config import DEFAULT_RULES
-from touchline.operators import audit, credit, lag, mart
+from touchline.operators import audit, blocks, credit, lag, mart
 from touchline.plans import jobs, load
 from touchline.sources.tables import APP_VISITS_SCHEMA, LEAD_CLOSINGS_SCHEMA, read_leads, read_sessions
 from touchline.sources.versioned import VersionedTable
@@ -70,11 +71,12 @@ def brute_markov(sessions, leads):
     return {(None if c[1] else c[2]): (e, wins * e / whole if wins else 0.0) for c, e in effects.items()}
 
 
-@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
-def test_markov_credit_equals_the_chain_stepped_through(spark, request, which):
+@pytest.mark.parametrize("which, side", [("sf0001", 512), ("sf0001", 4), ("odd_dir", 512)])
+def test_markov_credit_equals_the_chain_stepped_through(spark, request, which, side):
     tables_dir = request.getfixturevalue(which)
-    found = {r[0]: r[1:] for r in jobs.markov_channel_credit(spark, tables_dir).collect()}
-    expected = brute_markov(read_sessions(spark, tables_dir).collect(), read_leads(spark, tables_dir).collect())
+    sessions, leads = read_sessions(spark, tables_dir), read_leads(spark, tables_dir)
+    found = {r[0]: r[1:] for r in credit.markov_channel_credit(sessions, leads, side=side).collect()}
+    expected = brute_markov(sessions.collect(), leads.collect())
     assert found.keys() == expected.keys()
     for name, values in expected.items():
         assert found[name] == pytest.approx(values, rel=1e-6, abs=1e-9), name
@@ -85,6 +87,25 @@ def test_markov_credit_without_wins_is_zero(spark):
     assert rows_of(credit.markov_channel_credit(t.sessions, t.leads)) == [(None, 0.0, 0.0)]
 
 
+def test_markov_credit_without_journeys_is_empty(spark):
+    t = edge_tables(spark, sessions=[], leads=[won("1", "v1", "2024-01-05", 100)])
+    assert rows_of(credit.markov_channel_credit(t.sessions, t.leads)) == []
+
+
+def test_inverse_in_blocks_equals_the_whole_one(spark):
+    rng = np.random.default_rng(3)
+    whole = np.eye(11) * 3 - rng.random((11, 11)) * (rng.random((11, 11)) < 0.2)
+    cuts = [0, 2, 7, 11]
+    cells = [(i, j, cuts[i + 1] - cuts[i], cuts[j + 1] - cuts[j], r - cuts[i], c - cuts[j], float(whole[r, c]))
+             for i in range(3) for j in range(3) for r in range(cuts[i], cuts[i + 1])
+             for c in range(cuts[j], cuts[j + 1]) if whole[r, c]]
+    df = spark.createDataFrame(cells, "i int, j int, height int, width int, row int, col int, value double")
+    found = np.zeros((11, 11))
+    for b in blocks.inverse(blocks.from_cells(df), 3).collect():
+        found[cuts[b.i]:cuts[b.i + 1], cuts[b.j]:cuts[b.j + 1]] = blocks.as_matrix(b.height, b.width, bytes(b.cells))
+    assert found == pytest.approx(np.linalg.inv(whole), abs=1e-12)
+
+
 def test_models_share_one_lead_between_its_clicks(spark):
     clicks = [visit("v1", "2024-01-01", "10:00", "vk"), visit("v1", "2024-01-01", "10:00", "vk"),
               visit("v1", "2024-01-02", "10:00", None), visit("v1", "2024-01-03", "10:00", "yandex"),

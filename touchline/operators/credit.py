@@ -6,14 +6,18 @@ visitor, and no visitor's whole history is gathered in one task.
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES, Rules
 from touchline.functions.labels import channel
+from touchline.operators import blocks
 from touchline.operators.touch import ATTRIBUTED_SQL, is_paid, last_paid_click
 from touchline.operators.traffic import CHANNEL_SQL
+from touchline.session import checkpoint_dir
 
 
 def won_leads(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -195,40 +199,65 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAU
         F.coalesce(F.sum("won.amount"), F.lit(0)).alias("revenue"))
 
 
-def markov_channel_credit(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def markov_channel_credit(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES,
+                          side: int = 512) -> DataFrame:
     """Clients credited to each channel by the share of wins that would be lost without it.
 
     Journeys form a Markov chain over the channels. ``removal_effect`` is the share of the chance to
     win that passes through the channel; ``credited_clients`` divides the won journeys in proportion
-    to it. Both are 0 if no journey is won. The driver solves the chain from one row per pair of
-    channels that follow each other.
+    to it. Both are 0 if no journey is won. The chain is solved in blocks of about ``side`` channels,
+    so hand-typed sources may add any number of channels.
     """
-    steps = journey_steps(sessions, leads, rules).collect()
-    found = {s.origin.channel for s in steps if s.origin} | {s.target.channel for s in steps if s.target}
-    names = sorted(found, key=lambda name: (name is None, name or ""))
-    place = {name: i for i, name in enumerate(names)}
-    start, moves = np.zeros(len(names)), np.zeros((len(names), len(names)))
-    won, left = np.zeros(len(names)), np.zeros(len(names))
-    for step in steps:
-        if step.origin is None:
-            start[place[step.target.channel]] += step.steps
-            continue
-        origin = place[step.origin.channel]
-        left[origin] += step.steps
-        if step.target is not None:
-            moves[origin, place[step.target.channel]] += step.steps
-        elif step.end == "won":
-            won[origin] += step.steps
-    effect = credit = np.zeros(len(names))
-    if won.any():
-        visits = np.linalg.inv(np.eye(len(names)) - moves / left[:, None])  # expected, from channel to channel
-        from_here = visits @ (won / left)
-        reached = start / start.sum() @ visits / np.diag(visits)
-        effect = reached * from_here / (start / start.sum() @ from_here)
-        credit = won.sum() * effect / effect.sum()
-    return sessions.sparkSession.createDataFrame(
-        list(zip(names, effect.tolist(), credit.tolist())),
-        "utm_source string, removal_effect double, credited_clients double")
+    checkpoint_dir(sessions.sparkSession)
+    origin = F.struct(F.when(F.col("origin").isNull(), F.lit("start")).alias("end"), "origin.channel")
+    steps = journey_steps(sessions, leads, rules).select(
+        origin.alias("origin"), F.struct("end", "target.channel").alias("target"), "steps").checkpoint(eager=True)
+    goal = F.when(F.col("origin.end") == "start", F.struct(F.lit("won").alias("end"), F.lit(None).cast("string").alias("channel")))
+    states = (steps.select(F.explode(F.array("origin", "target", goal)).alias("state"))
+              .where("state IS NOT NULL AND NOT state.end <=> 'lost'").distinct().checkpoint(eager=True))
+    count = max(1, -(-states.count() // side))
+    # The start and the goal are the first two states of the first block.
+    block = F.when(F.col("state.end").isNotNull(), 0).otherwise(F.pmod(F.xxhash64("state.channel"), F.lit(count))).cast("int")
+    in_block = Window.partitionBy("block")
+    place = F.row_number().over(in_block.orderBy(F.col("state.end").asc_nulls_last(), F.col("state.channel").asc_nulls_last()))
+    placed = states.withColumn("block", block).select(
+        "state", "block", (place - 1).alias("place"), F.count(F.lit(1)).over(in_block).cast("int").alias("size"))
+
+    left = steps.groupBy("origin").agg(F.sum("steps").alias("left"))
+    rows = placed.select(F.col("state").alias("origin"), F.col("block").alias("i"), F.col("place").alias("row"), F.col("size").alias("height"))
+    cols = placed.select(F.col("state").alias("target"), F.col("block").alias("j"), F.col("place").alias("col"), F.col("size").alias("width"))
+    cell = ["i", "j", "height", "width", "row", "col"]
+    moves = (steps.join(left, "origin").join(rows, "origin").join(cols, "target")
+             .select(*cell, (-F.col("steps") / F.col("left")).alias("value")))
+    stays = placed.select(F.col("block").alias("i"), F.col("block").alias("j"), F.col("size").alias("height"),
+                          F.col("size").alias("width"), F.col("place").alias("row"), F.col("place").alias("col"), F.lit(1.0).alias("value"))
+    visits = blocks.inverse(blocks.from_cells(moves.union(stays)), count)  # expected, from state to state
+
+    def read_off(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each state's visits from the start, from itself, and its chance to win."""
+        for part in parts:
+            for p in part.itertuples():
+                found = blocks.as_matrix(p.height, p.width, p.cells)
+                if p.i == 0:
+                    yield pd.DataFrame({"block": p.j, "place": range(p.width), "reached": found[0], "again": 0.0, "wins": 0.0})
+                if p.j == 0:
+                    yield pd.DataFrame({"block": p.i, "place": range(p.height), "reached": 0.0, "again": 0.0, "wins": found[:, 1]})
+                if p.i == p.j:
+                    yield pd.DataFrame({"block": p.i, "place": range(p.height), "reached": 0.0, "again": found.diagonal(), "wins": 0.0})
+
+    chances = (visits.mapInPandas(read_off, "block int, place int, reached double, again double, wins double")
+               .groupBy("block", "place").agg(*[F.sum(c).alias(c) for c in ("reached", "again", "wins")]))
+    through = (placed.join(chances, ["block", "place"])
+               .select("state", "reached", (F.col("reached") / F.col("again") * F.col("wins")).alias("through"))
+               .checkpoint(eager=True))
+    channels = through.where("state.end IS NULL")
+    whole = channels.agg(F.sum("through").alias("all_through")).crossJoin(
+        through.where("state.end = 'won'").agg(F.max("reached").alias("chance"))).crossJoin(
+        steps.where("target.end = 'won'").agg(F.sum("steps").alias("won")))  # one row
+    share = [F.col("through") / F.col("chance"), F.col("won") * F.col("through") / F.col("all_through")]
+    effect, credit = (F.when(F.col("won") > 0, x).otherwise(0.0) for x in share)
+    return channels.crossJoin(F.broadcast(whole)).select(
+        F.col("state.channel").alias("utm_source"), effect.alias("removal_effect"), credit.alias("credited_clients"))
 
 
 # Reference SQL: every touch of every won lead ranked and shared out.
