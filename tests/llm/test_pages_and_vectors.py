@@ -72,8 +72,29 @@ def test_cut_has_the_least_cost(seed):
     assert cost(page_text.minimum_cut(scores, edges)) == pytest.approx(min(map(cost, product([False, True], repeat=7))))
 
 
-@pytest.mark.parametrize("block", [8, 1024])
-def test_vector_links_equal_a_comparison_of_all_pairs(spark, block):
+@pytest.mark.parametrize("size, hashes", [(32, 2), (32, 3), (64, 3), (64, 4), (1024, 3)])
+def test_vectors_of_one_direction_meet_in_a_bucket(size, hashes):
+    pick = np.random.default_rng(5)
+    first = pick.normal(size=(1000, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    apart = pick.normal(size=first.shape)
+    apart -= (apart * first).sum(axis=1, keepdims=True) * first
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    second = 0.96 * first + (1 - 0.96 ** 2) ** 0.5 * apart
+    a, b = vector_links.buckets(first, hashes), vector_links.buckets(second, hashes)
+    met = (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3))
+    assert met.mean() >= 0.998
+    chance = (a[:-1, :, :, None] == b[1:, :, None, :]).any(axis=(1, 2, 3))
+    assert chance.mean() < 0.1
+
+
+def test_hashes_grow_with_the_number_of_vectors():
+    counts = [vector_links.hashes_for(10 ** n, 64) for n in range(13)]
+    assert counts == sorted(counts) and counts[0] == 2 and counts[-1] == 4
+
+
+@pytest.mark.parametrize("block, hashes", [(8, None), (1024, None), (1024, 3), (8, 4)])
+def test_vector_links_equal_a_comparison_of_all_pairs(spark, block, hashes):
     pick = np.random.default_rng(1)
     centres = pick.normal(size=(20, 32))
     vectors = np.concatenate([centres.repeat(6, axis=0) + 0.12 * pick.normal(size=(120, 32)), centres[:5], centres[:5] * 3])
@@ -82,7 +103,7 @@ def test_vector_links_equal_a_comparison_of_all_pairs(spark, block):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 32, [None] * 32, [float("nan")] * 32, [float("inf")] * 32, [1.0]]
     table = spark.createDataFrame(rows + [(1000 + i, v) for i, v in enumerate(odd)], "vec_id long, embedding array<double>")
-    found = {r.vec_id: r for r in vector_links.near_duplicates(table, block=block).collect()}
+    found = {r.vec_id: r for r in vector_links.near_duplicates(table, hashes=hashes, block=block).collect()}
     assert [found[i].n_links for i in range(len(vectors))] == (links.sum(axis=1) - 1).tolist()
     group = np.arange(len(vectors))
     for _ in range(20):
