@@ -34,6 +34,10 @@ def odd_texts() -> list[str | None]:
             "same " * 500, prose(80, 2), prose(80, 2), prose(80, 3, "south"), prose(80, 4, "south")]
 
 
+#: Words of a language that no profile knows, spelled with letters of the known ones.
+STRANGE = ["hw", "tl", "oo", "rsi", "nq", "aei"]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, t, ("north", "south")[i > 12], "s1" if i % 2 else None, "x", "y") for i, t in enumerate(odd_texts())]
@@ -118,6 +122,17 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert {r.lang_pred for r in hyper_language.predict_language(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_go_and_short_ones_stay(spark):
+    rows = [(i, prose(40, i, lang), lang) for i in range(40) for lang in SYLLABLES]
+    learned = hyper_language.learn_profiles(spark.createDataFrame(rows, "doc_id int, text string, lang string"), "text", "lang")
+    pick = random.Random(8)
+    strange = [" ".join("".join(pick.choices(STRANGE, k=3)) for _ in range(n)) for n in (60, 600)]
+    texts = [*strange, *[prose(n, 900 + n, lang) for n in (3, 10, 300) for lang in SYLLABLES]]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    kept = {r.doc_id: r.lang for r in hyper_language.keep_known_languages(table, learned).collect()}
+    assert kept == dict(enumerate(["north", "south"] * 3, start=2))
+
+
 def test_quality_statistics_equal_a_plain_count(docs, empty):
     ratios = quality.ngram_log_ratios(docs, docs.where("doc_id = 11").select("doc_id"))
     for row in quality.judge(docs, ratios).collect():

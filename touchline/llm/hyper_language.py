@@ -96,36 +96,49 @@ def _bound(spelled: np.ndarray, dimensions: int) -> np.ndarray:
     return first[place[:, 0]] * second[place[:, 1]] * vectors[place[:, 2]]
 
 
-def bundles(texts: list[str | None], dimensions: int = DIMENSIONS) -> np.ndarray:
-    """One vector per text, the sum of its sequences' vectors (zeros without letters)."""
+def bundles(texts: list[str | None], dimensions: int = DIMENSIONS) -> tuple[np.ndarray, np.ndarray]:
+    """One vector per text, the sum of its sequences' vectors (zeros without letters), and their number."""
     out = np.zeros((len(texts), dimensions), dtype=np.float64)
     counts, spelled = _sequences(texts)
     for start in range(0, len(spelled), 8192):
         part = slice(start, start + 8192)
         out += counts[:, part] @ _bound(spelled[part], dimensions).astype(np.float32)
-    return out
+    return out, counts.sum(axis=1, dtype=np.float64)
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Languages in alphabetical order and the unit vector of each."""
+    """Languages in alphabetical order, the unit vector of each and how often its sequences repeat.
+
+    ``repeats`` is the chance that two sequences drawn from a language's texts are the same.
+    """
 
     languages: list[str]
     vectors: np.ndarray
+    repeats: np.ndarray
 
     def closest(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, cosine from 0 to 1) of each text; (``und``, 0) for one without letters.
 
         Equal cosines go to the first language in alphabetical order.
         """
-        found = bundles(texts, self.vectors.shape[1])
+        return [(name, score) for name, score, _ in self.compared(texts)]
+
+    def compared(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """``closest`` with the cosine to expect of a text of this length in that language.
+
+        The longer a text, the more its own frequencies resemble the language's.
+        """
+        found, lengths = bundles(texts, self.vectors.shape[1])
         norms = np.linalg.norm(found, axis=1)
         if not self.languages:
-            return [(UNKNOWN, 0.0)] * len(texts)
+            return [(UNKNOWN, 0.0, 0.0)] * len(texts)
         cosines = found @ self.vectors.T / np.maximum(norms, 1e-12)[:, None]
         best = cosines.argmax(axis=1)
-        return [(self.languages[b], float(min(1.0, max(0.0, row[b])))) if norm else (UNKNOWN, 0.0)
-                for b, row, norm in zip(best, cosines, norms)]
+        alike = lengths * self.repeats[best]
+        expected = np.sqrt(alike / (alike + 1 - self.repeats[best]))
+        return [(self.languages[b], float(min(1.0, max(0.0, row[b]))), float(e)) if norm else (UNKNOWN, 0.0, 0.0)
+                for b, row, norm, e in zip(best, cosines, norms, expected)]
 
 
 def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: int = DIMENSIONS) -> Profiles:
@@ -134,7 +147,7 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: in
     The driver receives one vector per language, whatever the number of rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[str, np.ndarray] = {}  # each vector after the number of sequences in it
         for batch in batches:
             langs = batch.column(1).to_pylist()
             for start, group in text_groups(batch, 0):
@@ -145,10 +158,10 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: in
                     if len(spelled):
                         total = counts.sum(axis=0, dtype=np.float64)
                         vector = total @ _bound(spelled, dimensions).astype(np.float64)
-                        sums[lang] = sums.get(lang, 0) + vector
+                        sums[lang] = sums.get(lang, 0) + np.concatenate(([total.sum()], vector))
         for lang, vector in sums.items():
             yield pa.RecordBatch.from_pydict({
-                "lang": [lang] * dimensions, "place": np.arange(dimensions, dtype=np.int32),
+                "lang": [lang] * len(vector), "place": np.arange(len(vector), dtype=np.int32),
                 "total": vector.astype(np.int64)})
 
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
@@ -156,9 +169,11 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: in
     merged = (partial.groupBy("lang", "place").agg(F.sum("total").alias("total"))
               .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "total"))).alias("vector")))
     learned = sorted((r["lang"], [x["total"] for x in r["vector"]]) for r in merged.collect())
-    vectors = np.array([v for _, v in learned], dtype=np.float64).reshape(-1, dimensions)
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return Profiles([lang for lang, _ in learned], vectors / np.maximum(norms, 1e-12))
+    sums = np.array([v for _, v in learned], dtype=np.float64).reshape(-1, dimensions + 1)
+    lengths, vectors = sums[:, 0], sums[:, 1:]
+    norms = np.linalg.norm(vectors, axis=1)
+    repeats = np.minimum(norms ** 2 / dimensions / lengths ** 2, 1.0)
+    return Profiles([lang for lang, _ in learned], vectors / np.maximum(norms, 1e-12)[:, None], repeats)
 
 
 def predict_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id",
@@ -181,21 +196,23 @@ def predict_language(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id"
 
 
 def keep_known_languages(docs: DataFrame, profiles: Profiles, text_col: str = "text",
-                         lang_col: str = "lang", min_score: float | None = None) -> DataFrame:
+                         lang_col: str = "lang", min_share: float = 0.25) -> DataFrame:
     """The rows of ``docs`` whose text has a language, with that language in ``lang_col``.
 
-    A text without letters goes, and so does one whose best cosine is under ``min_score``. The
-    default is two standard deviations of the cosine between unrelated vectors.
+    A text without letters goes, and so does one in no learned language: its best cosine is under
+    ``min_share`` of what its length leads to expect, or within two standard deviations of that between
+    unrelated vectors.
     """
     text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
-    least = 2 / profiles.vectors.shape[1] ** 0.5 if min_score is None else min_score
+    noise = 2 / profiles.vectors.shape[1] ** 0.5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [x for _, group in text_groups(batch, text) for x in profiles.closest(group)]
-            mask = pa.array([name != UNKNOWN and score >= least for name, score in found], pa.bool_())
+            found = [x for _, group in text_groups(batch, text) for x in profiles.compared(group)]
+            mask = pa.array([name != UNKNOWN and score >= max(noise, min_share * expected)
+                             for name, score, expected in found], pa.bool_())
             columns = list(batch.columns)
-            columns[lang] = pa.array([name for name, _ in found], batch.schema.field(lang).type)
+            columns[lang] = pa.array([name for name, *_ in found], batch.schema.field(lang).type)
             yield pa.RecordBatch.from_arrays([pc.filter(c, mask) for c in columns], schema=batch.schema)
 
     return docs.mapInArrow(run, docs.schema)

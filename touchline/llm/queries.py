@@ -95,7 +95,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and verdict of every document, trusting those labelled as good and not toxic."""
     docs = read(spark, tables_dir, "documents")
     trusted = read(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
-    return quality.judge(docs, quality.ngram_log_ratios(docs, trusted))
+    found = quality.judge(docs, quality.ngram_log_ratios(docs, trusted))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        "base_failed", "kept", "score", "word_score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
