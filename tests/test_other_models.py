@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.config import DEFAULT_RULES
 from touchline.operators import audit, blocks, credit, lag, mart
@@ -183,3 +184,21 @@ def test_models_follow_a_busy_visitor_over_many_days(spark):
         assert found[name] == pytest.approx((
             240 if place == 0 else 0, len(own), sum(seen), sum(range(240)) if place == 0 else 0, sum(own),
             sum(i * share for i, share in enumerate(seen))))
+
+
+def test_a_crawlers_journey_is_spread_over_tasks(spark):
+    # Made-up visits: one visitor id every hour of a month, and no won lead that would end its journey.
+    visits = edge_tables(spark, leads=[], sessions=[
+        visit("crawler", f"2024-01-{day:02}", f"{hour:02}:00", "vk") for day in range(1, 31) for hour in range(24)]).sessions
+    leads = edge_tables(spark).leads
+    narrow = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in narrow}
+    for key, value in narrow.items():
+        spark.conf.set(key, value)
+    try:
+        rows = credit.journeys(visits, leads).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 30 * 24
+    assert max(r["count"] for r in rows) < 30 * 24 / 2

@@ -108,38 +108,45 @@ def attribution_model_comparison(sessions: DataFrame, leads: DataFrame, rules: R
     return credits.groupBy("utm_source", "utm_medium").agg(*[F.sum(c).alias(c) for c in credits.columns[2:]])
 
 
+#: What a visitor's day is grouped by. The day of the month comes along because visits are dealt out by it.
+_VISITOR_DAY = ["visitor_id", "day_of_month", "day"]
+
+
 def journeys(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The visits that make up visitors' journeys: ``visitor_id, visit_date, day, channel, won``.
+    """The visits that make up visitors' journeys: ``visitor_id, day_of_month, day, visit_date, channel, won``.
 
     ``won`` is the visitor's first won lead (earliest, then smallest id, then smallest amount, NULL last), a struct
-    that is NULL if there is none. Later visits are left out, and repeated ones count once.
+    that is NULL if there is none. Later visits are left out. Each day of the month meets its own copy of the few
+    won leads, so a crawler's visits never all lie in one task.
     """
     visits = sessions.where(F.col("visitor_id").isNotNull()).select(
-        "visitor_id", "visit_date", F.to_date("visit_date").alias("day"),
-        channel(F.col("source"), rules).alias("channel")).distinct()
+        "visitor_id", F.coalesce(F.dayofmonth("visit_date"), F.lit(1)).alias("day_of_month"),
+        F.to_date("visit_date").alias("day"), "visit_date", channel(F.col("source"), rules).alias("channel"))
     first = F.min(F.struct("created_at", "lead_id", F.col("amount").isNull().alias("open"), "amount"))
     won = (leads.where((F.col("status_id") == rules.won_status) & F.col("visitor_id").isNotNull())
-           .groupBy("visitor_id").agg(first.alias("won")))
-    return visits.join(won, "visitor_id", "left").where("won IS NULL OR visit_date <= won.created_at")
+           .groupBy("visitor_id").agg(first.alias("won"))
+           .select("visitor_id", F.explode(F.sequence(F.lit(1), F.lit(31))).alias("day_of_month"), "won"))
+    return (visits.join(won, ["visitor_id", "day_of_month"], "left")
+            .where("won IS NULL OR visit_date <= won.created_at"))
 
 
 def journey_steps(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How often each step occurs in visitors' journeys: ``origin, target, end, steps``.
 
     ``origin`` and ``target`` are structs with a ``channel`` (itself NULL for visits without a
-    source). A NULL origin is the start; a NULL target is the end, ``won`` or ``lost``. A visitor with a
-    won lead is followed up to the first of them. Steps are found within each day first and then
-    between a visitor's days, so a crawler's visits are spread over as many tasks as it has days.
+    source). A NULL origin is the start; a NULL target is the end, ``won`` or ``lost``. Repeated visits
+    count once. A visitor with a won lead is followed up to the first of them. Steps are found within each
+    day first and then between a visitor's days, so a crawler's visits are spread over many tasks.
     """
     here = F.struct("channel")
-    in_day = Window.partitionBy("visitor_id", "day").orderBy("visit_date", F.col("channel").asc_nulls_last())
-    placed = journeys(sessions, leads, rules).select(
-        "visitor_id", "day", here.alias("here"), F.col("won").isNotNull().alias("won"),
+    in_day = Window.partitionBy(*_VISITOR_DAY).orderBy("visit_date", F.col("channel").asc_nulls_last())
+    placed = journeys(sessions, leads, rules).distinct().select(
+        *_VISITOR_DAY, here.alias("here"), F.col("won").isNotNull().alias("won"),
         F.lag(here).over(in_day).alias("before"), F.lead(here).over(in_day).alias("after"))
     nowhere = F.lit(None).cast("string")
     inside = placed.where("after IS NOT NULL").select(
         F.col("here").alias("origin"), F.col("after").alias("target"), nowhere.alias("end"))
-    days = placed.where("before IS NULL OR after IS NULL").groupBy("visitor_id", "day").agg(
+    days = placed.where("before IS NULL OR after IS NULL").groupBy(*_VISITOR_DAY).agg(
         F.max(F.when(F.col("before").isNull(), F.col("here"))).alias("first"),
         F.max(F.when(F.col("after").isNull(), F.col("here"))).alias("last"), F.first("won").alias("won"))
     by_day = Window.partitionBy("visitor_id").orderBy("day")
@@ -177,24 +184,27 @@ def conversion_paths(sessions: DataFrame, leads: DataFrame, rules: Rules = DEFAU
     """Visitors, clients and revenue per sequence of channels that journeys follow, unordered.
 
     ``path`` joins a journey's channels by `` > ``, visits in a row of one channel once and a NULL channel as
-    ``(none)``. Repeats are dropped within each day first, so the one row that a crawler's path needs
-    is put together from its changes of channel, not from its visits.
+    ``(none)``. Each day is turned into text by itself, so the one row that a crawler's path needs
+    is put together from one text per day, not from its visits.
     """
     here = F.struct("channel")
-    in_day = Window.partitionBy("visitor_id", "day").orderBy("visit_date", F.col("channel").asc_nulls_last())
+    in_day = Window.partitionBy(*_VISITOR_DAY).orderBy("visit_date", F.col("channel").asc_nulls_last())
     steps = (journeys(sessions, leads, rules).withColumn("before", F.lag(here).over(in_day))
              .where(~F.col("before").eqNullSafe(here)))
     in_order = F.array_sort(F.collect_list(F.struct("visit_date", F.col("channel").isNull().alias("none"), "channel")))
-    days = steps.groupBy("visitor_id", "day").agg(in_order.alias("steps"), F.first("won").alias("won"))
-    days = days.select("visitor_id", "day", "won", F.transform("steps", lambda s: F.struct(s.getField("channel").alias("channel"))).alias("steps"))
-    earlier = F.lag(F.element_at("steps", -1)).over(Window.partitionBy("visitor_id").orderBy("day"))
-    days = days.withColumn("again", earlier.eqNullSafe(F.element_at("steps", 1)))
+    days = steps.groupBy(*_VISITOR_DAY).agg(in_order.alias("steps"), F.first("won").alias("won"))
     names = F.transform("steps", lambda s: F.coalesce(s.getField("channel"), F.lit("(none)")))
-    kept = F.when(F.col("again"), F.slice(names, 2, F.size("steps"))).otherwise(names)
+    # NULL if the day has one step only; texts that are NULL are left out when texts are joined.
+    rest = F.when(F.size("steps") > 1, F.array_join(F.slice(names, 2, F.size("steps")), " > "))
+    ends = [F.struct(F.element_at("steps", i).getField("channel").alias("channel")) for i in (1, -1)]
+    days = days.select("visitor_id", "day", "won", ends[0].alias("first"), ends[1].alias("last"), rest.alias("rest"))
+    again = F.lag("last").over(Window.partitionBy("visitor_id").orderBy("day")).eqNullSafe(F.col("first"))
+    whole = F.concat_ws(" > ", F.coalesce("first.channel", F.lit("(none)")), "rest")
+    days = days.withColumn("again", again).select(
+        "visitor_id", "day", "won", F.when(F.col("again"), F.col("rest")).otherwise(whole).alias("text"))
     paths = days.groupBy("visitor_id").agg(
-        F.array_sort(F.collect_list(F.struct("day", kept.alias("names")))).alias("days"), F.first("won").alias("won"))
-    path = F.array_join(F.flatten("days.names"), " > ")
-    return paths.groupBy(path.alias("path")).agg(
+        F.array_sort(F.collect_list(F.struct("day", "text"))).alias("days"), F.first("won").alias("won"))
+    return paths.groupBy(F.array_join("days.text", " > ").alias("path")).agg(
         F.count(F.lit(1)).alias("visitors"), F.count("won").alias("clients"),
         F.coalesce(F.sum("won.amount"), F.lit(0)).alias("revenue"))
 
