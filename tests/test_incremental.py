@@ -154,3 +154,18 @@ def test_key_that_loses_its_traffic_keeps_its_spend(spark):
         vk_ads=[], ya_ads=[(d("2023-06-03"), "yandex", "cpc", "x", 50, 1)])
     assert_same(rows_of(refresh.current()), rows_of(mart.campaign_daily_mart(mart.campaign_daily(
         touch.last_paid_click(everything.sessions, everything.leads), everything.ads))))
+
+
+def test_a_batch_ranks_its_visits_once(spark):
+    t = edge_tables(spark)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(visitor):
+        read.add(1)
+        return visitor
+
+    store = AttributionStore(spark, _fresh(spark, "store"))
+    store.apply(0, t.sessions.withColumn("visitor_id", counted("visitor_id")), t.leads)
+    assert 0 < read.value <= t.sessions.count()
+    assert_same(rows_of(store.current()), rows_of(touch.last_paid_click(t.sessions, t.leads)))

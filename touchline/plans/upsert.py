@@ -9,7 +9,8 @@ batch can change:
   its own visitors only: those with new paid clicks or new leads.
 * ``leads``: all leads so far, because the attached lead depends on the click time, which can
   still move. A batch reads those of its own visitors.
-* ``affected``: the visitors of each batch, written once so that every step of the batch reads them.
+* ``affected``: the visitors of each batch with their last paid click in it, written once so that the
+  batch's visits are ranked once and every step of the batch reads the outcome.
 * ``mart``: what each batch adds to the running totals of its mart keys (``MartRefresh`` only).
 
 Every step of batch ``n`` is a function of the batches before ``n`` and the batch's rows, and
@@ -27,7 +28,7 @@ from touchline.config import DEFAULT_RULES, Rules
 from touchline.operators import mart
 from touchline.operators.spend import CAMPAIGN_KEY, stacked_spend
 from touchline.operators.touch import attach_lead, last_paid_touch, last_touch
-from touchline.sources.batches import BatchLog, BatchTable
+from touchline.sources.batches import BATCH, BatchLog, BatchTable
 from touchline.sources.tables import LEADS_SCHEMA, Tables
 
 MART_KEY = ["day", *CAMPAIGN_KEY]
@@ -48,8 +49,6 @@ ATTRIBUTION_SCHEMA = T.StructType(TOUCH_SCHEMA.fields + [
     T.StructField("status_id", T.IntegerType()),
 ])
 
-VISITOR_SCHEMA = T.StructType([T.StructField("visitor_id", T.StringType())])
-
 # Running totals per mart key; the published measures follow from them.
 TOTALS = ["traffic_rows", "visitors", "leads", "purchases", "revenue_sum", "revenue_rows",
           "spend_rows", "spend_sum", "spend_values"]
@@ -69,9 +68,17 @@ def _as_visits(clicks: DataFrame) -> DataFrame:
                          F.col("utm_medium").alias("medium"), F.col("utm_campaign").alias("campaign"))
 
 
-def _of(rows: DataFrame, visitors: DataFrame) -> DataFrame:
-    """``rows`` of the given visitors; a missing visitor id equals another."""
-    return rows.join(visitors, rows["visitor_id"].eqNullSafe(visitors["visitor_id"]), "left_semi")
+def _newest_of(rows: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The given visitors' rows of their latest batch; a missing visitor id equals another.
+
+    A struct equals another whose field is NULL too, so rows are joined and grouped by one key: they are
+    shuffled and sorted once.
+    """
+    who = F.struct("visitor_id").alias("who")
+    columns = ATTRIBUTION_SCHEMA.fieldNames()
+    own = rows.select("*", who).join(visitors.select(who), "who", "left_semi")
+    latest = own.groupBy("who").agg(F.max_by(F.struct(*columns), BATCH).alias("row"))
+    return latest.select(*[F.col(f"row.{c}").alias(c) for c in columns])
 
 
 class AttributionStore:
@@ -83,7 +90,7 @@ class AttributionStore:
         self.rules = rules
         self.attribution = BatchTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
         self.leads = BatchTable(spark, f"{root}/leads", LEADS_SCHEMA, [])
-        self.affected = BatchTable(spark, f"{root}/affected", VISITOR_SCHEMA, ["visitor_id"])
+        self.affected = BatchTable(spark, f"{root}/affected", TOUCH_SCHEMA, ["visitor_id"])
         self.done = BatchLog(spark, f"{root}/done")
 
     def apply(self, batch: int, sessions: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,14 +102,15 @@ class AttributionStore:
         new = self.done.is_new(batch)
         if new:
             self.leads.write(batch, leads)
-            new_clicks = last_paid_touch(sessions, self.rules)
-            self.affected.write(batch, new_clicks.select("visitor_id").unionByName(
-                leads.where(F.col("visitor_id").isNotNull()).select("visitor_id")).distinct())
+            others = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
+            self.affected.write(batch, last_paid_touch(sessions, self.rules).unionByName(others, allowMissingColumns=True))
         affected = self.affected.batch(batch)
-        before = self.attribution.newest(_of(self.attribution.rows(batch), affected))
+        before = _newest_of(self.attribution.rows(batch), affected)
         if new:
+            # Only paid clicks have a medium; visitors who are here for a lead alone have none.
+            new_clicks = affected.where(F.col("utm_medium").isNotNull())
             candidates = _as_visits(before).unionByName(_as_visits(new_clicks))
-            own_leads = _of(self.leads.rows(batch + 1), affected).select(*LEADS_SCHEMA.fieldNames())
+            own_leads = self.leads.rows(batch + 1).join(affected.select("visitor_id"), "visitor_id", "left_semi")
             self.attribution.write(batch, attach_lead(last_touch(candidates), own_leads))
             self.attribution.compact(batch)
             self.done.add(batch)
