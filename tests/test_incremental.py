@@ -169,3 +169,14 @@ def test_a_batch_ranks_its_visits_once(spark):
     store.apply(0, t.sessions.withColumn("visitor_id", counted("visitor_id")), t.leads)
     assert 0 < read.value <= t.sessions.count()
     assert_same(rows_of(store.current()), rows_of(touch.last_paid_click(t.sessions, t.leads)))
+
+
+def test_replaced_rows_are_looked_up_once(spark):
+    t = edge_tables(spark)
+    store = AttributionStore(spark, _fresh(spark, "store"))
+    store.apply(0, t.sessions, t.leads)
+    earlier = rows_of(store.current())
+    before, _ = store.apply(1, t.sessions, t.leads)
+    # The rows come from the store as they are: no join or grouping is left to be done by their readers.
+    assert "Exchange" not in before._jdf.queryExecution().executedPlan().toString()
+    assert_same(rows_of(before), earlier)

@@ -11,6 +11,7 @@ batch can change:
   still move. A batch reads those of its own visitors.
 * ``affected``: the visitors of each batch with their last paid click in it, written once so that the
   batch's visits are ranked once and every step of the batch reads the outcome.
+* ``replaced``: the attribution rows that each batch's visitors had before it, so that they are looked up once.
 * ``mart``: what each batch adds to the running totals of its mart keys (``MartRefresh`` only).
 
 Every step of batch ``n`` is a function of the batches before ``n`` and the batch's rows, and
@@ -91,6 +92,7 @@ class AttributionStore:
         self.attribution = BatchTable(spark, f"{root}/attribution", ATTRIBUTION_SCHEMA, ["visitor_id"])
         self.leads = BatchTable(spark, f"{root}/leads", LEADS_SCHEMA, [])
         self.affected = BatchTable(spark, f"{root}/affected", TOUCH_SCHEMA, ["visitor_id"])
+        self.replaced = BatchTable(spark, f"{root}/replaced", ATTRIBUTION_SCHEMA, ["visitor_id"])
         self.done = BatchLog(spark, f"{root}/done")
 
     def apply(self, batch: int, sessions: DataFrame, leads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,22 +101,20 @@ class AttributionStore:
         Returns the attribution rows of the affected visitors before and after
         the batch, for callers that maintain aggregates of attribution.
         """
-        new = self.done.is_new(batch)
-        if new:
+        if self.done.is_new(batch):
             self.leads.write(batch, leads)
             others = leads.where(F.col("visitor_id").isNotNull()).select("visitor_id").distinct()
             self.affected.write(batch, last_paid_touch(sessions, self.rules).unionByName(others, allowMissingColumns=True))
-        affected = self.affected.batch(batch)
-        before = _newest_of(self.attribution.rows(batch), affected)
-        if new:
+            affected = self.affected.batch(batch)
+            self.replaced.write(batch, _newest_of(self.attribution.rows(batch), affected))
             # Only paid clicks have a medium; visitors who are here for a lead alone have none.
             new_clicks = affected.where(F.col("utm_medium").isNotNull())
-            candidates = _as_visits(before).unionByName(_as_visits(new_clicks))
+            candidates = _as_visits(self.replaced.batch(batch)).unionByName(_as_visits(new_clicks))
             own_leads = self.leads.rows(batch + 1).join(affected.select("visitor_id"), "visitor_id", "left_semi")
             self.attribution.write(batch, attach_lead(last_touch(candidates), own_leads))
             self.attribution.compact(batch)
             self.done.add(batch)
-        return before, self.attribution.batch(batch)
+        return self.replaced.batch(batch), self.attribution.batch(batch)
 
     def current(self) -> DataFrame:
         """The stored attribution table, unordered."""
