@@ -170,3 +170,53 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, byte_tokens, piece_t
     nothing = token_alignment.align(spark, rows.limit(0), byte_tokens, piece_tokens)
     assert token_alignment.score_links(spark, nothing, token_alignment.link_counts(spark, nothing, byte_tokens, piece_tokens),
                                        byte_tokens, piece_tokens).count() == 0
+
+
+def spaced_texts() -> list[str]:
+    """Made-up texts with white space of all kinds between words."""
+    pick = random.Random(5)
+    parts = ["a", "The", "x1", "é", "...", "'s", " ", " ", " ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u2028"]
+    return ["".join(pick.choices(parts, k=pick.randint(1, 14))) for _ in range(3000)]
+
+
+@pytest.mark.parametrize("remembered", [0, 300, 10_000_000])
+def test_texts_are_aligned_word_by_word_as_they_are_whole(byte_tokens, piece_tokens, public_tokens, monkeypatch, remembered):
+    monkeypatch.setattr(token_alignment, "_REMEMBERED", remembered)
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
+    texts = [*spaced_texts(), *(t for t in mixed_texts() if len(t or "") < 3000)]
+    aligner = token_alignment.WordAligner(byte_tokens, piece_tokens)
+    for start in range(0, len(texts), 100):
+        group = texts[start:start + 100]
+        for text, a, b, groups in zip(group, *aligner.align(group)):
+            plain = plain_alignment(text, public_tokens, pieces, byte_tokens.lengths)
+            found = [(np.frombuffer(ids, np.int32) & (token_alignment._LAST - 1)).tolist() if ids else [] for ids in (a, b)]
+            assert (*found, groups) == (*plain[:2], ";".join(plain[2])), repr(text)
+
+
+def test_known_words_are_not_encoded_again(byte_tokens, piece_tokens, monkeypatch):
+    encoded = []
+    encode = ByteTokens.encode
+    monkeypatch.setattr(ByteTokens, "encode", lambda self, text: encoded.append(text) or encode(self, text))
+    aligner = token_alignment.WordAligner(byte_tokens, piece_tokens)
+    first = aligner.align(["one two two", "two three"])
+    assert sum(map(len, encoded)) == len(" one two three")
+    assert [column[0] for column in aligner.align(["one two two"])] == [column[0] for column in first]
+    assert sum(map(len, encoded)) == len(" one two three")
+
+
+def test_packed_ids_are_those_of_the_arrays(spark, byte_tokens, piece_tokens):
+    texts = [None, "", *(prose(40, seed) for seed in range(20)), None, "a\u3000b", "end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    empty = rows.where("text IS NULL")
+    for docs in (rows, empty):
+        arrays, packed = (token_alignment.align(spark, docs, byte_tokens, piece_tokens, packed=p) for p in (False, True))
+        found = {r.doc_id: r for r in packed.collect()}
+        for r in arrays.collect():
+            own = found[r.doc_id]
+            assert [np.frombuffer(bytes(ids), np.uint16).tolist() if ids else [] for ids in (own.a_ids, own.b_ids)] == [r.a_ids, r.b_ids]
+            assert (own.n_a, own.n_b, own.n_groups, own.groups) == (len(r.a_ids), len(r.b_ids), len(r.a_sizes), r.groups)
+        counts = [token_alignment.link_counts(spark, a, byte_tokens, piece_tokens) for a in (arrays, packed)]
+        assert sorted(counts[0].collect()) == sorted(counts[1].collect())
+        scores = [token_alignment.score_links(spark, a, c, byte_tokens, piece_tokens).select(
+            "doc_id", "n_links", "n_best", "count_sum") for a, c in zip((arrays, packed), counts)]
+        assert sorted(scores[0].collect()) == sorted(scores[1].collect())

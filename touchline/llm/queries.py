@@ -137,12 +137,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document: shared groups, links and a digest of them."""
     first = ByteTokens.read(_tokenizer("byte_bpe_50k.tiktoken"))
     second = PieceTokens.read(_tokenizer("piece_bpe_32k.model"))
-    tokens = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
-    aligned = token_alignment.align(spark, read(spark, tables_dir, "documents"), first, second)
+    aligned = token_alignment.align(spark, read(spark, tables_dir, "documents"), first, second, packed=True)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned = stored(aligned.select(
-        "row", "doc_id", *tokens, *[F.size(c).cast("long").alias(n) for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_sizes"))],
-        digest.alias("groups_sha256")), "alignment", token_alignment.BATCH_ROWS)
+    aligned = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "alignment", token_alignment.BATCH_ROWS)
     counts = token_alignment.link_counts(spark, aligned, first, second)
     return token_alignment.score_links(spark, aligned, counts, first, second).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -5,14 +5,20 @@ Most groups hold one token of each, so for long stretches the n-th token of one
 does. On such a diagonal the two arrays of ends are compared in slices that double in length, which jumps over the
 stretch. The irregular group behind it is resolved by stepping on whichever token ends first, and leaves the next shift.
 
+Neither tokenizer has tokens that reach from a visible character to the space behind it, so a group never reaches over
+the end of a word. Each task aligns a word when it first meets it, many new words at a time, and remembers its groups.
+
 ``link_counts`` counts how often two token ids overlap in a corpus and ``score_links`` judges each text's
 overlaps by these counts, for example to carry embeddings from one vocabulary to the other.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,12 @@ _ROW_BITS = 40
 #: Rows of token lists that a task takes at a time.
 BATCH_ROWS = 500
 _TOKENS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+#: The space between a visible character and the next word, which may start with white space.
+_BETWEEN = re.compile(r" (?<=\S )")
+#: Characters of the words a task remembers, each word counted as so many more; then it starts afresh.
+_REMEMBERED, _WORD_COST = 10_000_000, 8
+#: Marks a remembered id that ends a group.
+_LAST = 1 << 30
 
 
 def irregular_groups(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
@@ -106,76 +118,171 @@ def notation(a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarra
     return ["".join(pieces[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
+class WordAligner:
+    """Aligns texts word by word and remembers the words."""
+
+    def __init__(self, first: ByteTokens, second: PieceTokens):
+        self._first, self._second = first, second
+        self._start()
+
+    def _start(self) -> None:
+        """Forgets all words."""
+        self._places: defaultdict[str, int] = defaultdict(count().__next__)  # of the known words in these lists:
+        self._a_ids: list[bytes | None] = []
+        self._b_ids: list[bytes | None] = []
+        self._groups: list[str | None] = []
+        self._size = 0
+
+    def __reduce__(self) -> tuple:
+        return WordAligner, (self._first, self._second)
+
+    def _first_ids(self, words: list[str]) -> np.ndarray:
+        """Ids of all words, each with a space before it."""
+        # White space at the end of a word would be cut differently with the next word's space behind it.
+        parts, start = [], 0
+        for i, word in enumerate(words, 1):
+            if not word or word[-1].isspace() or i == len(words):
+                parts.append(self._first.encode(" " + " ".join(words[start:i])))
+                start = i
+        return np.concatenate(parts).astype(np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds the ids of each word, marked where groups end, and the groups as text."""
+        lists = self._second.encode(words)
+        same = [ids is not None for ids in lists]
+        words, lists = list(compress(words, same)), list(compress(lists, same))
+        rows: list[list] = [[], [], []]
+        if words:
+            b_ends = np.cumsum([*map(len, lists)])
+            a, b = self._first_ids(words), np.fromiter(chain.from_iterable(lists), np.int32, b_ends[-1])
+            a_bytes, b_bytes = self._first.lengths[a].cumsum(), self._second.lengths[b].cumsum()
+            a_ends = np.searchsorted(a_bytes, b_bytes[b_ends - 1]) + 1
+            a_last, b_last = group_ends(a_bytes, b_bytes)
+            rows[2] = notation(a, b, a_last, b_last, (a_ends + b_ends).tolist())
+            for side, (ids, last, ends) in enumerate(((a, a_last, a_ends), (b, b_last, b_ends))):
+                ids[last] |= _LAST
+                packed, stops = ids.tobytes(), (4 * ends).tolist()
+                rows[side] = [packed[start:stop] for start, stop in zip([0, *stops], stops)]
+        for known, new in zip((self._a_ids, self._b_ids, self._groups), rows):
+            left = iter(new)
+            known.extend(new if all(same) else [next(left) if found else None for found in same])
+
+    def align(self, texts: list[str | None]) -> tuple[list[bytes], list[bytes], list[str]]:
+        """Packed ids of each text by both tokenizers, marked where groups end, and its groups as text."""
+        place = self._places.__getitem__  # gives new words the next places
+        split = [[*map(place, _BETWEEN.split(t))] if t else [] for t in texts]
+        new = [*islice(reversed(self._places), len(self._places) - len(self._groups))][::-1]
+        if new:
+            self._learn(new)
+        a, b, groups = (known.__getitem__ for known in (self._a_ids, self._b_ids, self._groups))
+        found: tuple[list, list, list] = ([], [], [])
+        for words in split:
+            try:
+                row = b"".join(map(a, words)), b"".join(map(b, words)), ";".join(map(groups, words))
+            except TypeError:  # a word that the second tokenizer doesn't give back
+                row = b"", b"", ""
+            for column, value in zip(found, row):
+                column.append(value)
+        self._size += sum(map(len, new)) + _WORD_COST * len(new)
+        if self._size > _REMEMBERED:
+            self._start()
+        return found
+
+
+def _id_type(lengths: np.ndarray) -> np.dtype:
+    """The smallest type for the ids of a vocabulary, whose tokens have these lengths."""
+    return np.min_scalar_type(len(lengths) - 1)
+
+
 def align(spark: SparkSession, docs: DataFrame, first: ByteTokens, second: PieceTokens, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+          text_col: str = "text", packed: bool = False) -> DataFrame:
     """Token ids of every row by both tokenizers, and the numbers of tokens in each group.
 
     Returns row (a number of its own for each row), doc_id, a_ids, b_ids, a_sizes, b_sizes and groups, which has
     the groups as text (see ``notation``). ``first`` encodes a
     space and the text, since ``second`` puts that space there itself. NULL and empty texts have no tokens,
     nor has a text whose bytes the tokens of ``second`` don't give back.
+
+    With ``packed`` there are n_a, n_b and n_groups in place of the sizes, and a_ids and b_ids are binary: unsigned
+    numbers of the smallest width that holds the vocabulary. Spark stores and reads these much faster than arrays.
     """
-    shared = spark.sparkContext.broadcast((first, second))
+    shared = spark.sparkContext.broadcast(WordAligner(first, second))
+    types = [_id_type(first.lengths), _id_type(second.lengths)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = shared.value
         row = TaskContext.get().partitionId() << _ROW_BITS
-        nothing = np.zeros(0, np.int32)
         for batch in batches:
             for start, group in text_groups(batch, 1, chars=200_000):
-                b_ids = [ids if t and ids is not None else nothing for t, ids in zip(group, b.encode([t or "" for t in group]))]
-                a_ids = [a.encode(f" {t}").astype(np.int32) if len(ids) else nothing for t, ids in zip(group, b_ids)]
-                lists = []
-                joined = [np.concatenate(ids) for ids in (a_ids, b_ids)]
-                closing = group_ends(*(v.lengths[ids].cumsum() for v, ids in zip((a, b), joined)))
-                for ids, own, last in zip((a_ids, b_ids), joined, closing):
-                    ends = np.cumsum([0, *map(len, ids)])
+                *sides, notes = shared.value.align(group)
+                ids, sizes, counts = [], [], []
+                for side, kind in zip(sides, types):
+                    marked = np.frombuffer(b"".join(side), np.int32)
+                    ends = np.cumsum([0, *map(len, side)]) // 4
+                    last = np.flatnonzero(marked & _LAST)
                     groups = np.searchsorted(last, ends)  # groups before each text
-                    lists.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own)))
-                    sizes = np.diff(last, prepend=-1).astype(np.int32)
-                    lists.append(pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)), pa.array(sizes)))
-                both = np.cumsum([len(x) + len(y) for x, y in zip(a_ids, b_ids)]).tolist()
+                    own = marked & (_LAST - 1)
+                    counts.append(np.diff(ends))
+                    if packed:
+                        offsets = (ends * kind.itemsize).astype(np.int32)
+                        ids.append(pa.Array.from_buffers(pa.binary(), len(group), [
+                            None, pa.py_buffer(offsets), pa.py_buffer(own.astype(kind))]))
+                    else:
+                        ids.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own)))
+                        sizes.append(pa.ListArray.from_arrays(pa.array(groups.astype(np.int32)),
+                                                              pa.array(np.diff(last, prepend=-1).astype(np.int32))))
+                more = map(pa.array, (*counts, np.diff(groups))) if packed else sizes
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(row, row + len(group))), batch.column(0).slice(start, len(group)),
-                     lists[0], lists[2], lists[1], lists[3], pa.array(notation(*joined, *closing, both), pa.string())], names=names)
+                     *ids, *more, pa.array(notes, pa.string())], names=names)
                 row += len(group)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string"))
+    lists = "a_ids binary, b_ids binary, n_a long, n_b long, n_groups long" if packed else ", ".join(
+        f"{name} array<int>" for name in _TOKENS)
     schema = T.StructType([T.StructField("row", T.LongType()), rows.schema["doc_id"],
-                           *[T.StructField(name, T.ArrayType(T.IntegerType())) for name in _TOKENS],
-                           T.StructField("groups", T.StringType())])
+                           *T.StructType.fromDDL(lists), T.StructField("groups", T.StringType())])
     names = schema.names
     return rows.mapInArrow(run, schema)
 
 
-def links(a_lengths: np.ndarray, b_lengths: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places (in the first tokens, in the second) of all pairs of tokens whose bytes overlap.
+def links(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places (in the first tokens, in the second) of all pairs of tokens whose bytes overlap, in the order of the bytes.
 
-    A group of one token each is one link. In the other groups each stretch between two neighbouring ends, of
-    whichever tokens, lies in one token of each side.
+    Each stretch between two neighbouring ends, of whichever tokens, lies in one token of each side.
     """
-    single = (a_sizes == 1) & (b_sizes == 1)
-    places, ends = [], []
-    for lengths, sizes in ((a_lengths, a_sizes), (b_lengths, b_sizes)):
-        alone = np.repeat(single, sizes)
-        places.append((np.flatnonzero(alone), np.flatnonzero(~alone)))
-        ends.append(lengths.cumsum()[places[-1][1]])
-    cuts = np.union1d(*ends)
-    return tuple(np.concatenate((one, more[np.searchsorted(own, cuts)])) for (one, more), own in zip(places, ends))
+    sides = np.zeros(int(a_lengths.sum()) + 1, np.int8)
+    sides[a_lengths.cumsum()] = 1
+    sides[b_lengths.cumsum()] += 2
+    sides = sides[sides > 0]
+    return tuple(ends.cumsum() - ends for ends in (sides & 1, sides >> 1))
+
+
+def _ids(column: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the ids of each row start and end, and the ids of all rows."""
+    if pa.types.is_list(column.type):
+        return np.asarray(column.offsets), column.values.to_numpy()
+    kind = _id_type(lengths)
+    column = column.cast(pa.large_binary())
+    _, offsets, values = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+    return offsets, np.frombuffer(values or b"", kind, offsets[-1])
 
 
 def _linked(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Rows of a batch in parts, from and to, with the key of each link's ids and the row it is in."""
-    columns = [batch.column(batch.schema.get_field_index(name)) for name in _TOKENS]
-    tokens = np.asarray(columns[0].offsets)
+    if not len(batch):
+        return
+    (tokens, a_ids), (others, b_ids) = (_ids(batch.column(batch.schema.get_field_index(name)), own)
+                                        for name, own in zip(("a_ids", "b_ids"), lengths))
     start = 0
     while start < len(batch):
         stop = max(start + 1, int(np.searchsorted(tokens, tokens[start] + 200_000)))
         stop = min(stop, len(batch))
-        a, b, a_sizes, b_sizes = (c.slice(start, stop - start).flatten().to_numpy() for c in columns)
-        in_a, in_b = links(lengths[0][a], lengths[1][b], a_sizes, b_sizes)
-        owner = np.searchsorted(tokens[start + 1:stop + 1] - tokens[start], in_a, side="right")
-        yield start, stop, a[in_a].astype(np.int64) << _SHIFT | b[in_b], owner
+        a, b = a_ids[tokens[start]:tokens[stop]], b_ids[others[start]:others[stop]]
+        in_a, in_b = links(lengths[0][a], lengths[1][b])
+        until = np.searchsorted(in_a, tokens[start + 1:stop + 1] - tokens[start])
+        yield (start, stop, a.astype(np.int64)[in_a] << _SHIFT | b[in_b],
+               np.repeat(np.arange(stop - start), np.diff(until, prepend=0)))
         start = stop
 
 
@@ -201,7 +308,7 @@ def link_counts(spark: SparkSession, aligned: DataFrame, first: ByteTokens, seco
                     yield summed()
         yield summed()
 
-    found = aligned.select(*_TOKENS).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    found = aligned.select("a_ids", "b_ids").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     found = stored(found.withColumn("b_id", F.col("pair").bitwiseAND((1 << _SHIFT) - 1)), "link_counts", BATCH_ROWS)
     most = F.broadcast(found.groupBy("b_id").agg(F.max("n").alias("most")))  # one row per id of the vocabulary at most
     return found.join(most, "b_id").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))

@@ -6,10 +6,9 @@ text are ordinary text.
 
 from __future__ import annotations
 
-from array import array
+from itertools import chain
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 
@@ -17,10 +16,7 @@ from touchline.llm.byte_pairs import Vocabulary
 
 #: The split pattern published with the byte-level vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: With this many words remembered, an encoder forgets new ones at once.
-_REMEMBERED = 600_000
 _SPACE = "▁"
-_WORD = regex.compile(r" ( *[^ ]+| *$)")
 
 
 class ByteTokens:
@@ -46,8 +42,8 @@ class ByteTokens:
 class PieceTokens:
     """A sentencepiece BPE model that puts a space before each text.
 
-    No piece of such a model reaches from a character to the space behind it, so words are encoded
-    on their own, with the spaces before them, and remembered.
+    No piece of such a model reaches from a character to the space behind it, so words can be encoded
+    on their own, with the spaces before them.
     """
 
     def __init__(self, model: bytes):
@@ -59,7 +55,6 @@ class PieceTokens:
         self._bytes = [bytes([int(name[3:5], 16)]) if self._pieces.is_byte(i) else name.replace(_SPACE, " ").encode()
                        for i, name in enumerate(names)]
         self.lengths = np.array([len(b) for b in self._bytes], np.int64)
-        self._known: dict[str, bytes | None] = {}
 
     @classmethod
     def read(cls, path: str) -> PieceTokens:
@@ -69,31 +64,12 @@ class PieceTokens:
     def __reduce__(self) -> tuple:
         return PieceTokens, (self._model,)
 
-    def _learn(self, words: list[str]) -> dict[str, bytes | None]:
-        """Packed ids of new words; None if their bytes are not those of a space and the word."""
-        found: dict[str, bytes | None] = {}
+    def encode(self, words: list[str]) -> list[list[int] | None]:
+        """Ids of each word; None if their bytes are not those of a space and the word."""
+        found = [ids if word else [self._pieces.piece_to_id(_SPACE)]
+                 for word, ids in zip(words, self._pieces.encode(words, num_threads=1))]
         of = self._bytes.__getitem__
-        for word, ids in zip(words, self._pieces.encode(words, num_threads=1)):
-            ids = ids if word else [self._pieces.piece_to_id(_SPACE)]
-            # Plain letters are always given back; other characters may be changed by the model's normalisation.
-            same = word.isascii() and word.isalpha() or b"".join(map(of, ids)) == b" " + word.encode()
-            found[word] = array("i", ids).tobytes() if same else None
-        return found
-
-    def encode(self, texts: list[str]) -> list[np.ndarray | None]:
-        """Ids of each text; None for a text that the ids don't give back."""
-        split = [t.split(" ") if "  " not in t and t[:1] != " " and t[-1:] != " " else _WORD.findall(f" {t}")
-                 for t in texts]
-        known = self._known
-        learned = self._learn(list(set().union(*split).difference(known)))
-        known.update(learned)
-        found = []
-        for words in split:
-            try:
-                found.append(np.frombuffer(b"".join([known[w] for w in words]), np.int32))
-            except TypeError:  # a word without ids
-                found.append(None)
-        if len(known) > _REMEMBERED:
-            for word in learned:
-                del known[word]
-        return found
+        if b"".join(map(of, chain.from_iterable(found))) == f" {' '.join(words)}".encode():
+            return found
+        # Some characters are changed by the model's normalisation.
+        return [ids if b"".join(map(of, ids)) == b" " + word.encode() else None for word, ids in zip(words, found)]
